@@ -12,8 +12,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.numbers import parse_number
+from reelhouse.functions.tokens import split_tokens
 from reelhouse.operators import catalog as ops
-from reelhouse.schemas import FILM_COLUMNS, FILM_SCHEMA
+from reelhouse.operators import sketches
+from reelhouse.schemas import FILM_COLUMNS, FILM_SCHEMA, REVENUE
 from reelhouse.session import work_dir
 from reelhouse.sources.catalog_csv import read_csv, write_csv
 from reelhouse.sources.tables import read_table
@@ -141,3 +144,18 @@ def duplicate_film_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_genre_share(spark: SparkSession, data_dir: str, threshold: float = ops.RATING_THRESHOLD) -> DataFrame:
     return ops.hot_genre_share(films(spark, data_dir), threshold)
+
+
+def approx_distinct_cast_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    tokens = films(spark, data_dir).select(F.explode(split_tokens("cast_names")).alias("cast_member"))
+    return sketches.approx_distinct(tokens, "cast_member", "distinct_cast")
+
+
+def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    rev = films(spark, data_dir).select(parse_number(REVENUE).alias("revenue")).where(F.col("revenue") > 0)
+    return sketches.approx_quantiles(rev, "revenue", [0.25, 0.5, 0.75, 0.9, 0.99])
+
+
+def heavy_hitter_cast_members(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
+    tokens = films(spark, data_dir).select(F.explode(split_tokens("cast_names")).alias("cast_member"))
+    return sketches.heavy_hitters(tokens, "cast_member", share)
