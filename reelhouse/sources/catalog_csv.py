@@ -10,7 +10,8 @@ round trip. Each written part file starts with the header line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from reelhouse.schemas import FILM_SCHEMA
 
@@ -36,10 +37,14 @@ _READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
-    "emptyValue": "",
+    # A quoted empty value reads as this marker and is turned back into ''; an
+    # unquoted empty value stays null.
+    "emptyValue": "\u0000",
     "enforceSchema": "false",
 }
 
+_EMPTY_MARK = "\u0000"
+
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
     """Write ``df`` with a header line; values are quoted only when they need it."""
@@ -48,7 +53,13 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite")
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = FILM_SCHEMA, sep: str = ",") -> DataFrame:
     """Read a CSV written by :func:`write_csv` (or the export) with an explicit schema."""
-    return spark.read.options(**_READ).option("sep", sep).schema(schema).csv(path)
+    raw = spark.read.options(**_READ).option("sep", sep).schema(schema).csv(path)
+    cols = [
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols)
 
 
 def convert_delimiter(spark: SparkSession, src: str, dst: str, from_sep: str = ",", to_sep: str = "\t",
