@@ -1,0 +1,83 @@
+"""Every job against reference SQL run by DuckDB over the same tables.
+
+The reference SQL is written independently from the rules each job follows;
+both must produce the same multiset of rows on the regular tables and on the
+odd copy with nulls, repeated rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from compare import diff, duck
+from reelhouse.plans import catalog_jobs as cj
+from reelhouse.plans import catalog_sql as cs
+from reelhouse.plans import ingest_jobs as ij
+from reelhouse.plans import ingest_sql as isql
+
+PAIRS = [
+    (cj.catalog_load_typed, cs.CATALOG_LOAD_TYPED),
+    (cj.movies_by_release_date, cs.SORTED_BY_RELEASE),
+    (cj.movies_rated_above, cs.RATED_ABOVE),
+    (cj.revenue_extremes, cs.REVENUE_EXTREMES),
+    (cj.total_revenue, cs.TOTAL_REVENUE),
+    (cj.top_profit, cs.TOP_PROFIT),
+    (cj.top_director, cs.TOP_DIRECTOR),
+    (cj.top_cast_member, cs.TOP_CAST_MEMBER),
+    (cj.genre_counts, cs.GENRE_COUNTS),
+    (cj.catalog_csv_to_tsv, cs.CATALOG_ROUND_TRIP),
+    (cj.director_counts, cs.DIRECTOR_COUNTS),
+    (cj.cast_member_counts, cs.CAST_MEMBER_COUNTS),
+    (cj.movie_profit, cs.MOVIE_PROFIT),
+    (cj.release_date_keys, cs.RELEASE_DATE_KEYS),
+    (cj.genre_counts_by_decade, cs.GENRE_COUNTS_BY_DECADE),
+    (cj.revenue_by_genre, cs.REVENUE_BY_GENRE),
+    (cj.yearly_revenue_profit, cs.YEARLY_REVENUE_PROFIT),
+    (cj.top_cast_per_genre, cs.TOP_CAST_PER_GENRE),
+    (cj.director_profit_leaders, cs.DIRECTOR_PROFIT_LEADERS),
+    (cj.catalog_quality_report, cs.CATALOG_QUALITY_REPORT),
+    (cj.duplicate_film_ids, cs.DUPLICATE_FILM_IDS),
+    (cj.heavy_hitter_cast_members, cs.HEAVY_HITTER_CAST_MEMBERS),
+    (cj.hot_genre_share, cs.HOT_GENRE_SHARE),
+    (ij.valid_product_ids, isql.VALID_PRODUCT_IDS),
+    (ij.id_block, isql.ID_BLOCK),
+    (ij.completed_ids, isql.COMPLETED_IDS),
+    (ij.completed_count, isql.COMPLETED_COUNT),
+    (ij.pending_ids, isql.PENDING_IDS),
+    (ij.request_urls, isql.REQUEST_URLS),
+    (ij.sealed_ids, isql.SEALED_IDS),
+    (ij.resume_point, isql.RESUME_POINT),
+    (ij.stored_products_scan, isql.STORED_PRODUCTS_SCAN),
+    (ij.failure_ledger_scan, isql.FAILURE_LEDGER_SCAN),
+    (ij.batch_file_index, isql.BATCH_FILE_INDEX),
+    (ij.duplicate_stored_products, isql.DUPLICATE_STORED_PRODUCTS),
+    (ij.stored_ledger_conflicts, isql.STORED_LEDGER_CONFLICTS),
+    (ij.batch_elapsed, isql.BATCH_ELAPSED),
+    (ij.run_report_lines, isql.RUN_REPORT_LINES),
+    (ij.resolve_outcomes, isql.RESOLVE_OUTCOMES),
+    (ij.extract_products, isql.EXTRACT_PRODUCTS),
+    (ij.route_outcomes, isql.ROUTE_OUTCOMES),
+    (ij.retry_schedule, isql.RETRY_SCHEDULE),
+    (ij.attempt_dedup, isql.ATTEMPT_DEDUP),
+    (ij.status_breakdown_per_run, isql.STATUS_BREAKDOWN_PER_RUN),
+    (ij.attempts_per_product, isql.ATTEMPTS_PER_PRODUCT),
+    (ij.append_failure_ledger, isql.APPEND_FAILURE_LEDGER),
+    (ij.assign_batches, isql.ASSIGN_BATCHES),
+    (ij.top_up_batches, isql.TOP_UP_BATCHES),
+    (ij.batch_stats, isql.BATCH_STATS),
+    (ij.write_product_batches, isql.WRITE_PRODUCT_BATCHES),
+    (ij.replay_runs_batches, isql.REPLAY_RUNS_BATCHES),
+    (ij.product_catalog_upsert, isql.PRODUCT_CATALOG_UPSERT),
+    (ij.run_summary, isql.RUN_SUMMARY),
+    (ij.pending_after_all_runs, isql.PENDING_AFTER_ALL_RUNS),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    problem = diff(job(spark, data_dir), duck(data_dir), sql)
+    assert problem is None, problem
