@@ -64,6 +64,8 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, genre) AS INTEGER) AS rank, genr
 FROM ({_token_counts("genres", "genre")})
 """
 
+GENRE_TOTALS = _token_counts("genres", "genre")
+
 GENRE_COUNTS_BY_DECADE = f"""
 SELECT CAST(substr(k, 1, 3) || '0' AS INTEGER) AS decade, g AS genre, count(*) AS n
 FROM (SELECT {RELEASE_KEY} AS k, unnest({tokens("genres")}) AS g FROM film_rows)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.ids import line_id
-from reelhouse.functions.text import batch_name, report_line, request_url
+from reelhouse.functions.text import report_line, request_url
 from reelhouse.operators import batches as bops
 from reelhouse.operators import outcomes as oops
 from reelhouse.operators import runs as rops
@@ -22,7 +22,8 @@ from reelhouse.operators import sketches
 from reelhouse.operators.ordering import with_sequence
 from reelhouse.schemas import ATTEMPT_COLUMNS, BATCH_SIZE, ID_LIMIT
 from reelhouse.session import work_dir
-from reelhouse.sources.batch_store import append_ledger, write_batches
+from reelhouse.ingest.run import store_products
+from reelhouse.sources.batch_store import append_ledger, read_batch_store
 from reelhouse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -233,12 +234,6 @@ def batch_stats(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE
     return rops.batch_stats(placed, rp.next_batch, rp.fill)
 
 
-def product_json(products: DataFrame) -> DataFrame:
-    """Add ``json``: the six product fields as a JSON object, nulls written."""
-    obj = F.struct("id", "name", "url_key", "price", "description", "images_url")
-    return products.withColumn("json", F.to_json(obj, {"ignoreNullFields": "false"}))
-
-
 def write_product_batches(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                           batch_size: int = BATCH_SIZE) -> DataFrame:
     """Write every touched batch as one JSON array file; the open batch keeps its old items first.
@@ -247,28 +242,11 @@ def write_product_batches(spark: SparkSession, data_dir: str, store_dir: str | N
     as written (read back from the store) and the number of new items.
     """
     store = store_dir or f"{work_dir(spark, 'write_product_batches')}/store"
-    files = _t(spark, data_dir, "batch_files")
-    placed, rp = top_up_placement(spark, data_dir, batch_size)
-    fields = oops.extract_products(_attempts(spark, data_dir)).select(
-        "fetch_id", "id", "name", "url_key", "price", "description", "images_url")
-    new_items = product_json(placed.join(fields, "fetch_id"))
-    per_batch = new_items.groupBy("batch").agg(
-        F.array_sort(F.collect_list(F.struct("position", "json"))).alias("items"),
-        F.count(F.lit(1)).alias("new_items"))
-    old = F.array().cast("array<string>")
-    if rp.open_file is not None:
-        open_row = (bops.batch_file_view(files).where(F.col("file_name") == rp.open_file)
-                    .select(F.transform("_items", lambda e: F.to_json(e)).alias("old")))
-        per_batch = per_batch.join(open_row.withColumn("batch", F.lit(rp.next_batch)), "batch", "left")
-        old = F.coalesce(F.col("old"), old)
-    content = F.concat(F.lit("["), F.array_join(F.concat(old, F.col("items.json")), ","), F.lit("]"))
-    written = per_batch.select("batch", batch_name(F.col("batch")).alias("file_name"),
-                               content.alias("content"), "new_items").checkpoint()
-    write_batches(written, store)
-    back = (spark.read.option("wholetext", "true").text(store)
-            .select(F.col("file_name").cast("string").alias("file_name"),
-                    F.size(F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>")).alias("items")))
-    return (written.select("batch", "file_name", "new_items").join(back, "file_name")
+    written = store_products(spark, _attempts(spark, data_dir), _t(spark, data_dir, "batch_files"),
+                             _t(spark, data_dir, "failure_ledger"), store, batch_size)
+    back = read_batch_store(spark, store).select(
+        "file_name", F.size(F.try_variant_get(F.try_parse_json("content"), "$", "array<variant>")).alias("items"))
+    return (written.join(back, "file_name")
             .select("batch", "file_name", F.col("items").cast("int").alias("items"),
                     F.col("new_items").cast("int").alias("new_items")))
 

@@ -20,22 +20,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_batches(batches: DataFrame, store_dir: str) -> None:
-    """Write ``(file_name, content)`` rows, replacing only the batch files present."""
-    (batches.select("content", "file_name")
-     .repartition("file_name")
+def write_batches(batches: DataFrame, store_dir: str, version: str | None = None) -> None:
+    """Write ``(file_name, content)`` rows, replacing only the batch files present.
+
+    With ``version`` (a column such as ``run_id``), each version is kept in its
+    own partition, so the state before any version can be read back.
+    """
+    parts = ([version] if version else []) + ["file_name"]
+    (batches.select("content", *parts)
+     .repartition(*parts)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name")
+     .partitionBy(*parts)
      .text(store_dir))
 
 
-def read_batch_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """``(file_name, written_at, content)`` for every batch file in the store."""
-    schema = T.StructType([T.StructField("content", T.StringType()), T.StructField("file_name", T.StringType())])
-    raw = spark.read.schema(schema).option("wholetext", "true").option("basePath", store_dir).text(store_dir)
+def read_batch_store(spark: SparkSession, store_dir: str, version: str | None = None,
+                     before: int | None = None) -> DataFrame:
+    """``(file_name, written_at, content)`` for every batch file in the store.
+
+    For a versioned store, each file's latest version (below ``before`` if
+    given) is returned.
+    """
+    fields = [T.StructField("content", T.StringType())]
+    if version:
+        fields.append(T.StructField(version, T.LongType()))
+    fields.append(T.StructField("file_name", T.StringType()))
+    try:
+        raw = (spark.read.schema(T.StructType(fields)).option("wholetext", "true").option("basePath", store_dir)
+               .text(store_dir))
+    except AnalysisException:
+        return spark.createDataFrame([], "file_name string, written_at timestamp_ntz, content string")
     written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return raw.select("file_name", written.alias("written_at"), "content")
+    rows = raw.select("file_name", written.alias("written_at"), "content", *([version] if version else []))
+    if version:
+        if before is not None:
+            rows = rows.where(F.col(version) < before)
+        latest = F.max_by(F.struct("written_at", "content"), F.col(version))
+        rows = rows.groupBy("file_name").agg(latest.alias("v")).select("file_name", "v.written_at", "v.content")
+    return rows
 
 
 def _has_rows(spark: SparkSession, path: str) -> bool:
@@ -64,9 +87,35 @@ def append_ledger(rows: DataFrame, ledger_dir: str) -> bool:
     return True
 
 
-def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """Every ledger line as ``(pid, status)`` text, header lines included."""
-    schema = T.StructType([T.StructField("pid", T.StringType()), T.StructField("status", T.StringType())])
-    return (spark.read.schema(schema).option("header", "false").option("quote", '"').option("escape", '"')
-            .csv(ledger_dir))
+def write_ledger_rows(rows: DataFrame, ledger_dir: str, partition: str) -> None:
+    """Replace the ledger part of each ``partition`` value present in ``rows`` (replay-safe).
+
+    The header line goes into the files only when the ledger is still empty.
+    """
+    spark = rows.sparkSession
+    empty = not _has_rows(spark, ledger_dir)
+    (rows.select(F.col("pid").cast("string").alias("pid"), F.col("status").alias("status/error"), partition)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
+     .option("header", "true" if empty else "false").option("quote", '"').option("escape", '"')
+     .csv(ledger_dir))
+
 
+def read_ledger(spark: SparkSession, ledger_dir: str, partition: str | None = None,
+                before: int | None = None) -> DataFrame:
+    """Every ledger line as ``(pid, status)`` text, header lines included.
+
+    For a ledger written by :func:`write_ledger_rows`, ``before`` keeps only
+    the parts whose ``partition`` value is below it.
+    """
+    fields = [T.StructField("pid", T.StringType()), T.StructField("status", T.StringType())]
+    if partition:
+        fields.append(T.StructField(partition, T.LongType()))
+    reader = spark.read.schema(T.StructType(fields)).option("header", "false").option("quote", '"') \
+        .option("escape", '"')
+    try:
+        rows = reader.csv(ledger_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], "pid string, status string")
+    if partition and before is not None:
+        rows = rows.where(F.col(partition) < before)
+    return rows.select("pid", "status")
