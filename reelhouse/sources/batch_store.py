@@ -93,7 +93,11 @@ def write_ledger_rows(rows: DataFrame, ledger_dir: str, partition: str) -> None:
     The header line goes into the files only when the ledger is still empty.
     """
     spark = rows.sparkSession
-    empty = not _has_rows(spark, ledger_dir)
+    # Parts being replaced do not count: a replayed write keeps the header it had.
+    replaced = [r[0] for r in rows.select(partition).distinct().collect()]
+    others = read_ledger(spark, ledger_dir, partition).where(~F.col(partition).isin(replaced)) \
+        if _has_rows(spark, ledger_dir) else None
+    empty = others is None or others.limit(1).count() == 0
     (rows.select(F.col("pid").cast("string").alias("pid"), F.col("status").alias("status/error"), partition)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
      .option("header", "true" if empty else "false").option("quote", '"').option("escape", '"')
@@ -118,4 +122,4 @@ def read_ledger(spark: SparkSession, ledger_dir: str, partition: str | None = No
         return spark.createDataFrame([], "pid string, status string")
     if partition and before is not None:
         rows = rows.where(F.col(partition) < before)
-    return rows.select("pid", "status")
+    return rows.select("pid", "status", *([partition] if partition else []))
