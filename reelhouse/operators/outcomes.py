@@ -36,71 +36,111 @@ def attempt_kind(http_status: Column, error_type: Column, body: Column) -> Colum
             .otherwise(F.lit(PLAIN)))
 
 
+# How the wait before the next attempt is set: by the Retry-After header, jittered
+# between base^a and base^(a+1), or exactly base^a.
+WAIT_HEADER, WAIT_JITTER, WAIT_POWER = 0, 1, 2
+
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+
+
 def _attempt_view(attempts: DataFrame) -> DataFrame:
+    """Attempts with their kind and wait rule, as small fixed-width columns."""
     kind = attempt_kind(F.col("http_status"), F.col("error_type"), F.col("body"))
-    return attempts.select(
-        "attempt_id", "run_id", "fetch_id", "pid", "attempt", "http_status", "error_type",
-        "retry_after", "body", "requested_at", kind.alias("kind"))
+    retry_after = F.trim(F.col("retry_after"))
+    is_429 = F.coalesce(F.col("http_status") == 429, F.lit(False))
+    header = is_429 & F.coalesce(retry_after.rlike(_NUMBER), F.lit(False)) & (F.col("kind") != EXCEPTION)
+    jitter = (F.col("kind") == EXCEPTION) | (is_429 & F.col("retry_after").isNull())
+    wait_code = F.when(header, WAIT_HEADER).when(jitter, WAIT_JITTER).otherwise(WAIT_POWER)
+    # Truncated toward zero, as a whole number of seconds.
+    header_secs = F.when(header, retry_after.try_cast("double").cast("long").cast("double"))
+    return (attempts.withColumn("kind", kind)
+            .withColumn("wait_code", wait_code)
+            .withColumn("header_secs", header_secs))
+
+
+def _per_fetch_list(rows: DataFrame, payload: list[str]) -> DataFrame:
+    """Per fetch, the distinct (attempt_id, payload...) of a small subset of its attempts."""
+    return rows.groupBy("fetch_id").agg(F.collect_set(F.struct("attempt_id", *payload)).alias("_list"))
+
+
+def _pick(list_col: str, attempt_id: Column, field: str) -> Column:
+    return F.get(F.filter(F.col(list_col), lambda e: e.getField("attempt_id") == attempt_id), 0).getField(field)
 
 
 def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
                    keep_body: bool = False) -> DataFrame:
     """One row per fetch_id with its settled status (null while pending).
 
-    Columns: fetch_id, run_id, pid, status, decided_attempt, last_attempt,
-    last (the struct of the highest counted attempt), and, with ``keep_body``,
-    the deciding body and requested_at for OK fetches.
+    Columns: fetch_id, run_id, pid, status, decided_attempt, decided_id,
+    last_attempt, last_kind, last_wait_code, last_header_secs, and, with
+    ``keep_body``, the deciding body and requested_at of OK fetches.
+
+    The main aggregation keeps only fixed-width values per attempt slot, so
+    Spark plans it as a hash aggregation with partial aggregation. Exception
+    classes and OK bodies, which are text, are gathered per fetch from just
+    the rows that carry them and joined on fetch_id; both sides are already
+    partitioned by fetch_id, so the join adds no shuffle of the fetches.
     """
     # Attempts outside 1..max_attempts fill no slot, so their fetch stays pending.
     v = _attempt_view(attempts)
-    per_number = []
+    aggs = [F.min("run_id").alias("run_id"), F.min("pid").alias("pid")]
     for a in range(1, max_attempts + 1):
-        fields = [F.col("kind"), F.col("error_type"), F.col("http_status"), F.col("retry_after")]
-        if keep_body:
-            fields += [F.when(F.col("kind") == OK, F.col("body")).alias("body"), F.col("requested_at")]
-        # The struct of attempt number a with the smallest attempt_id (null ordering is skipped).
-        chosen = F.min_by(F.when(F.col("attempt") == a, F.struct(*fields)),
-                          F.when(F.col("attempt") == a, F.col("attempt_id")))
-        per_number.append(chosen.alias(f"a{a}"))
-    g = v.groupBy("fetch_id").agg(F.min("run_id").alias("run_id"), F.min("pid").alias("pid"), *per_number)
-
-    slots = [F.col(f"a{a}") for a in range(1, max_attempts + 1)]
-
-    def kind_at(a: int) -> Column:
-        return slots[a - 1].getField("kind")
-
+        here = F.col("attempt") == a
+        order = F.when(here, F.col("attempt_id"))
+        # Slot a is the attempt numbered a with the smallest attempt_id (copies are identical).
+        aggs += [F.min(order).alias(f"id{a}"),
+                 F.min_by(F.when(here, F.col("kind")), order).alias(f"k{a}"),
+                 F.min_by(F.when(here, F.col("wait_code")), order).alias(f"w{a}"),
+                 F.min_by(F.when(here, F.col("header_secs")), order).alias(f"h{a}")]
+    g = v.groupBy("fetch_id").agg(*aggs)
+
+    slots = range(1, max_attempts + 1)
     decided = F.lit(None).cast("int")
-    for a in range(max_attempts, 0, -1):
-        decided = F.when(kind_at(a).isin(OK, NOT_FOUND), F.lit(a)).otherwise(decided)
-    last_exc = F.lit(None).cast("string")
-    for a in range(1, max_attempts + 1):
-        exc_class = F.coalesce(slots[a - 1].getField("error_type"), F.lit("Unknown"))
-        last_exc = F.when(kind_at(a) == EXCEPTION, exc_class).otherwise(last_exc)
-    last_attempt = F.lit(None).cast("int")
-    last = F.lit(None)
-    for a in range(1, max_attempts + 1):
-        last_attempt = F.when(slots[a - 1].isNotNull(), F.lit(a)).otherwise(last_attempt)
-        last = F.when(slots[a - 1].isNotNull(), slots[a - 1]).otherwise(last)
-
-    decided_slot = F.lit(None)
-    for a in range(1, max_attempts + 1):
-        decided_slot = F.when(F.col("decided_attempt") == a, slots[a - 1]).otherwise(decided_slot)
-
+    for a in reversed(slots):
+        decided = F.when(F.col(f"k{a}").isin(OK, NOT_FOUND), F.lit(a)).otherwise(decided)
+    last_exc_id = F.lit(None).cast("long")
+    last = F.lit(None).cast("int")
+    for a in slots:
+        last_exc_id = F.when(F.col(f"k{a}") == EXCEPTION, F.col(f"id{a}")).otherwise(last_exc_id)
+        last = F.when(F.col(f"id{a}").isNotNull(), F.lit(a)).otherwise(last)
+
+    def at(prefix: str, index: Column) -> Column:
+        out = F.lit(None)
+        for a in slots:
+            out = F.when(index == a, F.col(f"{prefix}{a}")).otherwise(out)
+        return out
+
+    g = (g.withColumn("decided_attempt", decided)
+         .withColumn("decided_id", at("id", F.col("decided_attempt")).cast("long"))
+         .withColumn("decided_kind", at("k", F.col("decided_attempt")).cast("int"))
+         .withColumn("last_attempt", last)
+         .withColumn("last_kind", at("k", F.col("last_attempt")).cast("int"))
+         .withColumn("last_wait_code", at("w", F.col("last_attempt")).cast("int"))
+         .withColumn("last_header_secs", at("h", F.col("last_attempt")).cast("double"))
+         .withColumn("last_exc_id", last_exc_id)
+         .withColumn("exhausted", F.col(f"id{max_attempts}").isNotNull()))
+
+    numbered = F.col("attempt").between(1, max_attempts)
+    classes = _per_fetch_list(
+        v.where(numbered & (F.col("kind") == EXCEPTION))
+        .select("fetch_id", "attempt_id", F.coalesce("error_type", F.lit("Unknown")).alias("cls")), ["cls"])
+    g = g.join(classes.withColumnRenamed("_list", "_classes"), "fetch_id", "left")
+    label = failure_label(_pick("_classes", F.col("last_exc_id"), "cls"))
     status = (F.when(F.col("decided_kind") == OK, F.lit("OK"))
               .when(F.col("decided_kind") == NOT_FOUND, F.lit("404"))
-              .when(slots[max_attempts - 1].isNotNull(), failure_label(F.col("_last_exc"))))
-    out = (g.withColumn("decided_attempt", decided)
-           .withColumn("_last_exc", last_exc)
-           .withColumn("last_attempt", last_attempt)
-           .withColumn("last", last)
-           .withColumn("_decided", decided_slot)
-           .withColumn("decided_kind", F.col("_decided.kind"))
-           .withColumn("status", status))
-    cols = ["fetch_id", "run_id", "pid", "status", "decided_attempt", "last_attempt", "last"]
+              .when(F.col("exhausted"), label))
+    g = g.withColumn("status", status)
+    cols = ["fetch_id", "run_id", "pid", "status", "decided_attempt", "decided_id", "last_attempt",
+            "last_kind", "last_wait_code", "last_header_secs"]
     if keep_body:
-        out = out.withColumn("body", F.col("_decided.body")).withColumn("requested_at", F.col("_decided.requested_at"))
+        bodies = _per_fetch_list(v.where(numbered & (F.col("kind") == OK))
+                                 .select("fetch_id", "attempt_id", "body", "requested_at"), ["body", "requested_at"])
+        g = (g.join(bodies.withColumnRenamed("_list", "_bodies"), "fetch_id", "left")
+             .withColumn("body", F.when(F.col("status") == "OK", _pick("_bodies", F.col("decided_id"), "body")))
+             .withColumn("requested_at",
+                         F.when(F.col("status") == "OK", _pick("_bodies", F.col("decided_id"), "requested_at"))))
         cols += ["body", "requested_at"]
-    return out.select(*cols)
+    return g.select(*cols)
 
 
 def fetch_statuses(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -145,18 +185,11 @@ def retry_schedule(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
     s = settle_fetches(attempts, max_attempts).where(
         F.col("status").isNull() & F.col("last_attempt").isNotNull())
     a = F.col("last_attempt")
-    last = F.col("last")
-    retry_after = F.trim(last.getField("retry_after"))
-    numeric = retry_after.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
-    is_429 = F.coalesce(last.getField("http_status") == 429, F.lit(False))
-    exact_header = is_429 & F.coalesce(numeric, F.lit(False)) & (last.getField("kind") != EXCEPTION)
-    jitter = (last.getField("kind") == EXCEPTION) | (is_429 & last.getField("retry_after").isNull())
+    code = F.col("last_wait_code")
     power = F.pow(F.lit(base), a.cast("double"))
-    # Truncated toward zero, as a whole number of seconds.
-    header_wait = retry_after.try_cast("double").cast("long").cast("double")
-    wait_min = F.when(exact_header, header_wait).otherwise(power)
-    wait_max = (F.when(exact_header, header_wait)
-                .when(jitter, F.pow(F.lit(base), (a + 1).cast("double")))
+    wait_min = F.when(code == WAIT_HEADER, F.col("last_header_secs")).otherwise(power)
+    wait_max = (F.when(code == WAIT_HEADER, F.col("last_header_secs"))
+                .when(code == WAIT_JITTER, F.pow(F.lit(base), (a + 1).cast("double")))
                 .otherwise(power))
     return s.select("fetch_id", "pid", (a + 1).cast("int").alias("next_attempt"),
                     wait_min.alias("wait_min"), wait_max.alias("wait_max"))
