@@ -30,6 +30,7 @@ from reelhouse.ingest.fetch import Transport, fetch_round
 from reelhouse.operators import batches as bops
 from reelhouse.operators import outcomes as oops
 from reelhouse.schemas import ATTEMPT_COLUMNS, ATTEMPT_SCHEMA, BACKOFF_BASE, BATCH_SIZE, MAX_ATTEMPTS
+from reelhouse.session import materialize
 from reelhouse.sources.batch_store import read_batch_store, read_ledger, write_batches, write_ledger_rows
 
 
@@ -86,7 +87,7 @@ def settle_in_rounds(fetches: DataFrame, transport: Callable[[], Transport], att
         todo = next_requests(fetches, read_attempts(spark, attempts_dir), max_attempts, base, wait_scale)
         if side is not None:
             todo = todo.join(side, ["pid", "attempt"], "left")
-        todo = todo.checkpoint()
+        todo = materialize(todo, "fetch_requests")
         if todo.isEmpty():
             break
         got = fetch_round(todo, transport, url_template, concurrency).withColumn("round", F.lit(n))
@@ -111,11 +112,11 @@ def store_products(spark: SparkSession, attempts: DataFrame, batch_files: DataFr
     """
     rp = bops.resume_point(batch_files, batch_size).first()
     completed = bops.completed_ids(batch_files, ledger)
-    ok = oops.resolve_outcomes(attempts).where(F.col("status") == "OK").select("fetch_id", "pid")
+    fields = oops.extract_products(attempts)
+    ok = fields.select("fetch_id", "pid")
     placed = bops.place_in_batches(bops.new_products(ok, completed), [F.col("pid")], rp.next_batch, rp.fill,
                                    batch_size)
-    fields = oops.extract_products(attempts).select("fetch_id", "id", "name", "url_key", "price",
-                                                    "description", "images_url")
+    fields = fields.select("fetch_id", "id", "name", "url_key", "price", "description", "images_url")
     obj = F.struct("id", "name", "url_key", "price", "description", "images_url")
     items = placed.join(fields, "fetch_id").withColumn("json", F.to_json(obj, {"ignoreNullFields": "false"}))
     per_batch = items.groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("position", "json"))).alias("items"),
@@ -129,7 +130,8 @@ def store_products(spark: SparkSession, attempts: DataFrame, batch_files: DataFr
         old = F.coalesce(F.col("old"), old)
     content = F.concat(F.lit("["), F.array_join(F.concat(old, F.col("items.json")), ","), F.lit("]"))
     written = per_batch.select("batch", batch_name(F.col("batch")).alias("file_name"), content.alias("content"),
-                               "new_items", F.lit(run_id).cast("long").alias("run_id")).checkpoint()
+                               "new_items", F.lit(run_id).cast("long").alias("run_id"))
+    written = materialize(written, "touched_batches")
     write_batches(written, store_dir, "run_id" if run_id is not None else None)
     return written.select("batch", "file_name", "new_items")
 
@@ -149,8 +151,8 @@ def run_crawl(spark: SparkSession, lines: DataFrame, batch_files: DataFrame, led
     run computes the same placement and rewrites the same files.
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    completed = bops.completed_ids(batch_files, ledger).checkpoint()
-    fetches = plan_fetches(lines, completed, run_id).checkpoint()
+    completed = materialize(bops.completed_ids(batch_files, ledger), "completed_ids")
+    fetches = materialize(plan_fetches(lines, completed, run_id), "planned_fetches")
     all_attempts = settle_in_rounds(fetches, transport, f"{out_dir}/attempts", url_template, concurrency,
                                     max_attempts, side=side, wait_scale=wait_scale)
     attempts = all_attempts.where(F.col("run_id") == run_id)

@@ -220,13 +220,19 @@ def hot_genre_share(film_rows: DataFrame, threshold: float = RATING_THRESHOLD) -
             .withColumn("share", F.col("n_high") / F.col("n_all")))
 
 
-def _distinct_rows(film_rows: DataFrame) -> DataFrame:
-    """Distinct export rows (nulls equal) with how many times each occurs."""
-    return film_rows.groupBy(*FILM_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+def row_digest(film_rows: DataFrame) -> Column:
+    """SHA-256 of the row's JSON form (nulls written), identifying the exact row text.
+
+    Equal rows have equal digests and, short of a SHA-256 collision, different
+    rows have different ones, so rows can be compared by shuffling 32 bytes
+    instead of every text column.
+    """
+    return F.sha2(F.to_json(F.struct(*_raw_cols(film_rows)), {"ignoreNullFields": "false"}), 256)
 
 
 def duplicate_film_ids(film_rows: DataFrame) -> DataFrame:
-    versions = _distinct_rows(film_rows).select("film_id", "_copies")
+    versions = (film_rows.groupBy("film_id", row_digest(film_rows).alias("_digest"))
+                .agg(F.count(F.lit(1)).alias("_copies")))
     return (versions.groupBy("film_id")
             .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("rows") >= 2))
@@ -239,25 +245,33 @@ QUALITY_CHECKS = [
 
 
 def catalog_quality_report(film_rows: DataFrame) -> DataFrame:
-    """Rows failing each usability check; every check is reported, zero or not."""
-    d = _distinct_rows(film_rows)
-    c = F.col("_copies")
-
-    def flagged(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, c)), F.lit(0)).cast("long")
+    """Rows failing each usability check; every check is reported, zero or not.
 
+    Each row is reduced to its flags and digest before the shuffle, so only a
+    few bytes per row move; identical rows are counted once by digest for the
+    repeated-row check.
+    """
     rev = parse_number(REVENUE)
+    row_checks = {
+        "no_release_key": release_key_of(film_rows).isNull(),
+        "rating_not_number": not_number_text(RATING),
+        "revenue_not_number": not_number_text(REVENUE),
+        "budget_not_number": not_number_text(BUDGET),
+        "revenue_not_positive": F.coalesce(rev <= 0, F.lit(True)),
+        "no_genre_token": F.coalesce(F.size(split_tokens("genres")), F.lit(0)) == 0,
+        "no_cast_token": F.coalesce(F.size(split_tokens("cast_names")), F.lit(0)) == 0,
+    }
+    flags = film_rows.select("film_id", row_digest(film_rows).alias("_digest"),
+                             *[cond.cast("int").alias(name) for name, cond in row_checks.items()])
+    # Copies share every flag, so max keeps the row's own value.
+    d = flags.groupBy("film_id", "_digest").agg(F.count(F.lit(1)).alias("_copies"),
+                                                *[F.max(name).alias(name) for name in row_checks])
+    c = F.col("_copies")
     agg = d.agg(
         F.sum(c).cast("long").alias("rows"),
         (F.sum(c) - F.count(F.lit(1))).cast("long").alias("repeated_row"),
         (F.sum(c) - F.count_distinct("film_id")).cast("long").alias("repeated_film_id"),
-        flagged(release_key_of(d).isNull()).alias("no_release_key"),
-        flagged(not_number_text(RATING)).alias("rating_not_number"),
-        flagged(not_number_text(REVENUE)).alias("revenue_not_number"),
-        flagged(not_number_text(BUDGET)).alias("budget_not_number"),
-        flagged(F.coalesce(rev <= 0, F.lit(True))).alias("revenue_not_positive"),
-        flagged(F.coalesce(F.size(split_tokens("genres")), F.lit(0)) == 0).alias("no_genre_token"),
-        flagged(F.coalesce(F.size(split_tokens("cast_names")), F.lit(0)) == 0).alias("no_cast_token"),
+        *[F.sum(c * F.col(name)).cast("long").alias(name) for name in row_checks],
     )
     pairs = ", ".join(f"'{name}', coalesce({name}, 0L)" for name in QUALITY_CHECKS)
     return agg.selectExpr(f"stack({len(QUALITY_CHECKS)}, {pairs}) as (check, n)")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,13 +44,15 @@ def catalog_load_typed(spark: SparkSession, data_dir: str, out_dir: str | None =
 def movies_by_release_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write dated rows newest first as CSV; return them with their position."""
     out = out_dir or work_dir(spark, "movies_by_release_date")
-    ordered = ops.sorted_by_release(films(spark, data_dir))
-    ordered.write.mode("overwrite").parquet(f"{out}/ordered")
-    stored = spark.read.parquet(f"{out}/ordered")
-    # Range-partitioned by position, so part files follow the order.
-    write_csv(stored.repartitionByRange("position").sortWithinPartitions("position").select(*FILM_COLUMNS),
-              f"{out}/csv")
-    return stored
+    # Partition i holds the i-th key range, sorted: both writes reuse those partitions,
+    # so the CSV part files follow the order without a second sort.
+    ordered = ops.sorted_by_release(films(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered.write.mode("overwrite").parquet(f"{out}/ordered")
+        write_csv(ordered.select(*FILM_COLUMNS), f"{out}/csv")
+    finally:
+        ordered.unpersist()
+    return spark.read.parquet(f"{out}/ordered")
 
 
 def movies_rated_above(spark: SparkSession, data_dir: str, threshold: float = ops.RATING_THRESHOLD,

@@ -21,7 +21,7 @@ from reelhouse.operators import runs as rops
 from reelhouse.operators import sketches
 from reelhouse.operators.ordering import with_sequence
 from reelhouse.schemas import ATTEMPT_COLUMNS, BATCH_SIZE, ID_LIMIT
-from reelhouse.session import work_dir
+from reelhouse.session import materialize, work_dir
 from reelhouse.ingest.run import store_products
 from reelhouse.sources.batch_store import append_ledger, read_batch_store
 from reelhouse.sources.tables import read_table
@@ -165,7 +165,7 @@ def route_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Route finished fetches: OK products to a product table, 404 and FAIL rows to the ledger."""
     out = out_dir or work_dir(spark, "route_outcomes")
     attempts = _attempts(spark, data_dir)
-    routed = oops.route_outcomes(oops.resolve_outcomes(attempts)).checkpoint()
+    routed = materialize(oops.route_outcomes(oops.resolve_outcomes(attempts)), "route_outcomes_rows")
     products = oops.extract_products(attempts).join(
         routed.where(F.col("destination") == "products").select("fetch_id"), "fetch_id", "left_semi")
     products.write.mode("overwrite").parquet(f"{out}/products")
@@ -196,7 +196,7 @@ def append_failure_ledger(spark: SparkSession, data_dir: str, ledger_dir: str |
     """
     rows = oops.resolve_outcomes(_attempts(spark, data_dir)).where(
         (F.col("status") == "404") | F.col("status").startswith("FAIL (")).select("fetch_id", "pid", "status")
-    rows = rows.checkpoint()
+    rows = materialize(rows, "append_failure_ledger_rows")
     if ledger_dir is None:
         ledger_dir = f"{work_dir(spark, 'append_failure_ledger')}/ledger"
         existing = _t(spark, data_dir, "failure_ledger").where(F.col("pid").isNotNull() | F.col("status").isNotNull())

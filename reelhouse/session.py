@@ -57,3 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a table in a new shared work folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the input only
+    once (an eager checkpoint counts the rows and then recomputes them to
+    write), and the table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -6,8 +6,11 @@ safe to replay: a micro-batch that is run again after a crash rewrites the
 same output instead of adding to it.
 
 - Attempt records are appended to the table of record once per attempt_id.
-  Each micro-batch writes its own partition (``_batch``); rows already stored
-  by earlier micro-batches are removed with an anti-join on attempt_id.
+  Copies are dropped by a streaming deduplication whose state (the seen
+  attempt ids) lives in the checkpoint; each micro-batch writes its own
+  partition (``_batch``), so a replay replaces rather than appends. The
+  state grows with the number of distinct attempt ids, a few bytes each,
+  spread over the state store partitions.
 - Outcome counts per run and status are recomputed for the runs a
   micro-batch touched, from the table of record, and replace those runs'
   partitions of the counts table.
@@ -52,15 +55,21 @@ def _record_schema() -> StructType:
     return StructType(list(ATTEMPT_SCHEMA.fields)).add(BATCH_COL, "long")
 
 
-def append_attempts_once(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
-    """Store the batch's attempts not already stored by earlier micro-batches; returns them."""
-    spark = batch.sparkSession
-    earlier = _stored(spark, table_dir, _record_schema()).where(F.col(BATCH_COL) < batch_id).select("attempt_id")
-    fresh = (batch.dropDuplicates(["attempt_id"]).join(earlier, "attempt_id", "left_anti")
-             .select(*ATTEMPT_COLUMNS).withColumn(BATCH_COL, F.lit(batch_id).cast("long")))
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_batch_partition(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Write a micro-batch as partition ``_batch=<id>``; a replayed batch replaces it."""
+    (batch.select(*ATTEMPT_COLUMNS).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH_COL).parquet(table_dir))
-    return fresh
+
+
+def first_deliveries(source: DataFrame) -> DataFrame:
+    """The stream without re-delivered copies: the first row of each attempt_id.
+
+    The seen attempt ids are kept in the streaming state store, which is part
+    of the checkpoint and is rolled back with it, so a replayed micro-batch
+    emits exactly the rows it emitted before.
+    """
+    return source.dropDuplicates(["attempt_id"])
 
 
 def read_attempt_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -72,9 +81,9 @@ def ingest_attempts(source: DataFrame, table_dir: str, checkpoint_dir: str,
                     available_now: bool = True) -> StreamingQuery:
     """Start the attempt ingest stream: every attempt_id stored once, restart-safe."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        append_attempts_once(batch, batch_id, table_dir)
+        write_batch_partition(batch, batch_id, table_dir)
 
-    writer = source.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
+    writer = first_deliveries(source).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -84,14 +93,14 @@ def maintain_outcome_counts(source: DataFrame, table_dir: str, counts_dir: str,
     """Start the stream keeping (run_id, status) fetch counts current as attempts arrive."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        append_attempts_once(batch, batch_id, table_dir)
+        write_batch_partition(batch, batch_id, table_dir)
         touched = batch.select("run_id").distinct()
         attempts = read_attempt_table(spark, table_dir).join(touched, "run_id", "left_semi")
         counts = status_breakdown(attempts)
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(counts_dir))
 
-    writer = source.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
+    writer = first_deliveries(source).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

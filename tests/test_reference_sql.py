@@ -16,6 +16,7 @@ from reelhouse.plans import catalog_jobs as cj
 from reelhouse.plans import catalog_sql as cs
 from reelhouse.plans import ingest_jobs as ij
 from reelhouse.plans import ingest_sql as isql
+from reelhouse.plans import stream_jobs as sj
 
 PAIRS = [
     (cj.catalog_load_typed, cs.CATALOG_LOAD_TYPED),
@@ -72,6 +73,9 @@ PAIRS = [
     (ij.product_catalog_upsert, isql.PRODUCT_CATALOG_UPSERT),
     (ij.run_summary, isql.RUN_SUMMARY),
     (ij.pending_after_all_runs, isql.PENDING_AFTER_ALL_RUNS),
+    (sj.streaming_attempt_ingest, isql.ATTEMPT_DEDUP),
+    (sj.streaming_outcome_counts, isql.STATUS_BREAKDOWN_PER_RUN),
+    (sj.streaming_genre_counts, cs.GENRE_TOTALS),
 ]
 
 

@@ -84,3 +84,22 @@ def test_sequence_matches_brute_force_for_any_partitioning(spark):
 def test_sequence_of_empty_input(spark):
     df = spark.createDataFrame([], "k int")
     assert with_sequence(df, ["k"], "seq").collect() == []
+
+
+def test_sorted_csv_part_files_follow_positions(spark, data_root, scratch):
+    import csv
+    import glob
+    import io
+    import os
+
+    from reelhouse.plans.catalog_jobs import movies_by_release_date
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    result = movies_by_release_date(spark, data_dir, out_dir=scratch)
+    expected = [r.film_id for r in result.orderBy("position").select("film_id").collect()]
+    seen = []
+    for path in sorted(glob.glob(f"{scratch}/csv/part-*.csv")):
+        with open(path, newline="", encoding="utf-8") as fh:
+            rows = list(csv.reader(io.StringIO(fh.read())))
+        seen += [int(r[0]) for r in rows[1:]]
+    assert seen == expected
