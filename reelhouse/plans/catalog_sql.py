@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the catalogue jobs, over a view named ``film_rows``.
+"""Oracle SQL (DuckDB) for the catalogue jobs, over a view named ``film_rows``.
 
 Each constant states what one job returns, written directly from the rules,
 and is used by the tests to check the Spark job.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ingestion jobs.
+"""Oracle SQL (DuckDB) for the ingestion jobs.
 
 Views: ``product_id_lines``, ``fetch_attempts``, ``batch_files``,
 ``failure_ledger`` and ``crawl_runs``. Each constant states what one job

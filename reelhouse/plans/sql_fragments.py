@@ -1,7 +1,7 @@
-"""SQL fragments shared by the reference SQL of the jobs (DuckDB dialect).
+"""SQL fragments shared by the oracle SQL of the jobs (DuckDB dialect).
 
 Each fragment states one rule of the jobs in plain SQL over the stored tables,
-so the reference queries read like the rules they check.
+so the oracle queries read like the rules they check.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Helpers comparing a Spark job's rows with reference SQL run by DuckDB."""
+"""Helpers comparing a Spark job's rows with oracle SQL run by DuckDB."""
 
 from __future__ import annotations
 

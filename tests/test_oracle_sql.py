@@ -1,6 +1,6 @@
-"""Every job against reference SQL run by DuckDB over the same tables.
+"""Every job against oracle SQL run by DuckDB over the same tables.
 
-The reference SQL is written independently from the rules each job follows;
+The oracle SQL is written independently from the rules each job follows;
 both must produce the same multiset of rows on the regular tables and on the
 odd copy with nulls, repeated rows and repeated keys.
 """
@@ -81,7 +81,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_oracle_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     problem = diff(job(spark, data_dir), duck(data_dir), sql)
     assert problem is None, problem
