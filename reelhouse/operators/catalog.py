@@ -74,6 +74,28 @@ def number_rejects(film_rows: DataFrame) -> DataFrame:
     return out
 
 
+def positional_project(df: DataFrame, positions: dict[str, int], numeric: tuple[str, ...] = ()) -> DataFrame:
+    """Select columns by 1-based position under new names; ``numeric`` names are parsed as numbers."""
+    cols = []
+    for name, pos in positions.items():
+        c = F.col(df.columns[pos - 1])
+        cols.append((parse_number(c) if name in numeric else c).alias(name))
+    return df.select(*cols)
+
+
+def filter_positive(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows whose every listed text column is a number above zero."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.coalesce(parse_number(c) > 0, F.lit(False))
+    return df.where(cond)
+
+
+def filter_dated(film_rows: DataFrame) -> DataFrame:
+    """Rows that hold a whole M/D/YY value in some column."""
+    return film_rows.where(release_key_of(film_rows).isNotNull())
+
+
 def rated_above(film_rows: DataFrame, threshold: float = RATING_THRESHOLD) -> DataFrame:
     """Whole rows rated strictly above the threshold; unparseable ratings are dropped."""
     return film_rows.where(parse_number(RATING) > F.lit(threshold))

@@ -103,3 +103,27 @@ def test_sorted_csv_part_files_follow_positions(spark, data_root, scratch):
             rows = list(csv.reader(io.StringIO(fh.read())))
         seen += [int(r[0]) for r in rows[1:]]
     assert seen == expected
+
+
+def test_line_scan_numbers_lines_in_file_order(spark, scratch):
+    from reelhouse.sources.text_lines import id_scan, line_scan
+
+    path = f"{scratch}/ids.csv"
+    lines = ["id,name"] + [f"{i},n{i}" for i in range(1, 2001)] + ["x", " 007,b", "12 ,c"]
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    got = line_scan(spark, path).orderBy("line_no").collect()
+    assert [r.line for r in got] == lines[1:]
+    assert [r.line_no for r in got] == list(range(len(lines) - 1))
+    ids = id_scan(spark, path).orderBy("line_no").collect()
+    assert [r.pid for r in ids][-3:] == [1999, 2000, 7]
+    assert line_scan(spark, f"{scratch}/missing.csv").collect() == []
+
+
+def test_positional_project_and_positive_filter(spark):
+    from reelhouse.operators.catalog import filter_positive, positional_project
+
+    df = spark.createDataFrame([("a", "1.5e3", "0"), ("b", "x", "5"), ("c", "2", "3")], "t string, r string, b string")
+    picked = positional_project(df, {"title": 1, "revenue": 2}, numeric=("revenue",))
+    assert [tuple(r) for r in picked.collect()] == [("a", 1500.0), ("b", None), ("c", 2.0)]
+    assert [r.t for r in filter_positive(df, "r", "b").collect()] == ["c"]
