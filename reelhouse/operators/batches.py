@@ -180,3 +180,24 @@ def batch_elapsed(batch_files: DataFrame) -> DataFrame:
     prev = ranked.select((F.col("_r") + 1).alias("_r"), F.col("written_at").alias("_prev_at"))
     secs = F.expr("timestampdiff(MICROSECOND, _prev_at, written_at)") / F.lit(1e6)
     return ranked.join(prev, "_r", "left").select("batch", "written_at", secs.cast("double").alias("seconds"))
+
+
+# Exception classes of failures that are worth fetching again: timeouts and dropped connections.
+TRANSIENT_FAILURES = [
+    "TimeoutError", "ServerDisconnectedError", "ClientConnectorError", "ClientPayloadError", "ClientOSError",
+]
+
+
+def transient_failures_to_retry(batch_files: DataFrame, ledger: DataFrame,
+                                transient: list[str] = TRANSIENT_FAILURES) -> DataFrame:
+    """Ledger ids whose every ledger entry is a transient FAIL and that no batch stores.
+
+    One row per id: how many ledger rows it has and its sorted distinct labels.
+    """
+    labels = [f"FAIL ({c})" for c in transient]
+    rows = ledger_rows(ledger).select("pid", "status", F.col("status").isin(labels).alias("t"))
+    per = rows.groupBy("pid").agg(F.count(F.lit(1)).alias("entries"), F.bool_and(F.coalesce("t", F.lit(False))).alias("all_t"),
+                                  F.array_sort(F.collect_set("status")).alias("statuses"))
+    return (per.where("all_t").drop("all_t")
+            .join(stored_ids(batch_files), "pid", "left_anti")
+            .select("pid", "entries", "statuses"))

@@ -297,3 +297,21 @@ def catalog_quality_report(film_rows: DataFrame) -> DataFrame:
     )
     pairs = ", ".join(f"'{name}', coalesce({name}, 0L)" for name in QUALITY_CHECKS)
     return agg.selectExpr(f"stack({len(QUALITY_CHECKS)}, {pairs}) as (check, n)")
+
+
+def release_year_mismatch(film_rows: DataFrame) -> DataFrame:
+    """Per release decade: dated rows, rows without a release_year, and rows whose
+    release_year is not the year of their release key (text that is not a whole
+    number counts as a mismatch)."""
+    key = release_key_of(film_rows)
+    year_text = F.trim(F.col("release_year"))
+    year = F.when(year_text.rlike(r"^[0-9]+\z"), year_text.try_cast("int"))
+    rows = (film_rows.select(key.alias("k"), F.col("release_year").alias("y"), year.alias("yn"))
+            .where(F.col("k").isNotNull())
+            .select(F.concat(F.substring("k", 1, 3), F.lit("0")).cast("int").alias("decade"),
+                    F.substring("k", 1, 4).cast("int").alias("key_year"), "y", "yn"))
+    return rows.groupBy("decade").agg(
+        F.count(F.lit(1)).alias("dated"),
+        F.count_if(F.col("y").isNull()).alias("no_year"),
+        F.count_if(F.col("y").isNotNull() & ~F.coalesce(F.col("yn") == F.col("key_year"), F.lit(False)))
+        .alias("mismatched"))

@@ -162,3 +162,7 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_cast_members(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     tokens = films(spark, data_dir).select(F.explode(split_tokens("cast_names")).alias("cast_member"))
     return sketches.heavy_hitters(tokens, "cast_member", share)
+
+
+def release_year_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.release_year_mismatch(films(spark, data_dir))

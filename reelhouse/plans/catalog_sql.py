@@ -157,3 +157,12 @@ HEAVY_HITTER_CAST_MEMBERS = f"""
 WITH c AS ({_token_counts("cast_names", "cast_member")})
 SELECT cast_member, n AS n_estimate FROM c WHERE n >= 0.001 * (SELECT sum(n) FROM c)
 """
+
+RELEASE_YEAR_MISMATCH = f"""
+SELECT CAST(substr(k, 1, 3) || '0' AS INTEGER) AS decade, count(*) AS dated,
+       count(*) FILTER (WHERE y IS NULL) AS no_year,
+       count(*) FILTER (WHERE y IS NOT NULL AND NOT coalesce(
+           CASE WHEN regexp_full_match(trim(y), '[0-9]+') THEN TRY_CAST(trim(y) AS INTEGER) END
+           = CAST(substr(k, 1, 4) AS INTEGER), false)) AS mismatched
+FROM (SELECT {RELEASE_KEY} AS k, release_year AS y FROM film_rows) WHERE k IS NOT NULL GROUP BY 1
+"""

@@ -311,3 +311,7 @@ def approx_distinct_requested_ids(spark: SparkSession, data_dir: str) -> DataFra
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = oops.extract_products(_attempts(spark, data_dir)).select("price")
     return sketches.approx_quantiles(prices, "price", [0.5, 0.9, 0.99])
+
+
+def transient_failures_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bops.transient_failures_to_retry(_t(spark, data_dir, "batch_files"), _t(spark, data_dir, "failure_ledger"))

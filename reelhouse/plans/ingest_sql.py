@@ -277,3 +277,13 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY is_new DESC, t DESC NULLS LA
 """
 
 APPROX_DISTINCT_REQUESTED_IDS_EXACT = "SELECT count(DISTINCT pid) AS distinct_pids FROM fetch_attempts"
+
+TRANSIENT_FAILURES_TO_RETRY = f"""
+WITH {BATCH_VIEW}
+SELECT pid, count(*) AS entries, list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))) AS statuses
+FROM ledger_ok WHERE pid NOT IN (SELECT pid FROM stored)
+GROUP BY pid
+HAVING bool_and(coalesce(status IN ('FAIL (TimeoutError)', 'FAIL (ServerDisconnectedError)',
+                                    'FAIL (ClientConnectorError)', 'FAIL (ClientPayloadError)',
+                                    'FAIL (ClientOSError)'), false))
+"""

@@ -73,6 +73,8 @@ PAIRS = [
     (ij.product_catalog_upsert, isql.PRODUCT_CATALOG_UPSERT),
     (ij.run_summary, isql.RUN_SUMMARY),
     (ij.pending_after_all_runs, isql.PENDING_AFTER_ALL_RUNS),
+    (cj.release_year_mismatch, cs.RELEASE_YEAR_MISMATCH),
+    (ij.transient_failures_to_retry, isql.TRANSIENT_FAILURES_TO_RETRY),
     (sj.streaming_attempt_ingest, isql.ATTEMPT_DEDUP),
     (sj.streaming_outcome_counts, isql.STATUS_BREAKDOWN_PER_RUN),
     (sj.streaming_genre_counts, cs.GENRE_TOTALS),
