@@ -110,9 +110,12 @@ def release_date_keys(film_rows: DataFrame) -> DataFrame:
 
 def sorted_by_release(film_rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Dated rows newest first, numbered by ``position``; rows are otherwise unchanged."""
-    keyed = film_rows.withColumn("_key", release_key_of(film_rows)).where(F.col("_key").isNotNull())
-    order = [F.col("_key").desc()] + row_tiebreak(film_rows)
-    return with_sequence(keyed, order, "position", partitions).drop("_key")
+    keyed = (film_rows.withColumn("_key", release_key_of(film_rows)).where(F.col("_key").isNotNull())
+             # Identical copies tie on every column; their scan position separates them so a
+             # large group of copies can still be spread over several range partitions.
+             .withColumn("_tie", F.monotonically_increasing_id()))
+    order = [F.col("_key").desc()] + row_tiebreak(film_rows) + [F.col("_tie")]
+    return with_sequence(keyed, order, "position", partitions).drop("_key", "_tie")
 
 
 def movie_profit(film_rows: DataFrame) -> DataFrame:

@@ -127,3 +127,15 @@ def test_positional_project_and_positive_filter(spark):
     picked = positional_project(df, {"title": 1, "revenue": 2}, numeric=("revenue",))
     assert [tuple(r) for r in picked.collect()] == [("a", 1500.0), ("b", None), ("c", 2.0)]
     assert [r.t for r in filter_positive(df, "r", "b").collect()] == ["c"]
+
+
+def test_copies_of_one_row_spread_over_partitions(spark):
+    from reelhouse.operators.catalog import sorted_by_release
+    from reelhouse.schemas import FILM_COLUMNS, FILM_SCHEMA
+
+    row = tuple([1] + ["1/2/03" if c == "release_date" else None for c in FILM_COLUMNS[1:]])
+    copies = spark.createDataFrame([row] * 3000, FILM_SCHEMA).repartition(4)
+    out = sorted_by_release(copies, partitions=8)
+    sizes = out.rdd.glom().map(len).collect()
+    assert sum(sizes) == 3000 and max(sizes) < 3000
+    assert sorted(r.position for r in out.select("position").collect()) == list(range(1, 3001))
