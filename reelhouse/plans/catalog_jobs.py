@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 
 def films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue table with its explicit all-text schema."""
     return read_table(spark, data_dir, "film_rows")
 
 
@@ -82,87 +83,108 @@ def catalog_csv_to_tsv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact total of positive revenue, rounded once halves to even; 0 when nothing qualifies."""
     return ops.total_revenue(films(spark, data_dir))
 
 
 def top_profit(spark: SparkSession, data_dir: str, k: int = ops.TOP_PROFIT_K) -> DataFrame:
+    """The k rows with the largest whole-number profit (revenue - budget, both positive), ranked."""
     return ops.top_profit(films(spark, data_dir), k)
 
 
 def movie_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit of every row with positive budget and revenue, as a double and rounded."""
     return ops.movie_profit(films(spark, data_dir))
 
 
 def top_director(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """The k most credited directors, ties to the smaller name."""
     return ops.top_tokens(films(spark, data_dir), "director", "director", k)
 
 
 def top_cast_member(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """The k most listed cast members, ties to the smaller name."""
     return ops.top_tokens(films(spark, data_dir), "cast_names", "cast_member", k)
 
 
 def director_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit count of every director token."""
     return ops.token_counts(films(spark, data_dir), "director", "director")
 
 
 def cast_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing count of every cast member token."""
     return ops.token_counts(films(spark, data_dir), "cast_names", "cast_member")
 
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing count and rank of every genre, most frequent first."""
     return ops.genre_counts(films(spark, data_dir))
 
 
 def release_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The M/D/YY text and sortable release key of every row (null when none)."""
     return ops.release_date_keys(films(spark, data_dir))
 
 
 def genre_counts_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per (release decade, genre)."""
     return ops.genre_counts_by_decade(films(spark, data_dir))
 
 
 def revenue_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: rows with positive revenue and their exact revenue total."""
     return ops.revenue_by_genre(films(spark, data_dir))
 
 
 def yearly_revenue_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release year: rows, total positive revenue and total profit."""
     return ops.yearly_revenue_profit(films(spark, data_dir))
 
 
 def top_cast_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre, the cast member with the most (genre, cast) pairs."""
     return ops.top_cast_per_genre(films(spark, data_dir))
 
 
 def director_profit_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k directors with the largest total profit of their credited movies."""
     return ops.director_profit_leaders(films(spark, data_dir), k)
 
 
 def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows failing each usability check, one row per check."""
     return ops.catalog_quality_report(films(spark, data_dir))
 
 
 def duplicate_film_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film ids on several rows, with row and distinct-version counts."""
     return ops.duplicate_film_ids(films(spark, data_dir))
 
 
 def hot_genre_share(spark: SparkSession, data_dir: str, threshold: float = ops.RATING_THRESHOLD) -> DataFrame:
+    """Per genre: listings overall, listings in highly rated rows, and their share."""
     return ops.hot_genre_share(films(spark, data_dir), threshold)
 
 
 def approx_distinct_cast_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct cast members (HyperLogLog++)."""
     tokens = films(spark, data_dir).select(F.explode(split_tokens("cast_names")).alias("cast_member"))
     return sketches.approx_distinct(tokens, "cast_member", "distinct_cast")
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and tail percentiles of positive revenue."""
     rev = films(spark, data_dir).select(parse_number(REVENUE).alias("revenue")).where(F.col("revenue") > 0)
     return sketches.approx_quantiles(rev, "revenue", [0.25, 0.5, 0.75, 0.9, 0.99])
 
 
 def heavy_hitter_cast_members(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
+    """Cast members holding at least ``share`` of all cast listings."""
     tokens = films(spark, data_dir).select(F.explode(split_tokens("cast_names")).alias("cast_member"))
     return sketches.heavy_hitters(tokens, "cast_member", share)
 
 
 def release_year_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release decade: dated rows, rows without release_year and mismatching years."""
     return ops.release_year_mismatch(films(spark, data_dir))

@@ -41,6 +41,7 @@ def parse_id_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
+    """``(line_no, pid)`` of the lines with a usable id."""
     return parse_id_lines(lines).where(F.col("pid").isNotNull())
 
 
@@ -70,6 +71,7 @@ def pending_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_urls(spark: SparkSession, data_dir: str, template: str | None = None) -> DataFrame:
+    """The request URL of every pending id line (template with {} replaced by the id)."""
     p = pending_ids(spark, data_dir)
     url = request_url(F.col("pid")) if template is None else request_url(F.col("pid"), template)
     return p.select("line_no", "pid", url.alias("url"))
@@ -78,10 +80,12 @@ def request_urls(spark: SparkSession, data_dir: str, template: str | None = None
 # Stored state ----------------------------------------------------------------------------------
 
 def completed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finished id: stored in a readable batch file, in the ledger, or both."""
     return _completed(spark, data_dir)
 
 
 def completed_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct finished ids."""
     return _completed(spark, data_dir).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -98,6 +102,7 @@ def stored_products_scan(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def failure_ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows whose untrimmed pid is a plain number, pid as a long."""
     return bops.ledger_rows(_t(spark, data_dir, "failure_ledger"))
 
 
@@ -107,28 +112,34 @@ def resume_point_row(spark: SparkSession, data_dir: str, batch_size: int = BATCH
 
 
 def resume_point(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Where the next run writes: the open batch and its fill, or the next batch; unreadable files."""
     return bops.resume_point(_t(spark, data_dir, "batch_files"), batch_size).select(
         "next_batch", "fill", "unreadable")
 
 
 def sealed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct stored ids outside the open batch's file."""
     rp = resume_point_row(spark, data_dir)
     return bops.sealed_ids(_t(spark, data_dir, "batch_files"), rp.open_file)
 
 
 def batch_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored file name with its batch number and canonical name."""
     return bops.batch_file_index(_t(spark, data_dir, "batch_files"))
 
 
 def duplicate_stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids stored in several items, with their count and batch numbers."""
     return bops.duplicate_stored_products(_t(spark, data_dir, "batch_files"))
 
 
 def stored_ledger_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids both stored and counted in the ledger, with their ledger statuses."""
     return bops.stored_ledger_conflicts(_t(spark, data_dir, "batch_files"), _t(spark, data_dir, "failure_ledger"))
 
 
 def batch_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds between the writes of consecutive stored batches."""
     return bops.batch_elapsed(_t(spark, data_dir, "batch_files"))
 
 
@@ -149,14 +160,17 @@ def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One final status (OK, 404, FAIL (<class>)) per finished fetch."""
     return oops.resolve_outcomes(_attempts(spark, data_dir))
 
 
 def status_breakdown_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches per (run, status label), pending ones as PENDING."""
     return oops.status_breakdown(_attempts(spark, data_dir))
 
 
 def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six product fields of every OK fetch, from its deciding body."""
     return oops.extract_products(_attempts(spark, data_dir)).select(
         "fetch_id", "pid", "id", "name", "url_key", "price", "description", "images_url")
 
@@ -174,6 +188,7 @@ def route_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def retry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next attempt and wait interval of every pending fetch."""
     return oops.retry_schedule(_attempts(spark, data_dir))
 
 
@@ -186,6 +201,7 @@ def attempt_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def attempts_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested product: fetches, distinct attempts, outcomes and throttled attempts."""
     return rops.attempts_per_product(_attempts(spark, data_dir))
 
 
@@ -226,10 +242,12 @@ def top_up_placement(spark: SparkSession, data_dir: str, batch_size: int = BATCH
 
 
 def top_up_batches(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """New products placed into the open batch first, then further batches."""
     return top_up_placement(spark, data_dir, batch_size)[0]
 
 
 def batch_stats(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Per touched batch: items afterwards and new items of this session."""
     placed, rp = top_up_placement(spark, data_dir, batch_size)
     return rops.batch_stats(placed, rp.next_batch, rp.fill)
 
@@ -252,6 +270,7 @@ def write_product_batches(spark: SparkSession, data_dir: str, store_dir: str | N
 
 
 def replay_runs_batches(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Batch placement from applying the recorded runs in start order to the stored state."""
     files = _t(spark, data_dir, "batch_files")
     rp = bops.resume_point(files, batch_size).first()
     return rops.replay_runs(_t(spark, data_dir, "crawl_runs"), _attempts(spark, data_dir), files,
@@ -297,6 +316,7 @@ def run_summary(spark: SparkSession, data_dir: str, stats_dir: str | None = None
 
 
 def pending_after_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid id lines whose id no stored state or recorded fetch has finished."""
     return rops.pending_after_all_runs(valid_lines(_t(spark, data_dir, "product_id_lines")),
                                        _attempts(spark, data_dir), _t(spark, data_dir, "batch_files"),
                                        _t(spark, data_dir, "failure_ledger"))
@@ -305,13 +325,16 @@ def pending_after_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sketches --------------------------------------------------------------------------------------
 
 def approx_distinct_requested_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct requested product ids."""
     return sketches.approx_distinct(_attempts(spark, data_dir), "pid", "distinct_pids")
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and tail percentiles of newly fetched product prices."""
     prices = oops.extract_products(_attempts(spark, data_dir)).select("price")
     return sketches.approx_quantiles(prices, "price", [0.5, 0.9, 0.99])
 
 
 def transient_failures_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger ids failed only for transient reasons and not stored, to fetch again."""
     return bops.transient_failures_to_retry(_t(spark, data_dir, "batch_files"), _t(spark, data_dir, "failure_ledger"))
