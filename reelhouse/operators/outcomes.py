@@ -53,9 +53,12 @@ def _attempt_view(attempts: DataFrame) -> DataFrame:
     wait_code = F.when(header, WAIT_HEADER).when(jitter, WAIT_JITTER).otherwise(WAIT_POWER)
     # Truncated toward zero, as a whole number of seconds.
     header_secs = F.when(header, retry_after.try_cast("double").cast("long").cast("double"))
+    exc_class = F.when(F.col("kind") == EXCEPTION, F.coalesce(F.col("error_type"), F.lit("Unknown")))
     return (attempts.withColumn("kind", kind)
             .withColumn("wait_code", wait_code)
-            .withColumn("header_secs", header_secs))
+            .withColumn("header_secs", header_secs)
+            .withColumn("exc_class", exc_class)
+            .withColumn("exc_hash", F.xxhash64("exc_class")))
 
 
 def _per_fetch_list(rows: DataFrame, payload: list[str]) -> DataFrame:
@@ -75,11 +78,11 @@ def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
     last_attempt, last_kind, last_wait_code, last_header_secs, and, with
     ``keep_body``, the deciding body and requested_at of OK fetches.
 
-    The main aggregation keeps only fixed-width values per attempt slot, so
-    Spark plans it as a hash aggregation with partial aggregation. Exception
-    classes and OK bodies, which are text, are gathered per fetch from just
-    the rows that carry them and joined on fetch_id; both sides are already
-    partitioned by fetch_id, so the join adds no shuffle of the fetches.
+    The main aggregation keeps only fixed-width values per attempt slot (the
+    exception class as a 64-bit hash), so Spark plans it as a hash aggregation
+    with partial aggregation. Class names come from a dictionary with one row
+    per class. OK bodies, which are text, are gathered per fetch from just the
+    OK rows and joined on fetch_id; both sides are partitioned by fetch_id.
     """
     # Attempts outside 1..max_attempts fill no slot, so their fetch stays pending.
     v = _attempt_view(attempts)
@@ -91,17 +94,18 @@ def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
         aggs += [F.min(order).alias(f"id{a}"),
                  F.min_by(F.when(here, F.col("kind")), order).alias(f"k{a}"),
                  F.min_by(F.when(here, F.col("wait_code")), order).alias(f"w{a}"),
-                 F.min_by(F.when(here, F.col("header_secs")), order).alias(f"h{a}")]
+                 F.min_by(F.when(here, F.col("header_secs")), order).alias(f"h{a}"),
+                 F.min_by(F.when(here & (F.col("kind") == EXCEPTION), F.col("exc_hash")), order).alias(f"c{a}")]
     g = v.groupBy("fetch_id").agg(*aggs)
 
     slots = range(1, max_attempts + 1)
     decided = F.lit(None).cast("int")
     for a in reversed(slots):
         decided = F.when(F.col(f"k{a}").isin(OK, NOT_FOUND), F.lit(a)).otherwise(decided)
-    last_exc_id = F.lit(None).cast("long")
+    last_exc = F.lit(None).cast("long")
     last = F.lit(None).cast("int")
     for a in slots:
-        last_exc_id = F.when(F.col(f"k{a}") == EXCEPTION, F.col(f"id{a}")).otherwise(last_exc_id)
+        last_exc = F.when(F.col(f"k{a}") == EXCEPTION, F.col(f"c{a}")).otherwise(last_exc)
         last = F.when(F.col(f"id{a}").isNotNull(), F.lit(a)).otherwise(last)
 
     def at(prefix: str, index: Column) -> Column:
@@ -117,15 +121,17 @@ def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
          .withColumn("last_kind", at("k", F.col("last_attempt")).cast("int"))
          .withColumn("last_wait_code", at("w", F.col("last_attempt")).cast("int"))
          .withColumn("last_header_secs", at("h", F.col("last_attempt")).cast("double"))
-         .withColumn("last_exc_id", last_exc_id)
+         .withColumn("last_exc_hash", last_exc)
          .withColumn("exhausted", F.col(f"id{max_attempts}").isNotNull()))
 
     numbered = F.col("attempt").between(1, max_attempts)
-    classes = _per_fetch_list(
-        v.where(numbered & (F.col("kind") == EXCEPTION))
-        .select("fetch_id", "attempt_id", F.coalesce("error_type", F.lit("Unknown")).alias("cls")), ["cls"])
-    g = g.join(classes.withColumnRenamed("_list", "_classes"), "fetch_id", "left")
-    label = failure_label(_pick("_classes", F.col("last_exc_id"), "cls"))
+    # Exception class names form a small vocabulary: a dictionary from hash to name,
+    # one row per class, joined to the fetches by the hash kept in the slots.
+    # (Two names sharing a 64-bit hash are not expected among a few dozen classes.)
+    classes = (v.where(numbered & (F.col("kind") == EXCEPTION))
+               .select("exc_hash", F.col("exc_class").alias("last_exc_class")).distinct())
+    g = g.join(classes, g.last_exc_hash == classes.exc_hash, "left").drop("exc_hash")
+    label = failure_label(F.col("last_exc_class"))
     status = (F.when(F.col("decided_kind") == OK, F.lit("OK"))
               .when(F.col("decided_kind") == NOT_FOUND, F.lit("404"))
               .when(F.col("exhausted"), label))
