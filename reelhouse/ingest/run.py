@@ -48,24 +48,22 @@ def next_requests(fetches: DataFrame, attempts: DataFrame, max_attempts: int = M
     """Requests for every fetch that is not final: its next attempt and earliest start.
 
     Fetches without attempts start with attempt 1 at once; the others wait as
-    the retry schedule says (the lower bound of a jittered wait, plus a
-    deterministic jitter from the fetch id and attempt).
+    the retry schedule says after their latest recorded attempt, a jittered
+    wait taking a deterministic point of its interval from the fetch id.
     """
-    schedule = oops.retry_schedule(attempts, max_attempts, base).select("fetch_id", "next_attempt", "wait_min",
-                                                                        "wait_max")
-    settled = oops.settle_fetches(attempts, max_attempts).select("fetch_id", "status", "last_attempt")
-    last_seen = attempts.groupBy("fetch_id").agg(F.max("recorded_at").alias("last_at"))
-    jitter = (F.abs(F.xxhash64("fetch_id", "next_attempt")) % 1000) / F.lit(1000.0)
-    wait = (F.col("wait_min") + (F.col("wait_max") - F.col("wait_min")) * jitter) * F.lit(wait_scale)
-    joined = (fetches.join(settled, "fetch_id", "left").join(schedule, "fetch_id", "left")
-              .join(last_seen, "fetch_id", "left"))
-    fresh = joined.where(F.col("last_attempt").isNull() & F.col("status").isNull())
-    retry = joined.where(F.col("status").isNull() & F.col("next_attempt").isNotNull()
-                         & (F.col("next_attempt") <= max_attempts))
-    start = F.col("last_at") + F.make_dt_interval(secs=wait.cast("decimal(18,6)"))
+    settled = oops.settle_fetches(attempts, max_attempts).select(
+        "fetch_id", "status", "last_attempt", "last_wait_code", "last_header_secs", "last_recorded_at")
+    joined = fetches.join(settled, "fetch_id", "left").where(F.col("status").isNull())
+    a = F.col("last_attempt")
+    wait_min, wait_max = oops.wait_interval(a, F.col("last_wait_code"), F.col("last_header_secs"), base)
+    jitter = (F.abs(F.xxhash64("fetch_id", a)) % 1000) / F.lit(1000.0)
+    wait = (wait_min + (wait_max - wait_min) * jitter) * F.lit(wait_scale)
+    start = F.col("last_recorded_at") + F.make_dt_interval(secs=wait.cast("decimal(18,6)"))
+    fresh = joined.where(a.isNull())
+    retry = joined.where(a.isNotNull() & (a < max_attempts))
     return (fresh.select("run_id", "fetch_id", "pid", F.lit(1).alias("attempt"),
                          F.lit(None).cast("timestamp_ntz").alias("not_before"))
-            .unionByName(retry.select("run_id", "fetch_id", "pid", F.col("next_attempt").alias("attempt"),
+            .unionByName(retry.select("run_id", "fetch_id", "pid", (a + 1).cast("int").alias("attempt"),
                                       start.alias("not_before"))))
 
 

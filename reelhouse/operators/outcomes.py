@@ -75,7 +75,8 @@ def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
     """One row per fetch_id with its settled status (null while pending).
 
     Columns: fetch_id, run_id, pid, status, decided_attempt, decided_id,
-    last_attempt, last_kind, last_wait_code, last_header_secs, and, with
+    last_attempt, last_kind, last_wait_code, last_header_secs,
+    last_recorded_at (latest recorded_at of any attempt), and, with
     ``keep_body``, the deciding body and requested_at of OK fetches.
 
     The main aggregation keeps only fixed-width values per attempt slot (the
@@ -86,7 +87,8 @@ def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
     """
     # Attempts outside 1..max_attempts fill no slot, so their fetch stays pending.
     v = _attempt_view(attempts)
-    aggs = [F.min("run_id").alias("run_id"), F.min("pid").alias("pid")]
+    aggs = [F.min("run_id").alias("run_id"), F.min("pid").alias("pid"),
+            F.max("recorded_at").alias("last_recorded_at")]
     for a in range(1, max_attempts + 1):
         here = F.col("attempt") == a
         order = F.when(here, F.col("attempt_id"))
@@ -137,7 +139,7 @@ def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
               .when(F.col("exhausted"), label))
     g = g.withColumn("status", status)
     cols = ["fetch_id", "run_id", "pid", "status", "decided_attempt", "decided_id", "last_attempt",
-            "last_kind", "last_wait_code", "last_header_secs"]
+            "last_kind", "last_wait_code", "last_header_secs", "last_recorded_at"]
     if keep_body:
         bodies = _per_fetch_list(v.where(numbered & (F.col("kind") == OK))
                                  .select("fetch_id", "attempt_id", "body", "requested_at"), ["body", "requested_at"])
@@ -180,6 +182,16 @@ def extract_products(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
         "fetch_id", "pid", "run_id", "requested_at", "p.*")
 
 
+def wait_interval(a: Column, code: Column, header_secs: Column, base: float = BACKOFF_BASE) -> tuple[Column, Column]:
+    """(wait_min, wait_max) in seconds before the attempt after attempt ``a``."""
+    power = F.pow(F.lit(base), a.cast("double"))
+    wait_min = F.when(code == WAIT_HEADER, header_secs).otherwise(power)
+    wait_max = (F.when(code == WAIT_HEADER, header_secs)
+                .when(code == WAIT_JITTER, F.pow(F.lit(base), (a + 1).cast("double")))
+                .otherwise(power))
+    return wait_min, wait_max
+
+
 def retry_schedule(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
                    base: float = BACKOFF_BASE) -> DataFrame:
     """Next attempt and the wait interval of every pending fetch.
@@ -191,11 +203,6 @@ def retry_schedule(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
     s = settle_fetches(attempts, max_attempts).where(
         F.col("status").isNull() & F.col("last_attempt").isNotNull())
     a = F.col("last_attempt")
-    code = F.col("last_wait_code")
-    power = F.pow(F.lit(base), a.cast("double"))
-    wait_min = F.when(code == WAIT_HEADER, F.col("last_header_secs")).otherwise(power)
-    wait_max = (F.when(code == WAIT_HEADER, F.col("last_header_secs"))
-                .when(code == WAIT_JITTER, F.pow(F.lit(base), (a + 1).cast("double")))
-                .otherwise(power))
+    wait_min, wait_max = wait_interval(a, F.col("last_wait_code"), F.col("last_header_secs"), base)
     return s.select("fetch_id", "pid", (a + 1).cast("int").alias("next_attempt"),
                     wait_min.alias("wait_min"), wait_max.alias("wait_max"))
