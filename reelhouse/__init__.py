@@ -1,0 +1 @@
+"""reelhouse: catalogue analytics and resumable product ingestion on Spark DataFrames."""

@@ -1,0 +1 @@
+"""Column expressions: numbers, pipe tokens, release keys, ids, JSON product fields, names."""

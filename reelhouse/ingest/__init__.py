@@ -1,0 +1 @@
+"""The distributed HTTP lookup, retry rounds and whole crawl runs."""

@@ -1,0 +1 @@
+"""DataFrame operators: catalogue analytics, fetch outcomes, batches, runs, sketches, numbering."""

@@ -1,0 +1 @@
+"""Jobs taking (spark, data_dir), and the oracle SQL the tests check them against."""

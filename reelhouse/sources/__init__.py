@@ -1,0 +1 @@
+"""Readers and sinks: stored tables, lossless CSV/TSV, text lines, the batch store and the ledger."""

@@ -1,0 +1 @@
+"""Restart-safe Structured Streaming jobs."""

@@ -128,3 +128,31 @@ def test_crawl_run_replay_gives_the_same_tables(spark, scratch):
     files2, ledger2 = state_before(spark, files, ledger, out, 2)
     second = run_crawl(spark, lines, files2, ledger2, fake_transport(), out, 2, batch_size=3, wait_scale=0.0)
     assert [(r.completed_on_start, r.to_process) for r in second.collect()] == [(7, 0)]
+
+
+def test_block_stream_crawls_each_block_once_across_restarts(spark, scratch):
+    from reelhouse.streaming.ingest_stream import ingest_blocks
+    from reelhouse.streaming.jobs import read_stream
+
+    src, out, ck = f"{scratch}/ids", f"{scratch}/crawl", f"{scratch}/ck"
+    files = spark.createDataFrame([], BATCH_FILE_SCHEMA)
+    ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    first = [(0, "1,a"), (1, "2,b"), (2, "3,c"), (3, "2,b")]
+    second = [(4, "4,d"), (5, "3,c"), (6, "5,e"), (7, "6,f")]
+    spark.createDataFrame(first, ID_LINE_SCHEMA).coalesce(1).write.parquet(f"{src}/block0")
+
+    def run_stream():
+        stream = read_stream(spark, src + "/*", ID_LINE_SCHEMA, max_files_per_trigger=1)
+        ingest_blocks(stream, files, ledger, fake_transport(), out, ck, wait_scale=0.0).awaitTermination()
+
+    run_stream()
+    spark.createDataFrame(second, ID_LINE_SCHEMA).coalesce(1).write.parquet(f"{src}/block1")
+    run_stream()
+    run_stream()  # nothing new: a restart adds nothing
+    store = read_batch_store(spark, f"{out}/store", "run_id")
+    stored = sorted(e["id"] for r in store.collect() for e in json.loads(r.content))
+    assert stored == [1, 2, 4, 5]
+    failed = sorted((r.pid, r.status) for r in read_ledger(spark, f"{out}/ledger").where("pid <> 'pid'").collect())
+    assert failed == [("3", "404"), ("6", "404")]
+    stats = sorted((r.run_id, r.to_process) for r in spark.read.parquet(f"{out}/run_stats").collect())
+    assert stats == [(1, 3), (2, 3)]
