@@ -35,6 +35,8 @@ def with_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq
     """
     n = _partition_count(df, partitions)
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
+    # An explicit partition count keeps adaptive execution from coalescing or
+    # locally reading this shuffle, so every reader sees the same range partitions.
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
@@ -47,7 +49,8 @@ def with_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(running), F.lit(0)).alias(_OFFSET))
     return (
-        ranged.join(F.broadcast(offsets), _PART)
+        # A left join: a partition without an offset would show as a null number, never a lost row.
+        ranged.join(F.broadcast(offsets), _PART, "left")
         .withColumn(name, F.col(_OFFSET) + F.col(_LOCAL) + 1)
         .drop(_PART, _LOCAL, _OFFSET)
     )

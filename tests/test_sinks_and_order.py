@@ -139,3 +139,14 @@ def test_copies_of_one_row_spread_over_partitions(spark):
     sizes = out.rdd.glom().map(len).collect()
     assert sum(sizes) == 3000 and max(sizes) < 3000
     assert sorted(r.position for r in out.select("position").collect()) == list(range(1, 3001))
+
+
+def test_sequence_is_dense_with_many_shuffle_partitions(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        df = spark.range(0, 500).select((F.col("id") * 7 % 500).alias("k"))
+        got = sorted(r.seq for r in with_sequence(df, ["k"], "seq").collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert got == list(range(1, 501))
