@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.ids import line_id
 from reelhouse.functions.text import report_line, request_url
 from reelhouse.operators import batches as bops
+from reelhouse.operators import catalog_table as ptable
 from reelhouse.operators import outcomes as oops
 from reelhouse.operators import runs as rops
 from reelhouse.operators import sketches
@@ -278,27 +279,16 @@ def replay_runs_batches(spark: SparkSession, data_dir: str, batch_size: int = BA
 
 
 def product_catalog_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merge new products into a product table keyed by id; newest version wins.
+    """Merge stored and newly fetched products into the keyed product table; newest version wins.
 
-    The table is rebuilt from the union of its current rows and the new ones,
-    keeping one winner per id, and written as a new version, so a rerun with
-    the same input yields the same table.
+    Updates existing ids and inserts new ones as the table's next version; a
+    rerun with the same input writes a version with the same rows.
     """
     table = table_dir or f"{work_dir(spark, 'product_catalog_upsert')}/products"
-    stored = bops.stored_items(_t(spark, data_dir, "batch_files")).where(F.col("id").isNotNull())
-    fresh = oops.extract_products(_attempts(spark, data_dir)).where(F.col("id").isNotNull())
-    cols = ["id", "name", "url_key", "price", "description", "images_url"]
-    rank_stored = F.struct(F.lit(0).alias("new"), F.lit(None).cast("timestamp_ntz").alias("t"),
-                           F.lit(None).cast("long").alias("f"), F.coalesce("batch", F.lit(-1)).alias("b"),
-                           F.col("position").alias("p"))
-    rank_new = F.struct(F.lit(1).alias("new"), F.col("requested_at").alias("t"), F.col("fetch_id").alias("f"),
-                        F.lit(None).cast("int").alias("b"), F.lit(None).cast("int").alias("p"))
-    candidates = (stored.select(*cols, F.lit("stored").alias("source"), rank_stored.alias("_rank"))
-                  .unionByName(fresh.select(*cols, F.lit("new").alias("source"), rank_new.alias("_rank"))))
-    merged = candidates.groupBy("id").agg(F.max_by(F.struct(*cols[1:], "source"), F.col("_rank")).alias("w"))
-    result = merged.select("id", "w.*")
-    result.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    candidates = ptable.stored_candidates(bops.stored_items(_t(spark, data_dir, "batch_files"))).unionByName(
+        ptable.new_candidates(oops.extract_products(_attempts(spark, data_dir))))
+    merged = ptable.merge_products(spark, table, candidates)
+    return merged.select(*ptable.PRODUCT_COLUMNS, "source")
 
 
 # Runs ------------------------------------------------------------------------------------------

@@ -153,3 +153,24 @@ def test_completed_ids_sources(spark):
                                     (4, "4", "FAIL (TimeoutError)"), (5, "", None)], LEDGER_SCHEMA)
     out = {r.pid: r.source for r in bops.completed_ids(files, ledger).collect()}
     assert out == {1: "stored", 2: "both", 4: "ledger"}
+
+
+def test_product_table_merge_updates_inserts_and_is_idempotent(spark, scratch):
+    from reelhouse.operators import catalog_table as ptable
+
+    table = f"{scratch}/products"
+    files = spark.createDataFrame([batch_file("products_001.json", [{"id": 1, "name": "old"}, {"id": 2, "name": "b"}]),
+                                   batch_file("products_002.json", [{"id": 1, "name": "newer stored"}])],
+                                  BATCH_FILE_SCHEMA)
+    stored = ptable.stored_candidates(bops.stored_items(files))
+    first = ptable.merge_products(spark, table, stored)
+    assert {r.id: (r.name, r.source) for r in first.collect()} == {1: ("newer stored", "stored"), 2: ("b", "stored")}
+
+    fetched = attempt_rows(spark, {7: [(1, 200, None, None, '{"id": 2, "name": "fetched"}')],
+                                   8: [(1, 200, None, None, '{"id": 3, "name": "c"}')]})
+    fresh = ptable.new_candidates(oops.extract_products(fetched))
+    second = ptable.merge_products(spark, table, fresh)
+    expected = {1: ("newer stored", "stored"), 2: ("fetched", "new"), 3: ("c", "new")}
+    assert {r.id: (r.name, r.source) for r in second.collect()} == expected
+    again = ptable.merge_products(spark, table, fresh.unionByName(stored))
+    assert {r.id: (r.name, r.source) for r in again.collect()} == expected
