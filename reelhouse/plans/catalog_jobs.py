@@ -30,18 +30,27 @@ def films(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "film_rows")
 
 
-def catalog_load_typed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type the analysed fields, write the typed table and a table of non-numeric texts."""
-    out = out_dir or work_dir(spark, "catalog_load_typed")
-    raw = films(spark, data_dir)
+def write_typed(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Write the typed table and the non-numeric money/rating texts; return the typed table."""
     ops.typed_catalog(raw).write.mode("overwrite").parquet(f"{out}/typed")
-    rejects = ops.number_rejects(raw)
-    rejects.write.mode("overwrite").parquet(f"{out}/not_numbers")
+    ops.number_rejects(raw).write.mode("overwrite").parquet(f"{out}/not_numbers")
     n = spark.read.parquet(f"{out}/not_numbers").select("film_id").count()
-    log.info("catalog_load_typed: %d money or rating values are not numbers", n)
+    log.info("typed catalogue: %d money or rating values are not numbers", n)
     return spark.read.parquet(f"{out}/typed")
 
 
+def catalog_load_typed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Type the analysed fields, write the typed table and a table of non-numeric texts."""
+    return write_typed(spark, films(spark, data_dir), out_dir or work_dir(spark, "catalog_load_typed"))
+
+
+def load_typed_export(spark: SparkSession, export_path: str, out_dir: str | None = None,
+                      sep: str = ",") -> DataFrame:
+    """Read a catalogue CSV export with the explicit all-text schema and write its typed table."""
+    raw = read_csv(spark, export_path, FILM_SCHEMA, sep)
+    return write_typed(spark, raw, out_dir or work_dir(spark, "load_typed_export"))
+
+
 def movies_by_release_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write dated rows newest first as CSV; return them with their position."""
     out = out_dir or work_dir(spark, "movies_by_release_date")

@@ -29,7 +29,8 @@ def tricky_rows(spark):
 
 
 def as_multiset(df):
-    return sorted(tuple(r) for r in df.collect())
+    from collections import Counter
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
 
 def test_csv_and_tsv_round_trip_every_value(spark, scratch):
@@ -150,3 +151,18 @@ def test_sequence_is_dense_with_many_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert got == list(range(1, 501))
+
+
+def test_export_loads_to_the_same_typed_table(spark, data_root, scratch):
+    import os
+
+    from reelhouse.operators.catalog import typed_catalog
+    from reelhouse.plans.catalog_jobs import films, load_typed_export
+    from reelhouse.sources.catalog_csv import convert_delimiter
+
+    raw = films(spark, os.path.join(data_root, "odd"))
+    write_csv(raw, f"{scratch}/export")
+    tsv = convert_delimiter(spark, f"{scratch}/export", f"{scratch}/export_tsv", ",", "\t")
+    assert as_multiset(tsv) == as_multiset(raw)
+    typed = load_typed_export(spark, f"{scratch}/export_tsv", f"{scratch}/typed", sep="\t")
+    assert as_multiset(typed) == as_multiset(typed_catalog(raw))
