@@ -32,8 +32,8 @@ def films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_typed(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Write the typed table and the non-numeric money/rating texts; return the typed table."""
-    ops.typed_catalog(raw).write.mode("overwrite").parquet(f"{out}/typed")
-    ops.number_rejects(raw).write.mode("overwrite").parquet(f"{out}/not_numbers")
+    ops.typed_catalog(raw).write.mode("errorifexists").parquet(f"{out}/typed")
+    ops.number_rejects(raw).write.mode("errorifexists").parquet(f"{out}/not_numbers")
     n = spark.read.parquet(f"{out}/not_numbers").select("film_id").count()
     log.info("typed catalogue: %d money or rating values are not numbers", n)
     return spark.read.parquet(f"{out}/typed")
@@ -58,7 +58,7 @@ def movies_by_release_date(spark: SparkSession, data_dir: str, out_dir: str | No
     # so the CSV part files follow the order without a second sort.
     ordered = ops.sorted_by_release(films(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ordered.write.mode("overwrite").parquet(f"{out}/ordered")
+        ordered.write.mode("errorifexists").parquet(f"{out}/ordered")
         write_csv(ordered.select(*FILM_COLUMNS), f"{out}/csv")
     finally:
         ordered.unpersist()
@@ -77,7 +77,7 @@ def revenue_extremes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write the lowest- and highest-revenue rows (min first) as CSV; return them tagged."""
     out = out_dir or work_dir(spark, "revenue_extremes")
     rows = ops.revenue_extremes(films(spark, data_dir))
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    rows.write.mode("errorifexists").parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows")
     # At most two rows: one file keeps min before max.
     write_csv(stored.coalesce(1).orderBy(F.col("which").desc()).select(*FILM_COLUMNS), f"{out}/csv")

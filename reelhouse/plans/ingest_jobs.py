@@ -94,7 +94,7 @@ def stored_products_scan(spark: SparkSession, data_dir: str, out_dir: str | None
     """Items of every readable batch file; unreadable files are listed in a side table and logged."""
     files = _t(spark, data_dir, "batch_files")
     out = out_dir or work_dir(spark, "stored_products_scan")
-    bops.unreadable_files(files).write.mode("overwrite").parquet(f"{out}/unreadable")
+    bops.unreadable_files(files).write.mode("errorifexists").parquet(f"{out}/unreadable")
     bad = spark.read.parquet(f"{out}/unreadable")
     log.info("stored_products_scan: unreadable batch files: %s",
              [r.file_name for r in bad.select("file_name").limit(100).collect()])
@@ -183,7 +183,7 @@ def route_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     routed = materialize(oops.route_outcomes(oops.resolve_outcomes(attempts)), "route_outcomes_rows")
     products = oops.extract_products(attempts).join(
         routed.where(F.col("destination") == "products").select("fetch_id"), "fetch_id", "left_semi")
-    products.write.mode("overwrite").parquet(f"{out}/products")
+    products.write.mode("errorifexists").parquet(f"{out}/products")
     append_ledger(routed.where(F.col("destination") == "ledger").select("pid", "status"), f"{out}/ledger")
     return routed
 
@@ -197,7 +197,7 @@ def attempt_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Write one row per attempt_id as the table of record and return it."""
     out = out_dir or work_dir(spark, "attempt_dedup")
     _attempts(spark, data_dir).dropDuplicates(["attempt_id"]).select(*ATTEMPT_COLUMNS) \
-        .write.mode("overwrite").parquet(f"{out}/attempts")
+        .write.mode("errorifexists").parquet(f"{out}/attempts")
     return spark.read.parquet(f"{out}/attempts")
 
 

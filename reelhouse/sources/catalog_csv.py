@@ -46,8 +46,11 @@ _READ = {
 _EMPTY_MARK = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
-    """Write ``df`` with a header line; values are quoted only when they need it."""
+def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
+    """Write ``df`` with a header line; values are quoted only when they need it.
+
+    By default the folder must not exist yet, so nothing already there is removed.
+    """
     df.write.mode(mode).options(**_WRITE).option("sep", sep).csv(path)
 
 

@@ -15,7 +15,8 @@ same output instead of adding to it.
   micro-batch touched, from the table of record, and replace those runs'
   partitions of the counts table.
 - Genre counts are a streaming aggregation whose state lives in the
-  checkpoint; every micro-batch rewrites the counts table.
+  checkpoint; every micro-batch writes the full running totals as its own
+  partition and readers take the latest one.
 """
 
 from __future__ import annotations
@@ -117,7 +118,10 @@ def maintain_genre_counts(source: DataFrame, counts_dir: str, checkpoint_dir: st
               .groupBy("genre").agg(F.count(F.lit(1)).alias("n")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_dir)
+        # Each micro-batch writes the full running totals as its own partition.
+        (batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COL).parquet(counts_dir))
 
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(sink))
@@ -126,5 +130,8 @@ def maintain_genre_counts(source: DataFrame, counts_dir: str, checkpoint_dir: st
 
 
 def read_genre_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    return _stored(spark, counts_dir, StructType().add("genre", "string").add("n", "long"))
+    """The running genre totals of the latest micro-batch."""
+    stored = _stored(spark, counts_dir, StructType().add("genre", "string").add("n", "long").add(BATCH_COL, "long"))
+    latest = stored.agg(F.max(BATCH_COL)).first()[0]
+    return stored.where(F.col(BATCH_COL) == latest).select("genre", "n")
 
