@@ -40,7 +40,8 @@ _READ = {
     # A quoted empty value reads as this marker and is turned back into ''; an
     # unquoted empty value stays null.
     "emptyValue": "\u0000",
-    "enforceSchema": "false",
+    # Columns are taken by position; the header line's names are not checked.
+    "enforceSchema": "true",
 }
 
 _EMPTY_MARK = "\u0000"

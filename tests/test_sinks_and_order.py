@@ -166,3 +166,14 @@ def test_export_loads_to_the_same_typed_table(spark, data_root, scratch):
     assert as_multiset(tsv) == as_multiset(raw)
     typed = load_typed_export(spark, f"{scratch}/export_tsv", f"{scratch}/typed", sep="\t")
     assert as_multiset(typed) == as_multiset(typed_catalog(raw))
+
+
+def test_export_columns_are_taken_by_position(spark, scratch):
+    path = f"{scratch}/foreign.csv"
+    # A made-up export whose header names differ from the library's column names.
+    header = ",".join(f"col{i}" for i in range(1, 22))
+    row = ",".join(["42"] + [f"v{i}" for i in range(2, 22)])
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(header + "\n" + row + "\n")
+    got = read_csv(spark, path, FILM_SCHEMA).collect()
+    assert got[0].film_id == 42 and got[0].original_title == "v6" and got[0].revenue_adj == "v21"
