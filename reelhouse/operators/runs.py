@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.batches import completed_ids, place_in_batches
 from reelhouse.operators.ordering import with_sequence
-from reelhouse.operators.outcomes import PENDING, extract_products, fetch_statuses
+from reelhouse.functions.products import integer_field, parse_json
+from reelhouse.operators.outcomes import PENDING, fetch_statuses, settle_fetches
 from reelhouse.schemas import BATCH_SIZE
 
 
@@ -26,7 +27,9 @@ def ranked_runs(runs: DataFrame) -> DataFrame:
 def run_summary(runs: DataFrame, attempts: DataFrame, batch_files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per run: ids completed at its start, fetches, elapsed seconds and outcome counts."""
     ranked = ranked_runs(runs).select("run_id", "started_at", "finished_at", "run_rank")
-    statuses = fetch_statuses(attempts)
+    # One settlement serves both the status counts and the ids of OK bodies.
+    settled = settle_fetches(attempts, keep_body=True)
+    statuses = settled.select("fetch_id", "run_id", "pid", F.coalesce("status", F.lit(PENDING)).alias("status"))
     per_run = statuses.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("to_process"),
         F.count_if(F.col("status") == "OK").alias("ok"),
@@ -36,7 +39,9 @@ def run_summary(runs: DataFrame, attempts: DataFrame, batch_files: DataFrame, le
     )
     # Ids finished by each run: the stored id of OK bodies, the pid of 404 and FAIL.
     run_rank = ranked.select("run_id", "run_rank")
-    ok_ids = extract_products(attempts).where(F.col("id").isNotNull()).select("run_id", F.col("id").alias("pid"))
+    body_id = integer_field(parse_json(F.col("body")), "id")
+    ok_ids = (settled.where(F.col("status") == "OK").select("run_id", body_id.alias("pid"))
+              .where(F.col("pid").isNotNull()))
     failed_ids = statuses.where((F.col("status") == "404") | F.col("status").startswith("FAIL (")).select("run_id", "pid")
     finished = ok_ids.unionByName(failed_ids).join(run_rank, "run_id").select("pid", "run_rank")
     base = completed_ids(batch_files, ledger).select("pid", F.lit(0).cast("long").alias("run_rank"))
