@@ -125,3 +125,28 @@ def running_total(df: DataFrame, order: str, value: str, name: str) -> DataFrame
     """Running sum over a per-run table (one row per run, so one task suffices)."""
     w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return df.withColumn(name, F.sum(value).over(w))
+
+
+LATENCY_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def fetch_latency_by_status(attempts: DataFrame, quantiles=LATENCY_QUANTILES,
+                            accuracy: int = 10000) -> DataFrame:
+    """Per (run, final status): attempts and approximate percentiles of their latency.
+
+    Latency is recorded_at - requested_at in seconds, over every distinct
+    attempt of the fetches that ended with that status (PENDING included).
+    Percentiles come from a mergeable sketch, so a run holding most attempts
+    is still aggregated partially in every task.
+    """
+    statuses = fetch_statuses(attempts).select("fetch_id", "status")
+    distinct = attempts.groupBy("attempt_id").agg(
+        F.min("fetch_id").alias("fetch_id"), F.min("run_id").alias("run_id"),
+        F.min(F.expr("timestampdiff(MICROSECOND, requested_at, recorded_at)") / F.lit(1e6)).alias("latency"))
+    joined = distinct.join(statuses, "fetch_id")
+    qs = [float(q) for q in quantiles]
+    agg = joined.groupBy("run_id", "status").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.percentile_approx("latency", qs, accuracy).alias("p"))
+    return agg.select("run_id", "status", "attempts",
+                      *[F.col("p")[i].alias(f"p{int(q * 100)}_seconds") for i, q in enumerate(qs)])

@@ -328,3 +328,8 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def transient_failures_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger ids failed only for transient reasons and not stored, to fetch again."""
     return bops.transient_failures_to_retry(_t(spark, data_dir, "batch_files"), _t(spark, data_dir, "failure_ledger"))
+
+
+def fetch_latency_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and final status: attempts and approximate p50/p90/p99 request latency in seconds."""
+    return rops.fetch_latency_by_status(_attempts(spark, data_dir))

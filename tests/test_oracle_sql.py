@@ -17,6 +17,7 @@ from reelhouse.plans import catalog_sql as cs
 from reelhouse.plans import ingest_jobs as ij
 from reelhouse.plans import ingest_sql as isql
 from reelhouse.plans import stream_jobs as sj
+from reelhouse.plans.sql_fragments import SETTLED
 
 PAIRS = [
     (cj.catalog_load_typed, cs.CATALOG_LOAD_TYPED),
@@ -87,3 +88,29 @@ def test_job_matches_oracle_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     problem = diff(job(spark, data_dir), duck(data_dir), sql)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latency_percentiles_are_within_rank_error(spark, data_root, folder):
+    """Approximate percentiles checked against an exact brute-force ranking."""
+    import math
+
+    data_dir = os.path.join(data_root, folder)
+    got = {(r.run_id, r.status): r for r in ij.fetch_latency_by_status(spark, data_dir).collect()}
+    con = duck(data_dir)
+    exact = con.sql(f"""
+        WITH {SETTLED},
+        att AS (SELECT attempt_id, min(fetch_id) AS fetch_id, min(run_id) AS run_id,
+                       min(date_diff('microsecond', requested_at, recorded_at)) / 1e6 AS latency
+                FROM fetch_attempts GROUP BY attempt_id)
+        SELECT a.run_id, coalesce(s.status, 'PENDING') AS status, list(a.latency ORDER BY a.latency) AS lat
+        FROM att a JOIN settled s USING (fetch_id) GROUP BY ALL""").fetchall()
+    assert len(exact) == len(got)
+    for run_id, status, lat in exact:
+        row = got[(run_id, status)]
+        assert row.attempts == len(lat)
+        for q, value in [(0.5, row.p50_seconds), (0.9, row.p90_seconds), (0.99, row.p99_seconds)]:
+            n = len(lat)
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(lat) if abs(v - value) < 1e-9]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
