@@ -114,3 +114,43 @@ def test_latency_percentiles_are_within_rank_error(spark, data_root, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(lat) if abs(v - value) < 1e-9]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def _rank_ok(sorted_values, q, value):
+    import math
+
+    n = len(sorted_values)
+    target = math.ceil(q * n)
+    ranks = [i + 1 for i, v in enumerate(sorted_values) if abs(v - value) <= 1e-9 * max(1.0, abs(v))]
+    return bool(ranks) and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_distinct_counts_within_five_percent(spark, data_root, folder):
+    from reelhouse.plans.sql_fragments import tokens
+
+    data_dir = os.path.join(data_root, folder)
+    con = duck(data_dir)
+    exact_cast = con.sql(f"SELECT count(DISTINCT t) FROM (SELECT unnest({tokens('cast_names')}) AS t FROM film_rows)"
+                         ).fetchall()[0][0]
+    exact_pids = con.sql("SELECT count(DISTINCT pid) FROM fetch_attempts").fetchall()[0][0]
+    got_cast = cj.approx_distinct_cast_members(spark, data_dir).collect()[0].distinct_cast
+    got_pids = ij.approx_distinct_requested_ids(spark, data_dir).collect()[0].distinct_pids
+    assert abs(got_cast - exact_cast) <= 0.05 * exact_cast
+    assert abs(got_pids - exact_pids) <= 0.05 * exact_pids
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_quantiles_within_rank_error(spark, data_root, folder):
+    from reelhouse.plans.sql_fragments import REVENUE, product_fields
+
+    data_dir = os.path.join(data_root, folder)
+    con = duck(data_dir)
+    revenues = [r[0] for r in con.sql(f"SELECT {REVENUE} AS r FROM film_rows WHERE {REVENUE} > 0 ORDER BY r").fetchall()]
+    prices = [r[0] for r in con.sql(
+        f"WITH {SETTLED} SELECT price FROM (SELECT {product_fields('dec_body')} FROM settled WHERE status = 'OK') "
+        "WHERE price IS NOT NULL ORDER BY price").fetchall()]
+    for row in cj.approx_revenue_quantiles(spark, data_dir).collect():
+        assert _rank_ok(revenues, row.q, row.value)
+    for row in ij.approx_price_quantiles(spark, data_dir).collect():
+        assert _rank_ok(prices, row.q, row.value)
