@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.schemas import ATTEMPT_SCHEMA, FILM_SCHEMA
 from reelhouse.session import work_dir
 from reelhouse.streaming import jobs as sj
+from reelhouse.streaming import outcome_state as incremental
 
 
 def streaming_attempt_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -23,11 +24,11 @@ def streaming_attempt_ingest(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def streaming_outcome_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the attempt log and keep per-run status counts current."""
+    """Stream the attempt log and keep per-run status counts current, fetch by fetch."""
     out = out_dir or work_dir(spark, "streaming_outcome_counts")
     source = sj.read_stream(spark, data_dir, ATTEMPT_SCHEMA, "fetch_attempts.parquet")
-    sj.maintain_outcome_counts(source, f"{out}/attempts", f"{out}/counts", f"{out}/checkpoint").awaitTermination()
-    return sj.read_outcome_counts(spark, f"{out}/counts")
+    incremental.maintain_outcome_counts_incrementally(source, f"{out}/deltas", f"{out}/checkpoint").awaitTermination()
+    return incremental.read_incremental_counts(spark, f"{out}/deltas")
 
 
 def streaming_genre_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,9 +11,9 @@ same output instead of adding to it.
   partition (``_batch``), so a replay replaces rather than appends. The
   state grows with the number of distinct attempt ids, a few bytes each,
   spread over the state store partitions.
-- Outcome counts per run and status are recomputed for the runs a
-  micro-batch touched, from the table of record, and replace those runs'
-  partitions of the counts table.
+- Outcome counts per run and status can be recomputed for the runs a
+  micro-batch touched, from the table of record (``maintain_outcome_counts``);
+  ``outcome_state`` keeps them incrementally with per-fetch state instead.
 - Genre counts are a streaming aggregation whose state lives in the
   checkpoint; every micro-batch writes the full running totals as its own
   partition and readers take the latest one.

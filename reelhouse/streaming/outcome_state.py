@@ -1,0 +1,95 @@
+"""Streaming outcome counts kept incrementally with per-fetch state.
+
+Attempts are grouped by fetch_id in a stateful operator. A fetch's state
+holds, per attempt number 1..7, the smallest attempt_id seen with its kind
+and exception class, plus the status last reported. When new attempts change
+a fetch's status, the operator emits -1 for the old status and +1 for the
+new one. The counts are the sums of these deltas, so each micro-batch costs
+work in proportion to the fetches it touched, not to the size of their runs.
+
+The state lives in the checkpoint and rolls back with it; each micro-batch's
+deltas are written as their own partition, so a replay replaces them.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from reelhouse.operators.outcomes import EXCEPTION, NOT_FOUND, OK, PENDING, _attempt_view
+from reelhouse.schemas import MAX_ATTEMPTS
+
+DELTA_SCHEMA = "run_id long, status string, delta long"
+STATE_SCHEMA = "run_id long, slots string, status string"
+
+
+def _status(slots: dict[int, list], max_attempts: int) -> str:
+    for a in range(1, max_attempts + 1):
+        if a in slots and slots[a][1] in (OK, NOT_FOUND):
+            return "OK" if slots[a][1] == OK else "404"
+    if max_attempts in slots:
+        exc = [slots[a][2] for a in range(1, max_attempts + 1) if a in slots and slots[a][1] == EXCEPTION]
+        return f"FAIL ({exc[-1] if exc else 'Unknown'})"
+    return PENDING
+
+
+def _track(max_attempts: int):
+    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            run_id, slots_text, before = state.get
+            slots = {int(k): v for k, v in json.loads(slots_text).items()}
+        else:
+            run_id, slots, before = None, {}, None
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                run_id = row.run_id if run_id is None else min(run_id, row.run_id)
+                a = int(row.attempt)
+                if 1 <= a <= max_attempts and (a not in slots or row.attempt_id < slots[a][0]):
+                    slots[a] = [int(row.attempt_id), int(row.kind), row.exc_class]
+        after = _status(slots, max_attempts)
+        state.update((int(run_id), json.dumps(slots), after))
+        rows = []
+        if before != after:
+            if before is not None:
+                rows.append((int(run_id), before, -1))
+            rows.append((int(run_id), after, 1))
+        yield pd.DataFrame(rows, columns=["run_id", "status", "delta"])
+    return update
+
+
+def outcome_deltas(source: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Stream of (run_id, status, delta) count changes from a stream of attempt rows."""
+    view = _attempt_view(source).select("fetch_id", "run_id", "attempt_id", "attempt", "kind", "exc_class")
+    return view.groupBy("fetch_id").applyInPandasWithState(
+        _track(max_attempts), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def maintain_outcome_counts_incrementally(source: DataFrame, deltas_dir: str, checkpoint_dir: str,
+                                          available_now: bool = True) -> StreamingQuery:
+    """Start the stream writing per-micro-batch count deltas below ``deltas_dir``."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("run_id", "status").agg(F.sum("delta").alias("delta"))
+         .withColumn("_batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_batch").parquet(deltas_dir))
+
+    writer = outcome_deltas(source).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_incremental_counts(spark: SparkSession, deltas_dir: str) -> DataFrame:
+    """Current (run_id, status, n) from the summed deltas."""
+    try:
+        deltas = spark.read.schema(DELTA_SCHEMA + ", _batch long").parquet(deltas_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], "run_id long, status string, n long")
+    return (deltas.groupBy("run_id", "status").agg(F.sum("delta").alias("n"))
+            .where(F.col("n") > 0).select("run_id", "status", F.col("n").cast("long")))

@@ -156,3 +156,23 @@ def test_block_stream_crawls_each_block_once_across_restarts(spark, scratch):
     assert failed == [("3", "404"), ("6", "404")]
     stats = sorted((r.run_id, r.to_process) for r in spark.read.parquet(f"{out}/run_stats").collect())
     assert stats == [(1, 3), (2, 3)]
+
+
+def test_incremental_outcome_counts_follow_late_attempts_across_restarts(spark, scratch):
+    from reelhouse.streaming import outcome_state
+
+    src, ck, deltas = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/deltas"
+    write_files(spark, src, [[attempt(1, 1, 1, 500), attempt(3, 2, 1, 404), attempt(3, 2, 1, 404)]])
+
+    def run_stream():
+        stream = sj.read_stream(spark, src + "/*", ATTEMPT_SCHEMA, max_files_per_trigger=1)
+        outcome_state.maintain_outcome_counts_incrementally(stream, deltas, ck).awaitTermination()
+        return {(r.run_id, r.status): r.n for r in outcome_state.read_incremental_counts(spark, deltas).collect()}
+
+    assert run_stream() == {(1, "PENDING"): 1, (1, "404"): 1}
+    # Fetch 1 succeeds later; fetch 3 fails seven times; a copy of attempt 3 arrives again.
+    late = [attempt(2, 1, 2, 200, '{"id": 1}'), attempt(3, 2, 1, 404)]
+    late += [attempt(10 + a, 3, a, None, error="TimeoutError") for a in range(1, 8)]
+    write_files(spark, src, [late], start=1)
+    assert run_stream() == {(1, "OK"): 1, (1, "404"): 1, (1, "FAIL (TimeoutError)"): 1}
+    assert run_stream() == {(1, "OK"): 1, (1, "404"): 1, (1, "FAIL (TimeoutError)"): 1}
