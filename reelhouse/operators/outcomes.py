@@ -43,7 +43,7 @@ WAIT_HEADER, WAIT_JITTER, WAIT_POWER = 0, 1, 2
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
-def _attempt_view(attempts: DataFrame) -> DataFrame:
+def attempt_view(attempts: DataFrame) -> DataFrame:
     """Attempts with their kind and wait rule, as small fixed-width columns."""
     kind = attempt_kind(F.col("http_status"), F.col("error_type"), F.col("body"))
     retry_after = F.trim(F.col("retry_after"))
@@ -86,7 +86,7 @@ def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
     OK rows and joined on fetch_id; both sides are partitioned by fetch_id.
     """
     # Attempts outside 1..max_attempts fill no slot, so their fetch stays pending.
-    v = _attempt_view(attempts)
+    v = attempt_view(attempts)
     aggs = [F.min("run_id").alias("run_id"), F.min("pid").alias("pid"),
             F.max("recorded_at").alias("last_recorded_at")]
     for a in range(1, max_attempts + 1):

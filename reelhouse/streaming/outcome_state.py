@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reelhouse.operators.outcomes import EXCEPTION, NOT_FOUND, OK, PENDING, _attempt_view
+from reelhouse.operators.outcomes import EXCEPTION, NOT_FOUND, OK, PENDING, attempt_view
 from reelhouse.schemas import MAX_ATTEMPTS
 
 DELTA_SCHEMA = "run_id long, status string, delta long"
@@ -66,7 +66,7 @@ def _track(max_attempts: int):
 
 def outcome_deltas(source: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Stream of (run_id, status, delta) count changes from a stream of attempt rows."""
-    view = _attempt_view(source).select("fetch_id", "run_id", "attempt_id", "attempt", "kind", "exc_class")
+    view = attempt_view(source).select("fetch_id", "run_id", "attempt_id", "attempt", "kind", "exc_class")
     return view.groupBy("fetch_id").applyInPandasWithState(
         _track(max_attempts), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
