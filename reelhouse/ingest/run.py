@@ -96,8 +96,9 @@ def settle_in_rounds(fetches: DataFrame, transport: Callable[[], Transport], att
 
 def plan_fetches(lines: DataFrame, completed: DataFrame, run_id: int) -> DataFrame:
     """One fetch per distinct pending id of the id list, with a deterministic fetch_id."""
-    ids = lines.select(line_id(F.col("line")).alias("pid")).where(F.col("pid").isNotNull())
-    pending = ids.join(completed.select("pid"), "pid", "left_anti").distinct()
+    # Distinct first: map-side combine collapses a repeated id before the join's shuffle.
+    ids = lines.select(line_id(F.col("line")).alias("pid")).where(F.col("pid").isNotNull()).distinct()
+    pending = ids.join(completed.select("pid"), "pid", "left_anti")
     return pending.select(F.lit(run_id).cast("long").alias("run_id"),
                           F.abs(F.xxhash64(F.lit(run_id), "pid")).alias("fetch_id"), "pid")
 
