@@ -126,12 +126,14 @@ def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
          .withColumn("last_exc_hash", last_exc)
          .withColumn("exhausted", F.col(f"id{max_attempts}").isNotNull()))
 
-    numbered = F.col("attempt").between(1, max_attempts)
     # Exception class names form a small vocabulary: a dictionary from hash to name,
     # one row per class, joined to the fetches by the hash kept in the slots.
     # (Two names sharing a 64-bit hash are not expected among a few dozen classes.)
-    classes = (v.where(numbered & (F.col("kind") == EXCEPTION))
-               .select("exc_hash", F.col("exc_class").alias("last_exc_class")).distinct())
+    # The dictionary may hold extra names, so it is built from plain columns
+    # without parsing any body again.
+    names = F.coalesce(F.col("error_type"), F.lit("Unknown"))
+    classes = (attempts.where(F.col("error_type").isNotNull() | (F.col("http_status") == 200))
+               .select(F.xxhash64(names).alias("exc_hash"), names.alias("last_exc_class")).distinct())
     g = g.join(classes, g.last_exc_hash == classes.exc_hash, "left").drop("exc_hash")
     label = failure_label(F.col("last_exc_class"))
     status = (F.when(F.col("decided_kind") == OK, F.lit("OK"))
@@ -141,8 +143,10 @@ def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
     cols = ["fetch_id", "run_id", "pid", "status", "decided_attempt", "decided_id", "last_attempt",
             "last_kind", "last_wait_code", "last_header_secs", "last_recorded_at"]
     if keep_body:
-        bodies = _per_fetch_list(v.where(numbered & (F.col("kind") == OK))
-                                 .select("fetch_id", "attempt_id", "body", "requested_at"), ["body", "requested_at"])
+        # Every OK attempt answered 200 without an error; the deciding one is picked by attempt_id.
+        ok_like = (F.col("http_status") == 200) & F.col("error_type").isNull() & F.col("attempt").between(1, max_attempts)
+        bodies = _per_fetch_list(attempts.where(ok_like).select("fetch_id", "attempt_id", "body", "requested_at"),
+                                 ["body", "requested_at"])
         g = (g.join(bodies.withColumnRenamed("_list", "_bodies"), "fetch_id", "left")
              .withColumn("body", F.when(F.col("status") == "OK", _pick("_bodies", F.col("decided_id"), "body")))
              .withColumn("requested_at",
