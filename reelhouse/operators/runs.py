@@ -92,10 +92,18 @@ def replay_runs(runs: DataFrame, attempts: DataFrame, batch_files: DataFrame, le
                 .join(rank, "run_id")
                 .select("pid", "run_id", "run_rank", "fetch_id",
                         (F.col("status") != "OK").cast("int").alias("not_ok")))
-    first = finished.groupBy("pid").agg(F.min(F.struct("run_rank", "not_ok", "fetch_id", "run_id")).alias("f"))
-    placed = (first.where(F.col("f.not_ok") == 0)
-              .select("pid", F.col("f.run_rank").alias("run_rank"), F.col("f.fetch_id").alias("fetch_id"),
-                      F.col("f.run_id").alias("run_id"))
+    # (run_rank, not_ok, fetch_id) packed into one exact decimal key, so the smallest
+    # key per pid is a hash aggregation over fixed-width buffers.
+    wide = "decimal(38,0)"
+    two64 = F.lit(str(2 ** 64)).cast(wide)
+    key = ((F.col("run_rank") * 2 + F.col("not_ok")).cast(wide) * two64
+           + (F.col("fetch_id").cast(wide) + F.lit(str(2 ** 63)).cast(wide)))
+    first = finished.groupBy("pid").agg(F.min(key).alias("k"), F.min_by("run_id", key).alias("run_id"))
+    low = F.col("k") % two64
+    high = ((F.col("k") - low) / two64).cast("long")
+    placed = (first.select("pid", "run_id", (high % 2).alias("not_ok"), (high / 2).cast("long").alias("run_rank"),
+                           (low - F.lit(str(2 ** 63)).cast(wide)).cast("long").alias("fetch_id"))
+              .where(F.col("not_ok") == 0)
               .join(completed_ids(batch_files, ledger).select("pid"), "pid", "left_anti"))
     out = place_in_batches(placed, [F.col("run_rank"), F.col("pid")], start_batch, fill, batch_size)
     return out.select("fetch_id", "run_id", "pid", "batch", "position")
