@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm import logistic
 from reelhouse.llm.tables import in_training_part, text_rows
 
 LEVEL = 3
@@ -66,16 +67,6 @@ def features(good: bytes, bad: bytes) -> Callable[[list[str | None]], np.ndarray
     return rows
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, rounds: int = 30) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method."""
-    w = np.zeros(x.shape[1])
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (y - p) - ridge * w
-        w = w + np.linalg.solve((x.T * (p * (1 - p))) @ x + ridge * np.eye(len(w)), slope)
-    return w
-
-
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, piece_chars: int = 2000,
                       dictionary_bytes: int = 65536) -> QualityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality`` 0 or 1).
@@ -106,7 +97,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 300
     if curve["y"].nunique() < 2:
         return QualityModel(*by_class, (1.0, 0.0, 0.0))
     x = np.column_stack([np.ones(len(curve)), curve["a"], curve["b"]])
-    return QualityModel(*by_class, tuple(_logistic(x, curve["y"].to_numpy(float))))
+    return QualityModel(*by_class, tuple(logistic.fit(x, curve["y"].to_numpy(float))))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text",
@@ -121,7 +112,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of, weights = features(model.good, model.bad), np.array(model.weights)
         for batch in batches:
-            score = 1 / (1 + np.exp(-np.clip(of(batch["text"].to_pylist()) @ weights, -30, 30)))
+            score = logistic.probability(of(batch["text"].to_pylist()), weights)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "score": score, "predicted": (score >= threshold).astype(np.int32)})
 
@@ -134,7 +125,7 @@ def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text", thre
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of, weights = features(model.good, model.bad), np.array(model.weights)
         for batch in batches:
-            odds = of(batch[text_col].to_pylist()) @ weights
-            yield batch.filter(pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))) >= threshold))
+            score = logistic.probability(of(batch[text_col].to_pylist()), weights)
+            yield batch.filter(pa.array(score >= threshold))
 
     return docs.mapInArrow(kept, docs.schema)

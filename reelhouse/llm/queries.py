@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import arrow_tokens, bytepair, compression, decontamination, jaccard, outliers, secrets
+from reelhouse.llm import (
+    arrow_tokens, bytepair, compression, decontamination, html_text, jaccard, language, outliers, passages,
+    secrets,
+)
 from reelhouse.llm.tables import in_training_part
 from reelhouse.sources.tables import read_table
 
@@ -65,3 +68,21 @@ def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded bytes."""
     return bytepair.round_trip(read_table(spark, data_dir, "documents"), bytepair.rank_file())
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many repeat an earlier one, and a digest of the rest."""
+    kept = passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return language.predict_language(docs, language.fit_language_model(docs)).select(
+        "doc_id", (~in_training_part(F.col("doc_id"))).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    return html_text.main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
