@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm import words as W
@@ -150,11 +150,19 @@ def _subsets(values: np.ndarray, edges: np.ndarray, chosen: np.ndarray) -> tuple
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of each different set of a task, once."""
     limit = light_limit(PERCENT)
+    done: set[int] = set()
     for batch in batches:
         for _, _, block in W.blocks(batch["text"], lower=True):
             values, edges = shingle_sets(block, SHINGLE)
-            sizes, ids = np.diff(edges), _set_ids(values, edges)
+            ids = _set_ids(values, edges)
+            new = np.zeros(len(ids), bool)
+            new[np.unique(ids, return_index=True)[1]] = True
+            new &= np.fromiter((i not in done for i in ids.tolist()), bool, len(ids))
+            done.update(ids[new].tolist())
+            values, edges = _subsets(values, edges, new)
+            sizes, ids = np.diff(edges), ids[new]
             light = (sizes > 0) & (sizes <= limit)
             heavy = sizes * 100 >= PERCENT * (limit + 1)  # light sets near the boundary also meet heavy ones
             out = []
@@ -217,9 +225,11 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sets = materialize(sets, "distinct-sets")
 
     # Lists that hold at least two different sets, each set with the number of such lists it is in.
-    listed = rows.mapInArrow(_keys, "key long, set_id long")
-    shared = listed.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
-    listed = materialize(listed.join(shared.select("key"), "key").distinct(), "inverted-lists")
+    # A task sends each set once, however many copies it has read, so copies don't gather at a key.
+    of_key = Window.partitionBy("key")
+    listed = rows.mapInArrow(_keys, "key long, set_id long").withColumns(
+        {"low": F.min("set_id").over(of_key), "high": F.max("set_id").over(of_key)})
+    listed = materialize(listed.where("low <> high").select("key", "set_id").distinct(), "inverted-lists")
     degree = listed.groupBy("set_id").agg(F.count(F.lit(1)).alias("degree"))
     candidates = materialize(degree.join(sets, "set_id"), "candidate-sets")
     texts = materialize(rows.join(candidates.select("doc_id", "set_id"), "doc_id").dropDuplicates(["set_id"])
