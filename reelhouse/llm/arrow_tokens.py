@@ -6,8 +6,8 @@ record batches with these columns, uncompressed, so that a reader can map it and
 use any sequence without copying:
 
 * ``ids``: fixed-size list of unsigned 16-bit ids (32-bit for large vocabularies);
-* ``mask``: fixed-size list of bytes: 0 padding, 1 token, 2 last token of a document;
-* ``ends``: ids of the documents that end in the sequence.
+* ``mask``: fixed-size list of booleans, false for padding;
+* ``ends``: the documents that end in the sequence, each with the place after its last token.
 
 Every file starts with a document and is padded at its end. Tasks write under
 names of their own, and only files that a finished task reports are listed, so
@@ -19,12 +19,14 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -56,7 +58,7 @@ def _encoder(description: str) -> tuple[ChunkEncoder, np.dtype]:
 
     def encode_many(chunks: Sequence[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(list(chunks), add_special_tokens=False)
-        return [np.array(e.ids, kind).tobytes() for e in found]
+        return [array(kind.char, e.ids).tobytes() for e in found]
 
     return ChunkEncoder(encode_many), kind
 
@@ -74,8 +76,8 @@ class _Writer:
         store.create_dir(path, recursive=True)
         self.name, self.tokens, self._length, self._kind = f"{uuid.uuid4().hex}.arrow", 0, length, kind
         self._schema = pa.schema({
-            "ids": pa.list_(pa.from_numpy_dtype(kind), length), "mask": pa.list_(pa.uint8(), length),
-            "ends": pa.list_(id_type)})
+            "ids": pa.list_(pa.from_numpy_dtype(kind), length), "mask": pa.list_(pa.bool_(), length),
+            "ends": pa.list_(pa.struct({"doc_id": id_type, "place": pa.int32()}))})
         self._out = store.open_output_stream(f"{path}/{self.name}")
         self._file = pa.ipc.new_file(self._out, self._schema)
         self._parts, self._held, self._marks = [], 0, []
@@ -90,15 +92,16 @@ class _Writer:
 
     def _flush(self, sequences: int) -> None:
         size, data = sequences * self._length, np.concatenate(self._parts)
-        ids, mask = np.zeros(size, self._kind), np.zeros(size, np.uint8)
+        ids, mask = np.zeros(size, self._kind), np.zeros(size, bool)
         now = min(size, len(data))
-        ids[:now], mask[:now] = data[:now], 1
+        ids[:now], mask[:now] = data[:now], True
         done = [m for m in self._marks if m[0] < size]
         at = np.array([m[0] for m in done], np.int64)
-        mask[at] = 2
         edges = np.searchsorted(at, np.arange(sequences + 1) * self._length)
-        ends = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(
-            [m[1] for m in done], self._schema.field("ends").type.value_type))
+        kind = self._schema.field("ends").type.value_type
+        documents = pa.StructArray.from_arrays(
+            [pa.array([m[1] for m in done], kind[0].type), pa.array(at % self._length + 1, pa.int32())], fields=list(kind))
+        ends = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), documents)
         columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self._length) for x in (ids, mask)]
         self._file.write_batch(pa.RecordBatch.from_arrays([*columns, ends], schema=self._schema))
         self._parts, self._held = [data[now:]], len(data) - now
@@ -130,9 +133,9 @@ def write_sequences(docs: DataFrame, description: str, end_id: int = 2, id_col:
                                                "number": pa.array([number], pa.int32()), "n_tokens": [writer.tokens]})
 
         for piece in text_slices(batches):
-            for doc_id, text in zip(piece["doc_id"].to_pylist(), piece["text"].to_pylist(), strict=True):
+            for doc_id, ids in zip(piece["doc_id"].to_pylist(), encoder.all(piece["text"].to_pylist()), strict=True):
                 writer = writer or _Writer(folder, kind, piece.schema.field("doc_id").type, length)
-                writer.add(doc_id, np.concatenate([np.frombuffer(encoder(text), kind), end]))
+                writer.add(doc_id, np.concatenate([np.frombuffer(ids, kind), end]))
                 if writer.tokens >= FILE_TOKENS:
                     yield closed()
                     writer, number = None, number + 1
@@ -158,18 +161,20 @@ def read_sequences(files: DataFrame, id_type: str = "bigint") -> DataFrame:
                     start, size, crc = base, 0, 0
                     for i in range(reader.num_record_batches):
                         part = reader.get_batch(i)
-                        ids, mask = (part[c].flatten().to_numpy() for c in ("ids", "mask"))
-                        cuts = np.flatnonzero(mask == 2) + 1
+                        ids, mask = (part[c].flatten().to_numpy(zero_copy_only=False) for c in ("ids", "mask"))
+                        ended = part["ends"].flatten()
+                        cuts = pc.list_parent_indices(part["ends"]).to_numpy() * part["ids"].type.list_size
+                        cuts = cuts + pc.struct_field(ended, "place").to_numpy()
                         out, lo = [], 0
                         for hi in cuts.tolist():
                             crc, size = zlib.crc32(ids[lo:hi].astype("<u4"), crc), size + hi - lo
                             out.append((start, size, crc))
                             start, size, crc, lo = start + size, 0, 0, hi
-                        rest = ids[lo:][mask[lo:] > 0]
+                        rest = ids[lo:][mask[lo:]]
                         crc, size = zlib.crc32(rest.astype("<u4"), crc), size + len(rest)
                         if out:
                             a, n, c = zip(*out, strict=True)
-                            yield pa.RecordBatch.from_pydict({"doc_id": part["ends"].flatten(), "start": list(a),
+                            yield pa.RecordBatch.from_pydict({"doc_id": pc.struct_field(ended, "doc_id"), "start": list(a),
                                                               "n_tokens": list(n), "ids_crc32": list(c)})
 
     spread = placed.repartition(files.sparkSession.sparkContext.defaultParallelism * 4, "path")

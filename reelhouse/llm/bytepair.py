@@ -116,7 +116,7 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = codec(ranks).encode
         for part in text_slices(batches):
-            ids = [np.frombuffer(encoder(t), "<i4") for t in part["text"].to_pylist()]
+            ids = [np.frombuffer(i, "<i4") for i in encoder.all(part["text"].to_pylist())]
             yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.list_(pa.int32()))})
 
     return rows.mapInArrow(run, f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>")
@@ -130,8 +130,7 @@ def round_trip(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col:
         own = codec(ranks)
         for part in text_slices(batches):
             out = []
-            for text in part["text"].to_pylist():
-                ids = own.encode(text)
+            for ids in own.encode.all(part["text"].to_pylist()):
                 out.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
             n, a, b = zip(*out, strict=True)
             yield pa.RecordBatch.from_pydict(

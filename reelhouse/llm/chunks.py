@@ -17,7 +17,7 @@ import pyarrow as pa
 # The characters with the Unicode property White_Space; re's own \\s has four more.
 _WS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 class ChunkEncoder:
@@ -26,19 +26,21 @@ class ChunkEncoder:
     def __init__(self, encode_many: Callable[[Sequence[str]], Sequence[bytes]], remembered: int = REMEMBERED):
         self._encode_many, self._remembered, self._known = encode_many, remembered, {}
 
-    def __call__(self, text: str | None) -> bytes:
-        chunks = _CHUNK.findall(text or "")
-        new = set(chunks).difference(self._known)
+    def all(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+        """The ids of each text; chunks that are new to the memory are encoded together."""
+        cut = [_CHUNK.findall(t or "") for t in texts]
+        if len(self._known) > self._remembered:
+            self._known.clear()
+        new = list(set().union(*cut).difference(self._known))
         if new:
-            if len(self._known) > self._remembered:
-                self._known.clear()
-                new = set(chunks)
-            new = list(new)
             self._known.update(zip(new, self._encode_many(new), strict=True))
-        return b"".join(map(self._known.__getitem__, chunks))
+        return (b"".join(map(self._known.__getitem__, chunks)) for chunks in cut)
+
+    def __call__(self, text: str | None) -> bytes:
+        return next(self.all([text]))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], rows: int = 128) -> Iterator[pa.RecordBatch]:
     """The batches in pieces of few rows, so that only few texts are Python strings at a time."""
     for batch in batches:
         for lo in range(0, batch.num_rows, rows):
