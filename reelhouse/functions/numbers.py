@@ -37,9 +37,15 @@ def parse_number(col: Column | str) -> Column:
 
 
 def parse_exact(col: Column | str) -> Column:
-    """The text as an exact decimal, for sums that must not drift."""
+    """The text as an exact decimal, for sums that must not drift.
+
+    Digits after the tenth decimal place are rounded away. A number with more
+    than 28 whole digits raises an error, so that no amount is left out silently.
+    """
     t = _trimmed(col)
-    return F.when(t.rlike(DECIMAL_LITERAL), t.try_cast(EXACT_MONEY))
+    value = t.try_cast(EXACT_MONEY)
+    too_large = F.raise_error(F.concat(F.lit("amount out of range: "), t))
+    return F.when(t.rlike(DECIMAL_LITERAL), F.when(value.isNull(), too_large).otherwise(value))
 
 
 def round_half_even(col: Column | str) -> Column:

@@ -15,9 +15,24 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+# Spark parses no longer text into a VARIANT.
+MAX_JSON_BYTES = 128 * 1024 * 1024
+
+
 def parse_json(col: Column) -> Column:
-    """VARIANT of the text, or null when it is not valid JSON."""
-    return F.try_parse_json(col)
+    """VARIANT of the text, or null when it is not exactly one JSON value.
+
+    The text is parsed as the only element of an array, because the parser
+    accepts anything after a complete value. Repeated keys are allowed if the
+    session says so (see ``session.allow_repeated_keys``). A text too long to
+    parse raises an error instead of passing for invalid.
+    """
+    elements = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    # The array makes the parsed value a variable, so it is parsed once.
+    only = F.transform(F.array(elements), lambda v: F.when(
+        F.variant_get(v, "$[1]", "variant").isNull(), F.variant_get(v, "$[0]", "variant")))[0]
+    too_long = F.raise_error(F.concat(F.lit("JSON text too long to parse, bytes: "), F.octet_length(col)))
+    return F.when(F.octet_length(col) > MAX_JSON_BYTES - 2, too_long).otherwise(only)
 
 
 def variant_kind(v: Column) -> Column:

@@ -43,6 +43,15 @@ def read_attempts(spark: SparkSession, attempts_dir: str) -> DataFrame:
         return spark.createDataFrame([], ATTEMPT_SCHEMA)
 
 
+def last_round(spark: SparkSession, attempts_dir: str, runs: list[int]) -> int:
+    """The highest round that any of ``runs`` has stored, 0 if none has."""
+    try:
+        stored = spark.read.schema("run_id long, round int").parquet(attempts_dir)
+    except AnalysisException:
+        return 0
+    return stored.where(F.col("run_id").isin(runs)).agg(F.max("round")).first()[0] or 0
+
+
 def next_requests(fetches: DataFrame, attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
                   base: float = BACKOFF_BASE, wait_scale: float = 1.0) -> DataFrame:
     """Requests for every fetch that is not final: its next attempt and earliest start.
@@ -73,18 +82,23 @@ def settle_in_rounds(fetches: DataFrame, transport: Callable[[], Transport], att
                      side: DataFrame | None = None, wait_scale: float = 1.0) -> DataFrame:
     """Fetch rounds over ``(run_id, fetch_id, pid)`` until every fetch is final.
 
-    At most ``max_attempts`` rounds run; each writes partition ``round=<n>`` of
-    the attempt table. ``side`` optionally adds columns to the requests (joined
-    on pid and attempt) for the transport to use; ``wait_scale`` scales the
+    Each round writes partition ``round=<n>`` of the attempt table, numbered on
+    from the highest round these runs have stored, so that a run started again
+    after a crash keeps its answers. ``side`` optionally adds columns to the
+    requests (joined on pid and attempt) for the transport to use; requests
+    without a row there are not sent and stay pending. ``wait_scale`` scales the
     retry waits (0 replays recorded answers without waiting). Returns the
     attempt table.
     """
     spark = fetches.sparkSession
     fetches = fetches.select("run_id", "fetch_id", "pid")
-    for n in range(1, max_attempts + 1):
-        todo = next_requests(fetches, read_attempts(spark, attempts_dir), max_attempts, base, wait_scale)
+    runs = [r.run_id for r in fetches.select("run_id").distinct().collect()]  # one value per run
+    done = last_round(spark, attempts_dir, runs)
+    for n in range(done + 1, done + max_attempts + 1):
+        own = read_attempts(spark, attempts_dir).where(F.col("run_id").isin(runs))
+        todo = next_requests(fetches, own, max_attempts, base, wait_scale)
         if side is not None:
-            todo = todo.join(side, ["pid", "attempt"], "left")
+            todo = todo.join(side, ["pid", "attempt"])
         todo = materialize(todo, "fetch_requests")
         if todo.isEmpty():
             break

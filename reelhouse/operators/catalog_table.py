@@ -1,11 +1,10 @@
 """The keyed product table: versioned merges of stored and newly fetched products.
 
-The table lives in a folder as partitions ``version=<n>``; each merge reads
-the latest version, combines it with the stored batch items and the new
-products, keeps one winner per product id, and appends the result as the next
-version. Every row keeps the rank it won with, so later merges compare new
-candidates with the table's rows by the same rule. Merging the same input
-again yields a version with the same rows.
+The table is split by a hash of the id into ``PARTS`` parts, each in folders
+``part=<p>/version=<n>`` of which the highest version counts. A merge compares
+the candidates with the table's rows and writes a new version only of parts in
+which a product is new or beaten. Every row keeps the rank it won with, so later
+merges use the same rule, and merging the same input again writes nothing.
 
 Winner rule: a newly fetched product beats a stored one; among new ones the
 later requested_at wins, then the larger fetch_id; among stored ones the
@@ -19,8 +18,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.session import materialize
+
 PRODUCT_COLUMNS = ["id", "name", "url_key", "price", "description", "images_url"]
 
+PARTS = 64
+
 RANK_TYPE = "struct<new:int,t:timestamp_ntz,f:bigint,b:int,p:int>"
 
 
@@ -41,25 +44,34 @@ def new_candidates(products: DataFrame) -> DataFrame:
                                                           rank.cast(RANK_TYPE).alias("_rank"))
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, DataFrame | None]:
-    """The latest version number of the table (0 when there is none) and its rows."""
+def read_products(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The table's current rows with their part and its version; null when there is no table."""
     try:
-        versions = spark.read.parquet(table_dir)
+        stored = spark.read.parquet(table_dir)
     except AnalysisException:
-        return 0, None
-    latest = versions.agg(F.max("version")).first()[0]
-    if latest is None:
-        return 0, None
-    return int(latest), versions.where(F.col("version") == latest).drop("version")
+        return None
+    # Part and version are folder names: at most PARTS rows are broadcast.
+    latest = stored.groupBy("part").agg(F.max("version").alias("version"))
+    return stored.join(F.broadcast(latest), ["part", "version"])
 
 
 def merge_products(spark: SparkSession, table_dir: str, candidates: DataFrame) -> DataFrame:
-    """Merge candidates into the table's latest version; append and return the new version."""
-    version, current = latest_version(spark, table_dir)
+    """Merge candidates into the table; write the parts that change and return the merged table."""
+    best = F.max_by(F.struct(*PRODUCT_COLUMNS[1:], "source", "_rank"), F.col("_rank")).alias("w")
+    winners = candidates.groupBy("id").agg(best).select("id", "w.*")
+    current = read_products(spark, table_dir)
+    version = 1
     if current is not None:
-        candidates = current.select(*PRODUCT_COLUMNS, "source", F.col("_rank").cast(RANK_TYPE)).unionByName(candidates)
-    winners = candidates.groupBy("id").agg(
-        F.max_by(F.struct(*PRODUCT_COLUMNS[1:], "source", "_rank"), F.col("_rank")).alias("w"))
-    rows = winners.select("id", "w.*").withColumn("version", F.lit(version + 1))
-    rows.write.mode("append").partitionBy("version").parquet(table_dir)
-    return spark.read.parquet(table_dir).where(F.col("version") == version + 1).drop("version")
+        known = current.select("id", F.col("_rank").cast(RANK_TYPE).alias("_old"))
+        winners = winners.join(known, "id", "left").where(F.col("_old").isNull() | (F.col("_rank") > F.col("_old"))).drop("_old")
+    changed = materialize(winners.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int")), "changed-products")
+    parts = [r.part for r in changed.select("part").distinct().collect()]  # at most PARTS
+    if current is not None and parts:
+        version = current.agg(F.max("version")).first()[0] + 1
+        kept = current.where(F.col("part").isin(parts)).join(changed.select("id"), "id", "left_anti")
+        changed = changed.unionByName(kept.drop("version"))
+    if parts or current is None:
+        (changed.withColumn("version", F.lit(version)).repartition("part")
+         .write.mode("append").partitionBy("part", "version").parquet(table_dir))
+    merged = read_products(spark, table_dir)
+    return (changed if merged is None else merged).drop("part", "version")

@@ -4,7 +4,8 @@
 Instead the rows are range-partitioned on the order key and sorted inside each
 partition; each partition is counted (a table with one row per partition), a
 running sum of those counts gives every partition its offset, and the offset
-is broadcast back. Every row then gets offset + its index in the partition.
+is broadcast back. The partitioned rows are stored once and read for both steps:
+range boundaries are sampled, so a second shuffle could cut elsewhere. Every row then gets offset + its index in the partition.
 The count table's size is the partition count, never the data size.
 """
 
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.session import materialize
+
 _PART = "_seq_part"
 _LOCAL = "_seq_local"
 _COUNT = "_seq_count"
@@ -27,24 +30,27 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..n following ``order``, which should be a total order.
-
-    Rows tied on the whole order key may be numbered either way round.
-    """
-    n = _partition_count(df, partitions)
+def in_ranges(df: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
+    """``df`` dealt into sorted ranges of ``order``, with each row's range and its place in it."""
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
-    # An explicit partition count keeps adaptive execution from coalescing or
-    # locally reading this shuffle, so every reader sees the same range partitions.
-    ranged = (
-        df.repartitionByRange(n, *keys)
+    return (
+        df.repartitionByRange(_partition_count(df, partitions), *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         # monotonically_increasing_id = (partition << 33) + index within the partition.
         .withColumn(_LOCAL, F.monotonically_increasing_id()
                     - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
+
+
+def with_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1..n following ``order``, which should be a total order.
+
+    Rows tied on the whole order key may be numbered either way round. The rows
+    come back in no particular order.
+    """
+    ranged = materialize(in_ranges(df, order, partitions), "numbered-rows")
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(running), F.lit(0)).alias(_OFFSET))

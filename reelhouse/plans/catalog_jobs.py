@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,15 +53,12 @@ def load_typed_export(spark: SparkSession, export_path: str, out_dir: str | None
 def movies_by_release_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write dated rows newest first as CSV; return them with their position."""
     out = out_dir or work_dir(spark, "movies_by_release_date")
-    # Partition i holds the i-th key range, sorted: both writes reuse those partitions,
-    # so the CSV part files follow the order without a second sort.
-    ordered = ops.sorted_by_release(films(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ordered.write.mode("errorifexists").parquet(f"{out}/ordered")
-        write_csv(ordered.select(*FILM_COLUMNS), f"{out}/csv")
-    finally:
-        ordered.unpersist()
-    return spark.read.parquet(f"{out}/ordered")
+    ops.sorted_by_release(films(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/ordered")
+    ordered = spark.read.parquet(f"{out}/ordered")
+    # Part file i holds the i-th range of positions, sorted.
+    in_order = ordered.repartitionByRange("position").sortWithinPartitions("position")
+    write_csv(in_order.select(*FILM_COLUMNS), f"{out}/csv")
+    return ordered
 
 
 def movies_rated_above(spark: SparkSession, data_dir: str, threshold: float = ops.RATING_THRESHOLD,

@@ -96,8 +96,7 @@ def stored_products_scan(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or work_dir(spark, "stored_products_scan")
     bops.unreadable_files(files).write.mode("errorifexists").parquet(f"{out}/unreadable")
     bad = spark.read.parquet(f"{out}/unreadable")
-    log.info("stored_products_scan: unreadable batch files: %s",
-             [r.file_name for r in bad.select("file_name").limit(100).collect()])
+    log.info("stored_products_scan: %d unreadable batch files, listed in %s/unreadable", bad.count(), out)
     return bops.stored_items(files).select(
         "file_name", "batch", "position", "id", "name", "url_key", "price", "description", "images_url")
 
@@ -216,8 +215,7 @@ def append_failure_ledger(spark: SparkSession, data_dir: str, ledger_dir: str |
     rows = materialize(rows, "append_failure_ledger_rows")
     if ledger_dir is None:
         ledger_dir = f"{work_dir(spark, 'append_failure_ledger')}/ledger"
-        existing = _t(spark, data_dir, "failure_ledger").where(F.col("pid").isNotNull() | F.col("status").isNotNull())
-        append_ledger(existing.where(F.col("pid") != "pid").select("pid", "status"), ledger_dir)
+        append_ledger(_t(spark, data_dir, "failure_ledger").select("pid", "status"), ledger_dir)
     append_ledger(rows.select("pid", "status"), ledger_dir)
     return rows
 
@@ -281,8 +279,8 @@ def replay_runs_batches(spark: SparkSession, data_dir: str, batch_size: int = BA
 def product_catalog_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge stored and newly fetched products into the keyed product table; newest version wins.
 
-    Updates existing ids and inserts new ones as the table's next version; a
-    rerun with the same input writes a version with the same rows.
+    Updates existing ids and inserts new ones; only the parts of the table that
+    change are rewritten, and a rerun with the same input writes nothing.
     """
     table = table_dir or f"{work_dir(spark, 'product_catalog_upsert')}/products"
     candidates = ptable.stored_candidates(bops.stored_items(_t(spark, data_dir, "batch_files"))).unionByName(

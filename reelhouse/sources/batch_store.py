@@ -6,10 +6,10 @@ Writing touched batches uses dynamic partition overwrite, so a rewritten open
 batch replaces its old file in one commit and every other batch file is left
 as it is. Reading the store gives the same shape as the ``batch_files`` table.
 
-The failure ledger is a folder of CSV part files with the header
-``pid,status/error``. Appends add part files; the header goes only into the
-files of the first append to an empty ledger. Readers take every line as data
-and drop header lines by the plain-number rule for pids.
+The failure ledger is a folder of CSV part files. An empty ledger first gets a
+file with nothing but the header line ``pid,status/error``; all other files hold
+data only. Readers take every line as data and drop header lines by the
+plain-number rule for pids.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+LEDGER_HEADER = ("pid", "status/error")
+
 
 def write_batches(batches: DataFrame, store_dir: str, version: str | None = None) -> None:
     """Write ``(file_name, content)`` rows, replacing only the batch files present.
@@ -69,6 +71,13 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _write_ledger(rows: DataFrame, ledger_dir: str, partition: str | None, replace: bool) -> None:
+    """Write ``pid``, ``status`` and the partition column as CSV without a header."""
+    writer = rows.write.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "dynamic")
+    writer = writer.partitionBy(partition) if partition else writer
+    writer.option("header", "false").option("quote", '"').option("escape", '"').csv(ledger_dir)
+
+
 def append_ledger(rows: DataFrame, ledger_dir: str) -> bool:
     """Append ``(pid, status)`` rows to the ledger; returns whether anything was written.
 
@@ -79,29 +88,24 @@ def append_ledger(rows: DataFrame, ledger_dir: str) -> bool:
     if rows.limit(1).count() == 0:
         return False
     empty = not _has_rows(spark, ledger_dir)
-    (rows.select(F.col("pid").cast("string").alias("pid"), F.col("status").alias("status/error"))
-     .write.mode("append")
-     .option("header", "true" if empty else "false")
-     .option("quote", '"').option("escape", '"')
-     .csv(ledger_dir))
+    if empty:
+        _write_ledger(spark.createDataFrame([LEDGER_HEADER], "pid string, status string").coalesce(1), ledger_dir, None, False)
+    _write_ledger(rows.select(F.col("pid").cast("string").alias("pid"), "status"), ledger_dir, None, False)
     return True
 
 
 def write_ledger_rows(rows: DataFrame, ledger_dir: str, partition: str) -> None:
     """Replace the ledger part of each ``partition`` value present in ``rows`` (replay-safe).
 
-    The header line goes into the files only when the ledger is still empty.
+    The header line has a part of its own, 0, written when the ledger is empty.
     """
     spark = rows.sparkSession
-    # Parts being replaced do not count: a replayed write keeps the header it had.
-    replaced = [r[0] for r in rows.select(partition).distinct().collect()]
-    others = read_ledger(spark, ledger_dir, partition).where(~F.col(partition).isin(replaced)) \
-        if _has_rows(spark, ledger_dir) else None
-    empty = others is None or others.limit(1).count() == 0
-    (rows.select(F.col("pid").cast("string").alias("pid"), F.col("status").alias("status/error"), partition)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
-     .option("header", "true" if empty else "false").option("quote", '"').option("escape", '"')
-     .csv(ledger_dir))
+    if rows.limit(1).count() == 0:
+        return
+    if not _has_rows(spark, ledger_dir):
+        header = spark.createDataFrame([(*LEDGER_HEADER, 0)], f"pid string, status string, {partition} long")
+        _write_ledger(header.coalesce(1), ledger_dir, partition, True)
+    _write_ledger(rows.select(F.col("pid").cast("string").alias("pid"), "status", partition), ledger_dir, partition, True)
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str, partition: str | None = None,

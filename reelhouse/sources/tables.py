@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.schemas import (
     ATTEMPT_SCHEMA, BATCH_FILE_SCHEMA, FILM_SCHEMA, ID_LINE_SCHEMA, LEDGER_SCHEMA,
 )
+from reelhouse.session import allow_repeated_keys
 
 # Explicit schemas for the tables whose layout the jobs depend on.
 KNOWN_SCHEMAS = {
@@ -17,6 +18,9 @@ KNOWN_SCHEMAS = {
     "failure_ledger": LEDGER_SCHEMA,
 }
 
+# Tables with a column of JSON text.
+JSON_TABLES = {"fetch_attempts", "batch_files"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -24,6 +28,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<data_dir>/<name>.parquet``."""
+    if name in JSON_TABLES:
+        allow_repeated_keys(spark)
     reader = spark.read
     schema = KNOWN_SCHEMAS.get(name)
     if schema is not None:

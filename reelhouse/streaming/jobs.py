@@ -11,9 +11,9 @@ same output instead of adding to it.
   partition (``_batch``), so a replay replaces rather than appends. The
   state grows with the number of distinct attempt ids, a few bytes each,
   spread over the state store partitions.
-- Outcome counts per run and status can be recomputed for the runs a
-  micro-batch touched, from the table of record (``maintain_outcome_counts``);
-  ``outcome_state`` keeps them incrementally with per-fetch state instead.
+- Outcome counts per run and status are a table with one partition per run.
+  Each micro-batch replaces the counts of the runs it touched, computed from
+  those runs' partitions of the table of record.
 - Genre counts are a streaming aggregation whose state lives in the
   checkpoint; every micro-batch writes the full running totals as its own
   partition and readers take the latest one.
@@ -34,12 +34,16 @@ from reelhouse.schemas import ATTEMPT_COLUMNS, ATTEMPT_SCHEMA
 BATCH_COL = "_batch"
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """Stream the table ``name`` of ``data_dir``, whether it is one Parquet file or a folder of them."""
+    # A streaming source takes a folder or a pattern, and the pattern also matches a single file.
+    return read_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", schema)
+
+
+def read_stream(spark: SparkSession, folder: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (optionally only those matching ``file_glob``)."""
+    """Stream the Parquet files of ``folder``, which may be a path pattern."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -57,10 +61,10 @@ def _record_schema() -> StructType:
 
 
 def write_batch_partition(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Write a micro-batch as partition ``_batch=<id>``; a replayed batch replaces it."""
+    """Write a micro-batch as partitions ``run_id=<r>/_batch=<id>``; a replayed batch replaces them."""
     (batch.select(*ATTEMPT_COLUMNS).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COL).parquet(table_dir))
+     .partitionBy("run_id", BATCH_COL).parquet(table_dir))
 
 
 def first_deliveries(source: DataFrame) -> DataFrame:
@@ -95,8 +99,9 @@ def maintain_outcome_counts(source: DataFrame, table_dir: str, counts_dir: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch_partition(batch, batch_id, table_dir)
-        touched = batch.select("run_id").distinct()
-        attempts = read_attempt_table(spark, table_dir).join(touched, "run_id", "left_semi")
+        # One value per run in the micro-batch; only the partitions of these runs are read.
+        touched = [r.run_id for r in batch.select("run_id").distinct().collect()]
+        attempts = read_attempt_table(spark, table_dir).where(F.col("run_id").isin(touched))
         counts = status_breakdown(attempts)
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(counts_dir))

@@ -174,3 +174,43 @@ def test_product_table_merge_updates_inserts_and_is_idempotent(spark, scratch):
     assert {r.id: (r.name, r.source) for r in second.collect()} == expected
     again = ptable.merge_products(spark, table, fresh.unionByName(stored))
     assert {r.id: (r.name, r.source) for r in again.collect()} == expected
+
+
+def test_product_table_rewrites_only_parts_that_change(spark, scratch):
+    import os
+
+    from reelhouse.operators import catalog_table as ptable
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(f"{scratch}/products") for f in names if f.endswith(".parquet")}
+
+    items = [{"id": i, "name": f"item {i}"} for i in range(200)]
+    stored = ptable.stored_candidates(bops.stored_items(
+        spark.createDataFrame([batch_file("products_001.json", items)], BATCH_FILE_SCHEMA)))
+    ptable.merge_products(spark, f"{scratch}/products", stored)
+    before = files()
+    assert ptable.merge_products(spark, f"{scratch}/products", stored).count() == 200
+    assert files() == before
+    newer = ptable.stored_candidates(bops.stored_items(
+        spark.createDataFrame([batch_file("products_002.json", [{"id": 7, "name": "new name"}])], BATCH_FILE_SCHEMA)))
+    merged = {r.id: r.name for r in ptable.merge_products(spark, f"{scratch}/products", newer).collect()}
+    assert len(merged) == 200 and merged[7] == "new name" and merged[8] == "item 8"
+    assert len(files() - before) == 1
+
+
+def test_a_body_must_be_exactly_one_object(spark):
+    # Made-up response bodies.
+    bodies = {'{"a":1}': True, ' {"a":1} ': True, '{"a":1,"a":2}': True, '{"a":1} x': False, '{"a":1},{"b":2}': False,
+              "[]": False, "": False, '{"a":': False, "null": False}
+    attempts = attempt_rows(spark, {i: [(1, 200, None, None, b)] for i, b in enumerate(bodies)})
+    got = {r.fetch_id: r.status for r in oops.fetch_statuses(attempts).collect()}
+    assert [got[i] == "OK" for i in range(len(bodies))] == list(bodies.values())
+
+
+def test_an_amount_out_of_range_is_an_error(spark):
+    import pytest
+
+    from reelhouse.functions.numbers import parse_exact
+
+    with pytest.raises(Exception, match="amount out of range"):
+        spark.createDataFrame([("1e30",)], "c string").select(parse_exact("c")).collect()

@@ -8,7 +8,7 @@ import pytest
 
 from reelhouse.operators import catalog as ops
 from reelhouse.operators import outcomes as oops
-from reelhouse.operators.ordering import with_sequence
+from reelhouse.operators.ordering import in_ranges, with_sequence
 from reelhouse.plans import catalog_jobs as cj
 from reelhouse.plans import ingest_jobs as ij
 
@@ -42,7 +42,8 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 
 
 def test_numbering_range_partitions_the_rows(spark, data_dir):
-    text = plan(ops.sorted_by_release(cj.films(spark, data_dir))).lower()
+    films = cj.films(spark, data_dir)
+    text = (plan(in_ranges(films, ["film_id"])) + plan(ops.sorted_by_release(films))).lower()
     # Rows are range-partitioned; the only window sees the per-partition counts.
     assert "rangepartitioning" in text
     assert "singlepartition" not in text.split("broadcastexchange")[0]

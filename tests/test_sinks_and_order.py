@@ -177,3 +177,20 @@ def test_export_columns_are_taken_by_position(spark, scratch):
         fh.write(header + "\n" + row + "\n")
     got = read_csv(spark, path, FILM_SCHEMA).collect()
     assert got[0].film_id == 42 and got[0].original_title == "v6" and got[0].revenue_adj == "v21"
+
+
+def test_sequence_is_exact_when_rows_carry_other_columns(spark):
+    n = 400_000
+    df = spark.range(n).select(F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    got = with_sequence(df, ["k"], "seq").agg(
+        F.count_distinct("seq").alias("n"), F.min("seq").alias("low"), F.max("seq").alias("high"),
+        F.count_if(F.length("extra") == 64).alias("extra")).first()
+    assert tuple(got) == (n, 1, n, n)
+
+
+def test_ledger_has_one_header_line_and_keeps_rows_without_pid(spark, scratch):
+    rows = spark.createDataFrame([(i if i % 5 else None, "404") for i in range(40)], "pid long, status string")
+    append_ledger(rows.repartition(4), f"{scratch}/ledger")
+    lines = [tuple(r) for r in read_ledger(spark, f"{scratch}/ledger").collect()]
+    assert lines.count(("pid", "status/error")) == 1
+    assert lines.count((None, "404")) == 8 and len(lines) == 41

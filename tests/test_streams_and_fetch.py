@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -159,15 +161,13 @@ def test_block_stream_crawls_each_block_once_across_restarts(spark, scratch):
 
 
 def test_incremental_outcome_counts_follow_late_attempts_across_restarts(spark, scratch):
-    from reelhouse.streaming import outcome_state
-
-    src, ck, deltas = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/deltas"
+    src, ck, table, counts = (f"{scratch}/{n}" for n in ("src", "ck", "table", "counts"))
     write_files(spark, src, [[attempt(1, 1, 1, 500), attempt(3, 2, 1, 404), attempt(3, 2, 1, 404)]])
 
     def run_stream():
         stream = sj.read_stream(spark, src + "/*", ATTEMPT_SCHEMA, max_files_per_trigger=1)
-        outcome_state.maintain_outcome_counts_incrementally(stream, deltas, ck).awaitTermination()
-        return {(r.run_id, r.status): r.n for r in outcome_state.read_incremental_counts(spark, deltas).collect()}
+        sj.maintain_outcome_counts(stream, table, counts, ck).awaitTermination()
+        return {(r.run_id, r.status): r.n for r in sj.read_outcome_counts(spark, counts).collect()}
 
     assert run_stream() == {(1, "PENDING"): 1, (1, "404"): 1}
     # Fetch 1 succeeds later; fetch 3 fails seven times; a copy of attempt 3 arrives again.
@@ -176,3 +176,43 @@ def test_incremental_outcome_counts_follow_late_attempts_across_restarts(spark,
     write_files(spark, src, [late], start=1)
     assert run_stream() == {(1, "OK"): 1, (1, "404"): 1, (1, "FAIL (TimeoutError)"): 1}
     assert run_stream() == {(1, "OK"): 1, (1, "404"): 1, (1, "FAIL (TimeoutError)"): 1}
+
+
+def test_stream_reads_a_table_stored_as_file_or_folder(spark, scratch):
+    rows = [attempt(i, i, 1, 404) for i in range(6)]
+    spark.createDataFrame(rows, ATTEMPT_SCHEMA).repartition(3).write.parquet(f"{scratch}/folder/fetch_attempts.parquet")
+    spark.createDataFrame(rows, ATTEMPT_SCHEMA).coalesce(1).write.parquet(f"{scratch}/one")
+    os.makedirs(f"{scratch}/file")
+    part = next(f for f in os.listdir(f"{scratch}/one") if f.endswith(".parquet"))
+    shutil.copy(f"{scratch}/one/{part}", f"{scratch}/file/fetch_attempts.parquet")
+    for kind in ("folder", "file"):
+        stream = sj.table_stream(spark, f"{scratch}/{kind}", "fetch_attempts", ATTEMPT_SCHEMA)
+        sj.ingest_attempts(stream, f"{scratch}/{kind}-out", f"{scratch}/{kind}-ck").awaitTermination()
+        assert sj.read_attempt_table(spark, f"{scratch}/{kind}-out").count() == 6
+
+
+def test_run_stopped_after_a_round_keeps_its_answers(spark, scratch):
+    out = f"{scratch}/attempts"
+    fetches = spark.createDataFrame([(1, 100 + p, p) for p in (1, 2, 3, 4)], "run_id long, fetch_id long, pid long")
+
+    answers = fake_transport()
+
+    def stopping():
+        """Made-up failure: the job dies when a second attempt is asked for."""
+        answer = answers()
+
+        def get(url, row):
+            if row["attempt"] > 1:
+                raise SystemExit("stopped")
+            return answer(url, row)
+        return get
+
+    try:
+        settle_in_rounds(fetches, stopping, out, wait_scale=0.0)
+    except Exception:
+        pass
+    before = {tuple(r) for r in read_attempts(spark, out).select("fetch_id", "attempt", "recorded_at").collect()}
+    assert len(before) == 4
+    attempts = settle_in_rounds(fetches, fake_transport(), out, wait_scale=0.0)
+    after = {tuple(r) for r in attempts.select("fetch_id", "attempt", "recorded_at").collect()}
+    assert before <= after and len(after) == 5  # only id 1, which timed out, is fetched again
