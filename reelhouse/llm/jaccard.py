@@ -48,10 +48,15 @@ def most_apart(larger: int | np.ndarray, percent: int) -> int | np.ndarray:
 
 
 def size_bands(percent: int, top: int = 1 << 40) -> np.ndarray:
-    """Largest size of each band; linked sets lie in the same or in neighbouring bands."""
+    """Largest size of each band; linked sets lie in the same or in neighbouring bands.
+
+    Wide bands have more parts than their small sets need, narrow ones put more
+    sets near an end, where they need the parts of the next band too. A band that
+    grows by half gives the fewest keys at 90 percent.
+    """
     ends = [1]
     while ends[-1] < top:
-        ends.append(100 * (ends[-1] + 1) // percent)
+        ends.append(max(100 * (ends[-1] + 1) // percent, 3 * ends[-1] // 2))
     return np.array(ends)
 
 
@@ -59,7 +64,7 @@ def light_limit(percent: int) -> int:
     """Largest size for which one missing shingle per set is enough and subsets cost least."""
     n = 1
     while ((100 - percent) * (n + 1) // 100 <= 1
-           and n + 2 <= 2 * (most_apart(n + 1, percent) + 1 + SPARE_PARTS) + SCAN_COST * (n + 1)):
+           and n + 2 <= most_apart(n + 1, percent) + 1 + SPARE_PARTS + SCAN_COST * (n + 1)):
         n += 1
     return n
 
@@ -170,9 +175,12 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 of, key = _subset_keys(*_subsets(values, edges, light))
                 out.append((ids[light][of], key))
             if heavy.any():
-                for shift in (0, 1):
-                    of, key = _part_keys(*_subsets(values, edges, heavy), sizes[heavy], PERCENT, shift)
-                    out.append((ids[heavy][of], key))
+                ends = size_bands(PERCENT)
+                # Only sets near the end of their band can link with larger ones of the next.
+                near_end = heavy & (100 * sizes >= PERCENT * (ends[np.searchsorted(ends, sizes)] + 1))
+                for shift, chosen in enumerate((heavy, near_end)):
+                    of, key = _part_keys(*_subsets(values, edges, chosen), sizes[chosen], PERCENT, shift)
+                    out.append((ids[chosen][of], key))
             for set_id, key in out:
                 yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "set_id": set_id.view(np.int64)})
 
