@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import words as W
 from reelhouse.llm.components import components
-from reelhouse.llm.tables import text_rows
+from reelhouse.llm.tables import likely_among, text_rows
 from reelhouse.session import materialize
 
 SHINGLE = 3
@@ -113,7 +113,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             odd = np.bincount(owner * bits + (values >> _U(32)).astype(np.int64) % bits, minlength=n * bits) & 1
             sketch = np.packbits(odd.astype(np.uint8).reshape(n, bits), axis=1).view(np.int64)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"].slice(lo, hi - lo), "n_shingles": np.diff(edges),
+                "doc_id": batch["doc_id"].slice(lo, hi - lo), "text_key": batch["text_key"].slice(lo, hi - lo),
+                "n_shingles": np.diff(edges),
                 "set_id": _set_ids(values, edges).view(np.int64),
                 **{f"s{i}": np.ascontiguousarray(sketch[:, i]) for i in range(SKETCH_WORDS)}})
 
@@ -222,26 +223,29 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     without words have no shingles and link with nothing. Repeated rows come
     back once each with the same result; an empty table gives an empty one.
     """
-    rows = text_rows(docs, id_col, text_col)
+    # The hash tells different texts of one id apart.
+    rows = text_rows(docs, id_col, text_col).withColumn("text_key", F.xxhash64("text"))
     sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
     kind = dict(rows.dtypes)["doc_id"]
-    described = materialize(rows.mapInArrow(_describe, f"doc_id {kind}, n_shingles long, set_id long, "
+    described = materialize(rows.mapInArrow(_describe, f"doc_id {kind}, text_key long, n_shingles long, set_id long, "
                                             + ", ".join(f"{s} long" for s in sketch)), "shingle-sets")
     full = described.where("n_shingles > 0")
-    sets = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"),
+    sets = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min_by("text_key", "doc_id").alias("text_key"),
+                                      F.max("n_shingles").alias("n"),
                                       *[F.max(s).alias(s) for s in sketch])
     sets = materialize(sets, "distinct-sets")
 
     # Lists that hold at least two different sets, each set with the number of such lists it is in.
     # A task sends each set once, however many copies it has read, so copies don't gather at a key.
     of_key = Window.partitionBy("key")
-    listed = rows.mapInArrow(_keys, "key long, set_id long").withColumns(
+    listed = rows.select("text").mapInArrow(_keys, "key long, set_id long").withColumns(
         {"low": F.min("set_id").over(of_key), "high": F.max("set_id").over(of_key)})
     listed = materialize(listed.where("low <> high").select("key", "set_id").distinct(), "inverted-lists")
     degree = listed.groupBy("set_id").agg(F.count(F.lit(1)).alias("degree"))
     candidates = materialize(degree.join(sets, "set_id"), "candidate-sets")
-    texts = materialize(rows.join(candidates.select("doc_id", "set_id"), "doc_id").dropDuplicates(["set_id"])
-                        .select("set_id", "text"), "candidate-texts")
+    wanted = candidates.select("doc_id", "text_key", "set_id")
+    texts = likely_among(rows, wanted, "doc_id").join(wanted, ["doc_id", "text_key"]).dropDuplicates(["set_id"])
+    texts = materialize(texts.select("set_id", "text"), "candidate-texts")
 
     ranked = listed.join(degree, "set_id")
     centre = ranked.groupBy("key").agg(F.max_by("set_id", F.struct("degree", "set_id")).alias("centre"))

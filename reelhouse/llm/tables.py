@@ -19,3 +19,17 @@ def text_rows(docs: DataFrame, id_col: str, text_col: str, **more: str) -> DataF
 def in_training_part(id_col: Column) -> Column:
     """Whether a document may be learned from: four fifths of all ids, by checksum."""
     return F.crc32(id_col.cast("string").cast("binary")) % 5 != 0
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` may be in ``wanted``: none that is gets lost, few others stay.
+
+    Used before a join, so that most rows without a partner are never shuffled.
+    The keys of ``wanted`` set bits in a table of at most 2**18 rows, whatever
+    their number; that bound is what makes the broadcast safe.
+    """
+    word = F.shiftrightunsigned(F.xxhash64(key), 46)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(`{key}`), 40) & 63 as int))")
+    bits = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bits), word == F.col("_word")).where(
+        F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)

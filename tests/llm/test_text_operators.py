@@ -55,6 +55,13 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_different_texts_of_one_id_are_compared_each(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(80)) for c in "ab")
+    rows = [(1, first), (1, second), (2, first + " more"), (3, second + " more"), (4, "nothing like the others")]
+    got = jaccard.linked_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.component_id) for r in got.collect()} == {(1, 1), (2, 1), (3, 1), (4, 4)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     roots = components.components(links).collect()
