@@ -29,9 +29,11 @@ from reelhouse.functions.text import DEFAULT_URL_TEMPLATE, batch_name
 from reelhouse.ingest.fetch import Transport, fetch_round
 from reelhouse.operators import batches as bops
 from reelhouse.operators import outcomes as oops
-from reelhouse.schemas import ATTEMPT_COLUMNS, ATTEMPT_SCHEMA, BACKOFF_BASE, BATCH_SIZE, MAX_ATTEMPTS
+from reelhouse.operators.ordering import with_sequence
+from reelhouse.schemas import ATTEMPT_COLUMNS, ATTEMPT_SCHEMA, BACKOFF_BASE, BATCH_SIZE, ID_LIMIT, MAX_ATTEMPTS
 from reelhouse.session import materialize
 from reelhouse.sources.batch_store import read_batch_store, read_ledger, write_batches, write_ledger_rows
+from reelhouse.sources.text_lines import id_scan
 
 
 def read_attempts(spark: SparkSession, attempts_dir: str) -> DataFrame:
@@ -204,3 +206,34 @@ def state_before(spark: SparkSession, batch_files: DataFrame, ledger: DataFrame,
     rows = ledger.select("row_no", "pid", "status").unionByName(
         earlier.select(F.lit(None).cast("long").alias("row_no"), "pid", "status"))
     return files, rows
+
+
+def crawl_id_file(spark: SparkSession, path: str, batch_files: DataFrame, ledger: DataFrame,
+                  transport: Callable[[], Transport], out_dir: str, block_size: int = ID_LIMIT,
+                  **options: object) -> DataFrame:
+    """Crawl the id-list file at ``path`` in blocks of ``block_size`` usable ids; returns every run's statistics.
+
+    Block n, in file order, is run n. A run starts from what the earlier ones
+    stored, so an id that comes again in a later block is not fetched again.
+    Blocks with statistics are finished and are skipped when a crashed crawl is
+    started anew. ``options`` go to ``run_crawl``. The file and the block size
+    must stay the same between starts. A file without usable ids gives no runs.
+    """
+    ids = with_sequence(id_scan(spark, path), ["line_no"], "place")
+    block = F.floor((F.col("place") - 1) / block_size) + 1
+    lines = materialize(ids.select("line_no", F.col("pid").cast("string").alias("line"), block.alias("block")), "id-blocks")
+    stats_dir = f"{out_dir}/run_stats"
+
+    def stats() -> DataFrame:
+        try:
+            return spark.read.parquet(stats_dir)
+        except AnalysisException:
+            return spark.createDataFrame([], "completed_on_start long, to_process long, seconds double, ok long, fail long, "
+                                             "not_found long, pending long, run_id long")
+
+    done = stats().agg(F.max("run_id")).first()[0] or 0
+    for run_id in range(done + 1, (lines.agg(F.max("block")).first()[0] or 0) + 1):
+        files, rows = state_before(spark, batch_files, ledger, out_dir, run_id)
+        run_crawl(spark, lines.where(F.col("block") == run_id).drop("block"), files, rows, transport, out_dir, run_id,
+                  **options)
+    return stats()

@@ -43,6 +43,31 @@ def in_ranges(df: DataFrame, order: Sequence[Column | str], partitions: int | No
     )
 
 
+def first_in_order(df: DataFrame, key: str, limit: int, span: int = 1 << 16) -> DataFrame:
+    """The ``limit`` rows with the smallest ``key``, a whole number, without ordering the others.
+
+    Rows are counted per stretch of ``span`` keys. Only the stretch in which the
+    limit falls is ordered, to find the last key; the rest is a plain filter.
+    Of rows tied at the last key, as many as fit are kept.
+    """
+    if limit < 1:
+        return df.where(F.lit(False))
+    stretch = F.floor(F.col(key) / span)
+    running = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(stretch.alias("stretch")).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "before", F.coalesce(F.sum("n").over(running), F.lit(0)))
+    last = counts.where((F.col("before") < limit) & (F.col("before") + F.col("n") >= limit)).first()
+    if last is None:
+        return df
+    within = df.where(stretch == last.stretch).groupBy(key).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "before", F.coalesce(F.sum("n").over(Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    left = limit - last.before
+    end = within.where((F.col("before") < left) & (F.col("before") + F.col("n") >= left)).first()
+    if end.before + end.n == left:
+        return df.where(F.col(key) <= end[key])
+    return df.where(F.col(key) < end[key]).unionByName(df.where(F.col(key) == end[key]).limit(left - end.before))
+
+
 def with_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
                   partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n following ``order``, which should be a total order.

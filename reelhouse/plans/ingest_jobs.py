@@ -20,7 +20,7 @@ from reelhouse.operators import catalog_table as ptable
 from reelhouse.operators import outcomes as oops
 from reelhouse.operators import runs as rops
 from reelhouse.operators import sketches
-from reelhouse.operators.ordering import with_sequence
+from reelhouse.operators.ordering import first_in_order
 from reelhouse.schemas import ATTEMPT_COLUMNS, BATCH_SIZE, ID_LIMIT
 from reelhouse.session import materialize, work_dir
 from reelhouse.ingest.run import store_products
@@ -57,8 +57,7 @@ def valid_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_block(spark: SparkSession, data_dir: str, offset: int = 0, limit: int = ID_LIMIT) -> DataFrame:
     """Valid ids from line ``offset`` on, the first ``limit`` of them in line order."""
     lines = _t(spark, data_dir, "product_id_lines").where(F.col("line_no") >= offset)
-    numbered = with_sequence(valid_lines(lines), [F.col("line_no")], "_n")
-    return numbered.where(F.col("_n") <= limit).select("line_no", "pid")
+    return first_in_order(valid_lines(lines), "line_no", limit)
 
 
 def _completed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from reelhouse.functions.ids import line_id
 from reelhouse.ingest.run import store_products
 from reelhouse.operators import batches as bops
 from reelhouse.operators import outcomes as oops
-from reelhouse.operators.ordering import with_sequence
+from reelhouse.operators.ordering import first_in_order, with_sequence
 from reelhouse.schemas import ATTEMPT_SCHEMA, BATCH_FILE_SCHEMA, ID_LINE_SCHEMA, LEDGER_SCHEMA
 from reelhouse.sources.batch_store import read_batch_store
 
@@ -35,6 +35,14 @@ def test_id_block_offset_counts_lines_limit_counts_ids(spark):
     assert [r.pid for r in numbered.where("n <= 2").orderBy("line_no").collect()] == [7, 10]
 
 
+def test_first_rows_in_order_are_exact(spark):
+    keys = [0, 3, 3, 3, 7, 8, 20, 21, 21, 40]
+    rows = spark.createDataFrame([(k,) for k in keys], "k long")
+    for limit in (0, 1, 2, 3, 4, 5, 8, 9, 10, 11):
+        got = sorted(r.k for r in first_in_order(rows, "k", limit, span=5).collect())
+        assert got == keys[:limit], limit
+
+
 def test_pending_ids_keep_repeats(spark):
     parsed = id_lines(spark).select("line_no", line_id(F.col("line")).alias("pid")).where("pid is not null")
     completed = spark.createDataFrame([(7,)], "pid long")

@@ -160,6 +160,25 @@ def test_block_stream_crawls_each_block_once_across_restarts(spark, scratch):
     assert stats == [(1, 3), (2, 3)]
 
 
+def test_id_file_is_crawled_in_blocks_and_resumed(spark, scratch):
+    from reelhouse.ingest.run import crawl_id_file
+
+    os.makedirs(scratch, exist_ok=True)
+    path, out = f"{scratch}/ids.csv", f"{scratch}/crawl"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("id,slug\n1,a\nbad,x\n2,b\n3,c\n2,b\n4,d\n")
+    files, ledger = spark.createDataFrame([], BATCH_FILE_SCHEMA), spark.createDataFrame([], LEDGER_SCHEMA)
+
+    def crawl():
+        stats = crawl_id_file(spark, path, files, ledger, fake_transport(), out, block_size=2, wait_scale=0.0)
+        return sorted((r.run_id, r.completed_on_start, r.to_process) for r in stats.collect())
+
+    assert crawl() == [(1, 0, 2), (2, 2, 1), (3, 3, 1)]
+    assert crawl() == [(1, 0, 2), (2, 2, 1), (3, 3, 1)]  # finished blocks are not crawled again
+    stored = sorted(e["id"] for r in read_batch_store(spark, f"{out}/store", "run_id").collect() for e in json.loads(r.content))
+    assert stored == [1, 2, 4]
+
+
 def test_incremental_outcome_counts_follow_late_attempts_across_restarts(spark, scratch):
     src, ck, table, counts = (f"{scratch}/{n}" for n in ("src", "ck", "table", "counts"))
     write_files(spark, src, [[attempt(1, 1, 1, 500), attempt(3, 2, 1, 404), attempt(3, 2, 1, 404)]])
