@@ -155,13 +155,14 @@ def run_crawl(spark: SparkSession, lines: DataFrame, batch_files: DataFrame, led
               transport: Callable[[], Transport], out_dir: str, run_id: int,
               url_template: str = DEFAULT_URL_TEMPLATE, concurrency: int = 50,
               max_attempts: int = MAX_ATTEMPTS, batch_size: int = BATCH_SIZE,
-              side: DataFrame | None = None, wait_scale: float = 1.0) -> DataFrame:
+              side: DataFrame | None = None, wait_scale: float = 1.0, keep_stats: bool = False) -> DataFrame:
     """One whole crawl run; returns its statistics row.
 
     Writes below ``out_dir``: ``attempts`` (the attempt table), ``store``
     (touched batch files, versioned by run), ``ledger`` (404 and FAIL rows,
     by run) and ``run_stats``. The stats table is overwritten by a first run
-    (no stored batches yet) and extended by later ones. ``batch_files`` and
+    (no stored batches yet) and extended by later ones; with ``keep_stats`` it is
+    always extended, as a crawl in several blocks needs. ``batch_files`` and
     ``ledger`` must describe the state before this run, so that a replayed
     run computes the same placement and rewrites the same files.
     """
@@ -186,12 +187,9 @@ def run_crawl(spark: SparkSession, lines: DataFrame, batch_files: DataFrame, led
              F.lit((finished - started).total_seconds()).alias("seconds"), "ok", "fail", "not_found", "pending",
              F.lit(run_id).cast("long").alias("run_id"))
     rp = bops.resume_point(batch_files, batch_size).first()
-    first_run = rp.next_batch == 1 and rp.fill == 0
-    writer = stats.write.partitionBy("run_id")
-    if first_run:
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{out_dir}/run_stats")
-    else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{out_dir}/run_stats")
+    anew = rp.next_batch == 1 and rp.fill == 0 and not keep_stats
+    (stats.write.mode("overwrite").option("partitionOverwriteMode", "static" if anew else "dynamic")
+     .partitionBy("run_id").parquet(f"{out_dir}/run_stats"))
     return spark.read.parquet(f"{out_dir}/run_stats").where(F.col("run_id") == run_id).select(
         "run_id", "completed_on_start", "to_process", "seconds", "ok", "fail", "not_found", "pending")
 
@@ -235,5 +233,5 @@ def crawl_id_file(spark: SparkSession, path: str, batch_files: DataFrame, ledger
     for run_id in range(done + 1, (lines.agg(F.max("block")).first()[0] or 0) + 1):
         files, rows = state_before(spark, batch_files, ledger, out_dir, run_id)
         run_crawl(spark, lines.where(F.col("block") == run_id).drop("block"), files, rows, transport, out_dir, run_id,
-                  **options)
+                  keep_stats=True, **options)
     return stats()

@@ -71,19 +71,19 @@ def _pick(list_col: str, attempt_id: Column, field: str) -> Column:
 
 
 def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
-                   keep_body: bool = False) -> DataFrame:
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per fetch_id with its settled status (null while pending).
 
     Columns: fetch_id, run_id, pid, status, decided_attempt, decided_id,
     last_attempt, last_kind, last_wait_code, last_header_secs,
-    last_recorded_at (latest recorded_at of any attempt), and, with
-    ``keep_body``, the deciding body and requested_at of OK fetches.
+    last_recorded_at (latest recorded_at of any attempt), and the columns of
+    ``attempts`` named in ``keep``, taken from the deciding attempt of OK fetches.
 
     The main aggregation keeps only fixed-width values per attempt slot (the
     exception class as a 64-bit hash), so Spark plans it as a hash aggregation
     with partial aggregation. Class names come from a dictionary with one row
-    per class. OK bodies, which are text, are gathered per fetch from just the
-    OK rows and joined on fetch_id; both sides are partitioned by fetch_id.
+    per class. Kept columns, which may be text, are gathered per fetch from just
+    the OK rows and joined on fetch_id; both sides are partitioned by fetch_id.
     """
     # Attempts outside 1..max_attempts fill no slot, so their fetch stays pending.
     v = attempt_view(attempts)
@@ -123,7 +123,9 @@ def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
          .withColumn("last_kind", at("k", F.col("last_attempt")).cast("int"))
          .withColumn("last_wait_code", at("w", F.col("last_attempt")).cast("int"))
          .withColumn("last_header_secs", at("h", F.col("last_attempt")).cast("double"))
-         .withColumn("last_exc_hash", last_exc)
+         # Fetches without an exception get a key of their own that meets no class, so they
+         # stay spread over all tasks of the join below.
+         .withColumn("last_exc_hash", F.coalesce(last_exc, F.xxhash64("fetch_id")))
          .withColumn("exhausted", F.col(f"id{max_attempts}").isNotNull()))
 
     # Exception class names form a small vocabulary: a dictionary from hash to name,
@@ -142,16 +144,13 @@ def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
     g = g.withColumn("status", status)
     cols = ["fetch_id", "run_id", "pid", "status", "decided_attempt", "decided_id", "last_attempt",
             "last_kind", "last_wait_code", "last_header_secs", "last_recorded_at"]
-    if keep_body:
+    if keep:
         # Every OK attempt answered 200 without an error; the deciding one is picked by attempt_id.
         ok_like = (F.col("http_status") == 200) & F.col("error_type").isNull() & F.col("attempt").between(1, max_attempts)
-        bodies = _per_fetch_list(attempts.where(ok_like).select("fetch_id", "attempt_id", "body", "requested_at"),
-                                 ["body", "requested_at"])
-        g = (g.join(bodies.withColumnRenamed("_list", "_bodies"), "fetch_id", "left")
-             .withColumn("body", F.when(F.col("status") == "OK", _pick("_bodies", F.col("decided_id"), "body")))
-             .withColumn("requested_at",
-                         F.when(F.col("status") == "OK", _pick("_bodies", F.col("decided_id"), "requested_at"))))
-        cols += ["body", "requested_at"]
+        answers = _per_fetch_list(attempts.where(ok_like), list(keep))
+        g = g.join(answers, "fetch_id", "left").withColumns(
+            {c: F.when(F.col("status") == "OK", _pick("_list", F.col("decided_id"), c)) for c in keep})
+        cols += keep
     return g.select(*cols)
 
 
@@ -180,7 +179,7 @@ def route_outcomes(outcomes: DataFrame) -> DataFrame:
 
 def extract_products(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """The six product fields of every OK fetch, from its deciding body."""
-    s = settle_fetches(attempts, max_attempts, keep_body=True).where(F.col("status") == "OK")
+    s = settle_fetches(attempts, max_attempts, keep=("body", "requested_at")).where(F.col("status") == "OK")
     p = product_struct(parse_json(F.col("body")))
     return s.select("fetch_id", "pid", "run_id", "requested_at", p.alias("p")).select(
         "fetch_id", "pid", "run_id", "requested_at", "p.*")

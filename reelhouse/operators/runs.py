@@ -27,8 +27,10 @@ def ranked_runs(runs: DataFrame) -> DataFrame:
 def run_summary(runs: DataFrame, attempts: DataFrame, batch_files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per run: ids completed at its start, fetches, elapsed seconds and outcome counts."""
     ranked = ranked_runs(runs).select("run_id", "started_at", "finished_at", "run_rank")
-    # One settlement serves both the status counts and the ids of OK bodies.
-    settled = settle_fetches(attempts, keep_body=True)
+    # One settlement serves both the status counts and the ids of OK bodies. The id is
+    # read before the shuffle, so that no body is moved.
+    with_id = attempts.withColumn("body_id", integer_field(parse_json(F.col("body")), "id"))
+    settled = settle_fetches(with_id, keep=("body_id",))
     statuses = settled.select("fetch_id", "run_id", "pid", F.coalesce("status", F.lit(PENDING)).alias("status"))
     per_run = statuses.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("to_process"),
@@ -39,8 +41,7 @@ def run_summary(runs: DataFrame, attempts: DataFrame, batch_files: DataFrame, le
     )
     # Ids finished by each run: the stored id of OK bodies, the pid of 404 and FAIL.
     run_rank = ranked.select("run_id", "run_rank")
-    body_id = integer_field(parse_json(F.col("body")), "id")
-    ok_ids = (settled.where(F.col("status") == "OK").select("run_id", body_id.alias("pid"))
+    ok_ids = (settled.where(F.col("status") == "OK").select("run_id", F.col("body_id").alias("pid"))
               .where(F.col("pid").isNotNull()))
     failed_ids = statuses.where((F.col("status") == "404") | F.col("status").startswith("FAIL (")).select("run_id", "pid")
     finished = ok_ids.unionByName(failed_ids).join(run_rank, "run_id").select("pid", "run_rank")

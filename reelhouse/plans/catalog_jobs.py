@@ -19,7 +19,7 @@ from reelhouse.operators import sketches
 from reelhouse.schemas import FILM_COLUMNS, FILM_SCHEMA, REVENUE
 from reelhouse.session import work_dir
 from reelhouse.sources.catalog_csv import read_csv, write_csv
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,18 @@ def load_typed_export(spark: SparkSession, export_path: str, out_dir: str | None
     return write_typed(spark, raw, out_dir or work_dir(spark, "load_typed_export"))
 
 
+def import_export(spark: SparkSession, export_path: str, data_dir: str, sep: str = ",") -> DataFrame:
+    """Store a catalogue CSV export as the table in ``data_dir`` that every catalogue job reads.
+
+    Values may span lines, so one task reads each CSV file. That happens once,
+    here; the jobs then read the stored table in parallel. An existing table is
+    never replaced.
+    """
+    rows = read_csv(spark, export_path, FILM_SCHEMA, sep)
+    rows.write.mode("errorifexists").parquet(table_path(data_dir, "film_rows"))
+    return films(spark, data_dir)
+
+
 def movies_by_release_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write dated rows newest first as CSV; return them with their position."""
     out = out_dir or work_dir(spark, "movies_by_release_date")

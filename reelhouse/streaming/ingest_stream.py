@@ -31,7 +31,7 @@ def ingest_blocks(lines: DataFrame, batch_files: DataFrame, ledger: DataFrame,
         run_id = batch_id + 1
         files, rows = state_before(spark, batch_files, ledger, out_dir, run_id)
         run_crawl(spark, block, files, rows, transport, out_dir, run_id, url_template, concurrency,
-                  side=side, wait_scale=wait_scale)
+                  side=side, wait_scale=wait_scale, keep_stats=True)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer

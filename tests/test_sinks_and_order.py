@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import Window
@@ -91,7 +92,6 @@ def test_sorted_csv_part_files_follow_positions(spark, data_root, scratch):
     import csv
     import glob
     import io
-    import os
 
     from reelhouse.plans.catalog_jobs import movies_by_release_date
 
@@ -154,8 +154,6 @@ def test_sequence_is_dense_with_many_shuffle_partitions(spark):
 
 
 def test_export_loads_to_the_same_typed_table(spark, data_root, scratch):
-    import os
-
     from reelhouse.operators.catalog import typed_catalog
     from reelhouse.plans.catalog_jobs import films, load_typed_export
     from reelhouse.sources.catalog_csv import convert_delimiter
@@ -168,6 +166,16 @@ def test_export_loads_to_the_same_typed_table(spark, data_root, scratch):
     assert as_multiset(typed) == as_multiset(typed_catalog(raw))
 
 
+def test_catalogue_jobs_answer_from_an_imported_export(spark, data_root, scratch):
+    from reelhouse.plans import catalog_jobs as jobs
+
+    source, own = os.path.join(data_root, "odd"), f"{scratch}/tables"
+    write_csv(jobs.films(spark, source), f"{scratch}/export")
+    jobs.import_export(spark, f"{scratch}/export", own)
+    for job in (jobs.top_profit, jobs.total_revenue, jobs.top_director, jobs.genre_counts, jobs.movies_by_release_date):
+        assert as_multiset(job(spark, own)) == as_multiset(job(spark, source))
+
+
 def test_export_columns_are_taken_by_position(spark, scratch):
     path = f"{scratch}/foreign.csv"
     # A made-up export whose header names differ from the library's column names.

@@ -179,6 +179,18 @@ def test_id_file_is_crawled_in_blocks_and_resumed(spark, scratch):
     assert stored == [1, 2, 4]
 
 
+def test_blocks_without_any_product_keep_their_statistics(spark, scratch):
+    from reelhouse.ingest.run import crawl_id_file
+
+    os.makedirs(scratch, exist_ok=True)
+    with open(f"{scratch}/ids.csv", "w", encoding="utf-8") as f:
+        f.write("id,slug\n3,c\n1,a\n2,b\n")  # the made-up service has no product 3
+    files, ledger = spark.createDataFrame([], BATCH_FILE_SCHEMA), spark.createDataFrame([], LEDGER_SCHEMA)
+    stats = crawl_id_file(spark, f"{scratch}/ids.csv", files, ledger, fake_transport(), f"{scratch}/crawl", block_size=1,
+                          wait_scale=0.0)
+    assert sorted((r.run_id, r.ok, r.not_found + r.fail) for r in stats.collect()) == [(1, 0, 1), (2, 1, 0), (3, 1, 0)]
+
+
 def test_incremental_outcome_counts_follow_late_attempts_across_restarts(spark, scratch):
     src, ck, table, counts = (f"{scratch}/{n}" for n in ("src", "ck", "table", "counts"))
     write_files(spark, src, [[attempt(1, 1, 1, 500), attempt(3, 2, 1, 404), attempt(3, 2, 1, 404)]])
