@@ -46,7 +46,7 @@ def seeds(hashes: np.ndarray, mask: str, number: int) -> np.ndarray:
 def _emit(filter_words: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, block in W.blocks(batch["text"], lower=True):
+            for lo, hi, block in W.blocks(batch["text"]):
                 starts, ends, first = block.pieces(W.NOT_WORDLIKE)
                 hashes, owner = block.hashes(starts, ends), W.owners(first)
                 for number, mask in enumerate(MASKS):
@@ -66,7 +66,8 @@ def _emit(filter_words: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]
 
 def _seed_rows(rows: DataFrame, filter_words: np.ndarray | None) -> DataFrame:
     kind = dict(rows.dtypes)["doc_id"]
-    return rows.mapInArrow(_emit(filter_words), f"id {kind}, place long, mask int, seed long")
+    return rows.withColumn("text", F.lower("text")).mapInArrow(
+        _emit(filter_words), f"id {kind}, place long, mask int, seed long")
 
 
 def _filter(seeds_: DataFrame) -> np.ndarray:
@@ -87,7 +88,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
 
     ``n_equal`` words are proven equal between word ``start`` (from 0) and word
     ``end`` (exclusive) of the document; they make up at least ``min_share`` of
-    it. Words are runs of letters and digits, without regard to ASCII case.
+    it. Words are runs of letters and digits, without regard to case.
     Null texts and texts shorter than a mask share nothing. Repeated rows count
     once; empty tables give an empty result.
     """

@@ -107,7 +107,7 @@ def test_outliers_are_rejected_among_peers(spark):
 
 
 def test_benchmark_passages_survive_exchanged_words(spark):
-    item = [f"term{i}" for i in range(40)]
+    item = [f"thé{i}" for i in range(40)]
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
     texts = ["start " + " ".join(item) + " end", " ".join(changed).upper(), " ".join(item[:9]), "nothing of it"]
     tests = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "short")], "item_id long, text string")
