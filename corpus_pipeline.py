@@ -23,8 +23,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard.linked_groups(docs)
+    """Keep the document with the smallest id of each group that shares 80% of its runs of five words."""
+    groups = jaccard.linked_groups(docs, size=5, percent=80)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 

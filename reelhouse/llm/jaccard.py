@@ -21,7 +21,7 @@ decide, so the result is that of comparing all documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,12 @@ from reelhouse.llm.components import components
 from reelhouse.llm.tables import likely_among, text_rows
 from reelhouse.session import materialize
 
-SHINGLE = 3
-PERCENT = 90
 SPARE_PARTS = 2
 SKETCH_WORDS = 8
 # Reading one shingle of a listed set again costs about as much as one more key.
 SCAN_COST = 1.0
 _U = np.uint64
+Batches = Iterator[pa.RecordBatch]
 
 
 def most_apart(larger: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -104,19 +103,22 @@ def _set_ids(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return W.mix(_sums(W.mix(values), edges) + np.diff(edges).astype(_U))
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = 64 * SKETCH_WORDS
-    for batch in batches:
-        for lo, hi, block in W.blocks(batch["text"], lower=True):
-            values, edges = shingle_sets(block, SHINGLE)
-            owner, n = W.owners(edges), len(block)
-            odd = np.bincount(owner * bits + (values >> _U(32)).astype(np.int64) % bits, minlength=n * bits) & 1
-            sketch = np.packbits(odd.astype(np.uint8).reshape(n, bits), axis=1).view(np.int64)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"].slice(lo, hi - lo), "text_key": batch["text_key"].slice(lo, hi - lo),
-                "n_shingles": np.diff(edges),
-                "set_id": _set_ids(values, edges).view(np.int64),
-                **{f"s{i}": np.ascontiguousarray(sketch[:, i]) for i in range(SKETCH_WORDS)}})
+def _describe(size: int) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        bits = 64 * SKETCH_WORDS
+        for batch in batches:
+            for lo, hi, block in W.blocks(batch["text"], lower=True):
+                values, edges = shingle_sets(block, size)
+                owner, n = W.owners(edges), len(block)
+                odd = np.bincount(owner * bits + (values >> _U(32)).astype(np.int64) % bits, minlength=n * bits) & 1
+                sketch = np.packbits(odd.astype(np.uint8).reshape(n, bits), axis=1).view(np.int64)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch["doc_id"].slice(lo, hi - lo), "text_key": batch["text_key"].slice(lo, hi - lo),
+                    "n_shingles": np.diff(edges),
+                    "set_id": _set_ids(values, edges).view(np.int64),
+                    **{f"s{i}": np.ascontiguousarray(sketch[:, i]) for i in range(SKETCH_WORDS)}})
+
+    return run
 
 
 def _part_keys(values: np.ndarray, edges: np.ndarray, sizes: np.ndarray, percent: int,
@@ -155,70 +157,79 @@ def _subsets(values: np.ndarray, edges: np.ndarray, chosen: np.ndarray) -> tuple
     return values[keep], np.concatenate([[0], np.cumsum(np.diff(edges)[chosen])])
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(size: int, percent: int) -> Callable[[Batches], Batches]:
     """The keys of each different set of a task, once."""
-    limit = light_limit(PERCENT)
-    done: set[int] = set()
-    for batch in batches:
-        for _, _, block in W.blocks(batch["text"], lower=True):
-            values, edges = shingle_sets(block, SHINGLE)
-            ids = _set_ids(values, edges)
-            new = np.zeros(len(ids), bool)
-            new[np.unique(ids, return_index=True)[1]] = True
-            new &= np.fromiter((i not in done for i in ids.tolist()), bool, len(ids))
-            done.update(ids[new].tolist())
-            values, edges = _subsets(values, edges, new)
-            sizes, ids = np.diff(edges), ids[new]
-            light = (sizes > 0) & (sizes <= limit)
-            heavy = sizes * 100 >= PERCENT * (limit + 1)  # light sets near the boundary also meet heavy ones
-            out = []
-            if light.any():
-                of, key = _subset_keys(*_subsets(values, edges, light))
-                out.append((ids[light][of], key))
-            if heavy.any():
-                ends = size_bands(PERCENT)
-                # Only sets near the end of their band can link with larger ones of the next.
-                near_end = heavy & (100 * sizes >= PERCENT * (ends[np.searchsorted(ends, sizes)] + 1))
-                for shift, chosen in enumerate((heavy, near_end)):
-                    of, key = _part_keys(*_subsets(values, edges, chosen), sizes[chosen], PERCENT, shift)
-                    out.append((ids[chosen][of], key))
-            for set_id, key in out:
-                yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "set_id": set_id.view(np.int64)})
-
-
-def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-        for _, _, block in W.blocks(texts, lower=True):
-            values, edges = shingle_sets(block, SHINGLE)
-            yield from (values[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True))
-
-    for batch in batches:
-        ok = np.zeros(batch.num_rows, bool)
-        for i, (a, b) in enumerate(zip(sets(batch["text_a"]), sets(batch["text_b"]), strict=True)):
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            ok[i] = 100 * both >= PERCENT * (len(a) + len(b) - both)
-        yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"]}).filter(pa.array(ok))
-
-
-def _may_link(a: str, b: str) -> Column:
+    limit = light_limit(percent)
+
+    def run(batches: Batches) -> Batches:
+        done: set[int] = set()
+        for batch in batches:
+            for _, _, block in W.blocks(batch["text"], lower=True):
+                values, edges = shingle_sets(block, size)
+                ids = _set_ids(values, edges)
+                new = np.zeros(len(ids), bool)
+                new[np.unique(ids, return_index=True)[1]] = True
+                new &= np.fromiter((i not in done for i in ids.tolist()), bool, len(ids))
+                done.update(ids[new].tolist())
+                values, edges = _subsets(values, edges, new)
+                sizes, ids = np.diff(edges), ids[new]
+                light = (sizes > 0) & (sizes <= limit)
+                heavy = sizes * 100 >= percent * (limit + 1)  # light sets near the boundary also meet heavy ones
+                out = []
+                if light.any():
+                    of, key = _subset_keys(*_subsets(values, edges, light))
+                    out.append((ids[light][of], key))
+                if heavy.any():
+                    ends = size_bands(percent)
+                    # Only sets near the end of their band can link with larger ones of the next.
+                    near_end = heavy & (100 * sizes >= percent * (ends[np.searchsorted(ends, sizes)] + 1))
+                    for shift, chosen in enumerate((heavy, near_end)):
+                        of, key = _part_keys(*_subsets(values, edges, chosen), sizes[chosen], percent, shift)
+                        out.append((ids[chosen][of], key))
+                for set_id, key in out:
+                    yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "set_id": set_id.view(np.int64)})
+
+    return run
+
+
+def _overlap(size: int, percent: int) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        def sets(texts: pa.Array) -> Iterator[np.ndarray]:
+            for _, _, block in W.blocks(texts, lower=True):
+                values, edges = shingle_sets(block, size)
+                yield from (values[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True))
+
+        for batch in batches:
+            ok = np.zeros(batch.num_rows, bool)
+            for i, (a, b) in enumerate(zip(sets(batch["text_a"]), sets(batch["text_b"]), strict=True)):
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                ok[i] = 100 * both >= percent * (len(a) + len(b) - both)
+            yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"]}).filter(pa.array(ok))
+
+    return run
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes and sketches of two sets leave room for a link."""
     apart = sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(1, SKETCH_WORDS)),
                 F.bit_count(F.col(f"{a}.s0").bitwiseXOR(F.col(f"{b}.s0"))))
     small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    return (100 * small >= PERCENT * large) & (
-        apart * (100 + PERCENT) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - PERCENT))
+    return (100 * small >= percent * large) & (
+        apart * (100 + percent) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose texts reach the threshold."""
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_overlap, "a long, b long")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_overlap(size, percent), "a long, b long")
 
 
-def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3,
+                  percent: int = 90) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
+    Two texts link when they share at least ``percent`` of their shingles of ``size`` words.
     Words are compared without regard to ASCII case. Null texts and texts
     without words have no shingles and link with nothing. Repeated rows come
     back once each with the same result; an empty table gives an empty one.
@@ -227,7 +238,7 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = text_rows(docs, id_col, text_col).withColumn("text_key", F.xxhash64("text"))
     sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
     kind = dict(rows.dtypes)["doc_id"]
-    described = materialize(rows.mapInArrow(_describe, f"doc_id {kind}, text_key long, n_shingles long, set_id long, "
+    described = materialize(rows.mapInArrow(_describe(size), f"doc_id {kind}, text_key long, n_shingles long, set_id long, "
                                             + ", ".join(f"{s} long" for s in sketch)), "shingle-sets")
     full = described.where("n_shingles > 0")
     sets = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min_by("text_key", "doc_id").alias("text_key"),
@@ -238,7 +249,7 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Lists that hold at least two different sets, each set with the number of such lists it is in.
     # A task sends each set once, however many copies it has read, so copies don't gather at a key.
     of_key = Window.partitionBy("key")
-    listed = rows.select("text").mapInArrow(_keys, "key long, set_id long").withColumns(
+    listed = rows.select("text").mapInArrow(_keys(size, percent), "key long, set_id long").withColumns(
         {"low": F.min("set_id").over(of_key), "high": F.max("set_id").over(of_key)})
     listed = materialize(listed.where("low <> high").select("key", "set_id").distinct(), "inverted-lists")
     degree = listed.groupBy("set_id").agg(F.count(F.lit(1)).alias("degree"))
@@ -253,8 +264,8 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
     known = candidates.select("set_id", "n", *sketch)
     stars = stars.join(known.alias("x"), F.col("a") == F.col("x.set_id")).join(
-        known.alias("y"), F.col("b") == F.col("y.set_id")).where(_may_link("x", "y")).select("a", "b")
-    links = materialize(_confirmed(stars, texts), "star-links")
+        known.alias("y"), F.col("b") == F.col("y.set_id")).where(_may_link("x", "y", percent)).select("a", "b")
+    links = materialize(_confirmed(stars, texts, size, percent), "star-links")
     roots = components(links)
 
     # Sets of one list that are still apart.
@@ -267,9 +278,9 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     apart = placed.join(open_keys.select("key"), "key").join(known, "set_id")
     apart = materialize(apart, "sets-apart")
     x, y = apart.alias("x"), apart.alias("y")
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & _may_link("x", "y"))
+    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & _may_link("x", "y", percent))
     rest = rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    more = _confirmed(rest, texts)
+    more = _confirmed(rest, texts, size, percent)
     roots = components(links.unionByName(more))
 
     groups = rooted(sets.select("set_id", "doc_id"), roots)

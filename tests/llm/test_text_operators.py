@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelhouse.llm import (
     arrow_tokens, bytepair, components, compression, decontamination, html_text, jaccard, language, outliers, passages, secrets,
 )
@@ -39,22 +40,31 @@ def near_copies(seed=1, bases=12, copies=9):
     return out
 
 
-def test_near_duplicate_groups_match_all_pairs(spark):
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+def test_near_duplicate_groups_match_all_pairs(spark, size, percent):
     texts = near_copies() + ["", None, "A b", "a B", "x"]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.linked_groups(docs_of(spark, texts)).collect()}
+    groups = jaccard.linked_groups(docs_of(spark, texts), size=size, percent=percent)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in groups.collect()}
     sets = []
     for t in texts:
         w = WORD.findall((t or "").lower())
-        sets.append(set(zip(w, w[1:], w[2:], strict=False)) if len(w) > 2 else {tuple(w)} if w else set())
+        sets.append({tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set())
     root = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+            if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_pipeline_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(words), " ".join([*words[:50], "other", *words[51:94]]), " ".join(words[:60])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs_of(spark, texts), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_different_texts_of_one_id_are_compared_each(spark):
     first, second = (" ".join(f"{c}{i}" for i in range(80)) for c in "ab")
     rows = [(1, first), (1, second), (2, first + " more"), (3, second + " more"), (4, "nothing like the others")]
