@@ -7,6 +7,10 @@ text's own size, and the compressed share itself (repetitive junk shrinks to
 almost nothing under either dictionary) go through a logistic curve fitted on
 other labelled texts, which makes the score a probability.
 
+A text is compressed in pieces of a few kilobytes, each with a fresh dictionary,
+and the sizes are added up. In one go, the later parts of a long text would be
+compressed with its own beginning, and the dictionaries would hardly count.
+
 The dictionaries and the curve are learned from at most ``sample_rows`` labelled
 texts per class; scoring reads every whole text and shuffles nothing.
 """
@@ -26,6 +30,7 @@ from reelhouse.llm import logistic
 from reelhouse.llm.tables import in_training_part, text_rows
 
 LEVEL = 3
+PIECE_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -51,6 +56,12 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=data, write_content_size=False, write_dict_id=False)
 
 
+def _pieces(data: bytes) -> list[bytes]:
+    """All of ``data`` in equal pieces of at most ``PIECE_BYTES``; one empty piece if there is none."""
+    size = -(-len(data) // max(1, -(-len(data) // PIECE_BYTES))) or 1
+    return [data[i:i + size] for i in range(0, len(data), size)] or [b""]
+
+
 def features(good: bytes, bad: bytes) -> Callable[[list[str | None]], np.ndarray]:
     """A function that gives each text its row of three features."""
     by_good, by_bad = _compressor(good), _compressor(bad)
@@ -59,8 +70,9 @@ def features(good: bytes, bad: bytes) -> Callable[[list[str | None]], np.ndarray
         out = np.zeros((len(texts), 3))
         for i, text in enumerate(texts):
             data = (text or "").encode()
-            n = len(data) + 16
-            a, b = len(by_good.compress(data)), len(by_bad.compress(data))
+            pieces = _pieces(data)
+            n = len(data) + 16 * len(pieces)
+            a, b = (sum(len(c.compress(p)) for p in pieces) for c in (by_good, by_bad))
             out[i] = 1.0, 10 * (b - a) / n, min(1.0, a / n)
         return out
 

@@ -151,6 +151,16 @@ def test_quality_and_language_are_learned(spark, data_root):
     assert guessed.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.97
 
 
+def test_every_part_of_a_long_text_counts_for_its_quality():
+    rnd = random.Random(3)
+    # Made-up texts: sentences of one vocabulary are good, those of the other bad.
+    good, bad = ([" ".join(rnd.choices([f"{c}{i * 7919}" for i in range(900)], k=40)) for _ in range(400)] for c in ("g", "b"))
+    of = compression.features(*("\n".join(part[:200]).encode() for part in (good, bad)))
+    short, long = of(["\n".join(bad[200:210]), "\n".join(bad[200:])])
+    assert short[1] < 0 and long[1] < 0.8 * short[1]
+    assert b"".join(compression._pieces(b"abc" * 5000)) == b"abc" * 5000
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     import pandas as pd
 
