@@ -4,8 +4,9 @@ A mask is laid over every place of a text and hashes only some of the words
 below it, so two passages still meet when words at the other places were
 exchanged. Test items and training documents are hashed with the same masks and
 joined on the hash. Every hit proves some word pairs equal; hits of one document
-and item at the same shift are put together, and the overlap counts if enough of
-its words are proven equal.
+and item at the same shift are put together. Their longest stretch in which enough
+of the words are proven equal counts as the overlap, so a copied part is found
+whatever lies between it and other parts.
 
 The items' hashes also set bits in a filter of fixed size, whatever the number
 of items. It is sent to all tasks, so that documents emit only hashes that may
@@ -81,6 +82,30 @@ def _filter(seeds_: DataFrame) -> np.ndarray:
     return out
 
 
+def longest_stretch(places: np.ndarray, min_share: float) -> tuple[int, int]:
+    """First and last index of the most sorted ``places`` that are ``min_share`` of all they span."""
+    rank = np.arange(len(places))
+    # A stretch from i to j is dense enough if ahead[i] <= ahead[j] + 1 - min_share.
+    ahead = rank - min_share * places
+    begin = np.searchsorted(-np.minimum.accumulate(ahead), -(ahead + 1 - min_share + 1e-9))
+    last = len(places) - 1 - int(np.argmax((rank - begin)[::-1]))
+    return int(begin[last]), last
+
+
+def _stretches(min_share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = np.zeros(batch.num_rows, np.int32)
+            start, end = np.zeros((2, batch.num_rows), np.int64)
+            for i, proven in enumerate(batch["proven"]):
+                places = np.sort(proven.values.to_numpy(zero_copy_only=False))
+                a, b = longest_stretch(places, min_share)
+                size[i], start[i], end[i] = b - a + 1, places[a], places[b] + 1
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "item_id": batch["item_id"], "n_equal": size, "start": start, "end": end})
+    return run
+
+
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_id_col: str = "item_id", item_text_col: str = "text", min_equal: int = 10,
                  min_share: float = 0.6) -> DataFrame:
@@ -101,9 +126,10 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     places = F.array(*[F.array(*[F.lit(i) for i in _places(m)]) for m in MASKS])
     proven = F.array_distinct(F.flatten(F.transform(
         "hits", lambda h: F.transform(places[h["mask"]], lambda i: h["place"] + i))))
-    spans = at.select("doc_id", "item_id", proven.alias("proven")).select(
-        "doc_id", "item_id", F.size("proven").alias("n_equal"), F.array_min("proven").alias("start"),
-        (F.array_max("proven") + 1).alias("end"))
-    enough = (F.col("n_equal") >= min_equal) & (F.col("n_equal") >= min_share * (F.col("end") - F.col("start")))
+    kinds = dict(at.dtypes)
+    spans = at.select("doc_id", "item_id", proven.alias("proven")).where(F.size("proven") >= min_equal).mapInArrow(
+        _stretches(min_share),
+        f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, n_equal int, start long, end long")
+    enough = F.col("n_equal") >= min_equal
     best = F.max(F.struct("n_equal", "start", "end")).alias("best")
     return spans.where(enough).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")

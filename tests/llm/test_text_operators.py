@@ -126,6 +126,25 @@ def test_benchmark_passages_survive_exchanged_words(spark):
     assert got[0, 7] == (1, 41, 40) and set(got) == {(0, 7), (1, 7)}
 
 
+def test_separate_parts_of_a_benchmark_item_are_found(spark):
+    item = [f"w{i}" for i in range(80)]
+    texts = [" ".join([*item[:20], *(f"own{i}" for i in range(40)), *item[60:]]), " ".join(item[:8] + ["x"] * 64 + item[72:])]
+    tests = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = [tuple(r) for r in decontamination.contaminated(docs_of(spark, texts), tests).collect()]
+    assert got == [(0, 7, 20, 60, 80)]
+
+
+def test_longest_stretch_matches_all_stretches():
+    rnd = random.Random(4)
+    for _ in range(300):
+        places = np.array(sorted(rnd.sample(range(60), rnd.randint(1, 40))))
+        share = rnd.choice([0.5, 0.6, 0.9, 1.0])
+        a, b = decontamination.longest_stretch(places, share)
+        dense = [(j - i + 1, i, j) for i in range(len(places)) for j in range(i, len(places))
+                 if j - i + 1 >= share * (places[j] - places[i] + 1) - 1e-9]
+        assert (b - a + 1, a, b) == max(dense)
+
+
 def test_secrets_are_found_and_told_apart_by_owner(spark):
     # Credentials made up for the test.
     example, own = "AKIA" + "Q7" * 8, "password: 'hunter2hunter2'"
