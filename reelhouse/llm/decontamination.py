@@ -6,7 +6,8 @@ exchanged. Test items and training documents are hashed with the same masks and
 joined on the hash. Every hit proves some word pairs equal; hits of one document
 and item at the same shift are put together. Their longest stretch in which enough
 of the words are proven equal counts as the overlap, so a copied part is found
-whatever lies between it and other parts.
+whatever lies between it and other parts. An item shorter than a mask is hashed
+whole and has to be copied whole.
 
 The items' hashes also set bits in a filter of fixed size, whatever the number
 of items. It is sent to all tasks, so that documents emit only hashes that may
@@ -28,6 +29,8 @@ from reelhouse.session import materialize
 
 # 1: the word counts, 0: it may differ.
 MASKS = ("11101101011", "11011100111", "10111011101")
+# For items shorter than those: every word counts.
+WHOLE = tuple("1" * n for n in range(1, min(map(len, MASKS))))
 FILTER_BITS = 24
 
 
@@ -44,16 +47,20 @@ def seeds(hashes: np.ndarray, mask: str, number: int) -> np.ndarray:
     return W.mix(total)
 
 
-def _emit(filter_words: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _emit(filter_words: np.ndarray | None, masks: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, block in W.blocks(batch["text"]):
                 starts, ends, first = block.pieces(W.NOT_WORDLIKE)
                 hashes, owner = block.hashes(starts, ends), W.owners(first)
-                for number, mask in enumerate(MASKS):
+                for number in masks:
+                    mask = (MASKS + WHOLE)[number]
                     seed = seeds(hashes, mask, number)
                     ok = W.inside(first, len(mask))
-                    if filter_words is not None:
+                    if filter_words is None:
+                        if number >= len(MASKS):
+                            ok &= np.diff(first)[owner[:len(ok)]] == len(mask)
+                    else:
                         slot = seed >> np.uint64(64 - FILTER_BITS)
                         word = filter_words[(slot >> np.uint64(6)).astype(np.int64)]
                         ok &= (word >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -65,10 +72,10 @@ def _emit(filter_words: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]
     return run
 
 
-def _seed_rows(rows: DataFrame, filter_words: np.ndarray | None) -> DataFrame:
+def _seed_rows(rows: DataFrame, filter_words: np.ndarray | None, masks: list[int]) -> DataFrame:
     kind = dict(rows.dtypes)["doc_id"]
     return rows.withColumn("text", F.lower("text")).mapInArrow(
-        _emit(filter_words), f"id {kind}, place long, mask int, seed long")
+        _emit(filter_words, masks), f"id {kind}, place long, mask int, seed long")
 
 
 def _filter(seeds_: DataFrame) -> np.ndarray:
@@ -102,7 +109,8 @@ def _stretches(min_share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 a, b = longest_stretch(places, min_share)
                 size[i], start[i], end[i] = b - a + 1, places[a], places[b] + 1
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "item_id": batch["item_id"], "n_equal": size, "start": start, "end": end})
+                "doc_id": batch["doc_id"], "item_id": batch["item_id"], "whole": batch["whole"],
+                "n_equal": size, "start": start, "end": end})
     return run
 
 
@@ -114,22 +122,26 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     ``n_equal`` words are proven equal between word ``start`` (from 0) and word
     ``end`` (exclusive) of the document; they make up at least ``min_share`` of
     it. Words are runs of letters and digits, without regard to case.
-    Null texts and texts shorter than a mask share nothing. Repeated rows count
-    once; empty tables give an empty result.
+    An item shorter than a mask must be there whole, even if it has fewer words
+    than ``min_equal``. Null texts share nothing. Repeated rows count once; empty
+    tables give an empty result.
     """
-    tests = materialize(_seed_rows(text_rows(items, item_id_col, item_text_col), None), "benchmark-seeds").distinct()
-    hits = _seed_rows(text_rows(docs, id_col, text_col), _filter(tests))
+    every = list(range(len(MASKS + WHOLE)))
+    tests = materialize(_seed_rows(text_rows(items, item_id_col, item_text_col), None, every), "benchmark-seeds").distinct()
+    used = sorted(r["mask"] for r in tests.select("mask").distinct().collect())
+    hits = _seed_rows(text_rows(docs, id_col, text_col), _filter(tests), used)
     tests = tests.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "seed")
     at = hits.join(tests, "seed").groupBy(F.col("id").alias("doc_id"), "item_id",
                                           (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.collect_set(F.struct("place", "mask")).alias("hits"))
-    places = F.array(*[F.array(*[F.lit(i) for i in _places(m)]) for m in MASKS])
+        F.collect_set(F.struct("place", "mask")).alias("hits"), (F.max("mask") >= len(MASKS)).alias("whole"))
+    places = F.array(*[F.array(*[F.lit(i) for i in _places(m)]) for m in MASKS + WHOLE])
     proven = F.array_distinct(F.flatten(F.transform(
         "hits", lambda h: F.transform(places[h["mask"]], lambda i: h["place"] + i))))
     kinds = dict(at.dtypes)
-    spans = at.select("doc_id", "item_id", proven.alias("proven")).where(F.size("proven") >= min_equal).mapInArrow(
-        _stretches(min_share),
-        f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, n_equal int, start long, end long")
-    enough = F.col("n_equal") >= min_equal
+    likely = at.select("doc_id", "item_id", "whole", proven.alias("proven")).where(
+        F.col("whole") | (F.size("proven") >= min_equal))
+    spans = likely.mapInArrow(_stretches(min_share), f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, "
+                              "whole boolean, n_equal int, start long, end long")
+    enough = F.col("whole") | (F.col("n_equal") >= min_equal)
     best = F.max(F.struct("n_equal", "start", "end")).alias("best")
     return spans.where(enough).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")

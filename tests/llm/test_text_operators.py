@@ -134,6 +134,14 @@ def test_separate_parts_of_a_benchmark_item_are_found(spark):
     assert got == [(0, 7, 20, 60, 80)]
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    texts = ["so Who wrote the Iliad? nobody", "who wrote the other Iliad", "one two three four five six seven eight nine ten", "wrote"]
+    items = [(1, "Who wrote the Iliad?"), (2, texts[2]), (3, texts[2] + " eleven"), (4, "")]
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    got = sorted(tuple(r) for r in decontamination.contaminated(docs_of(spark, texts), tests).collect())
+    assert got == [(0, 1, 4, 1, 5), (2, 2, 10, 0, 10)]
+
+
 def test_longest_stretch_matches_all_stretches():
     rnd = random.Random(4)
     for _ in range(300):
