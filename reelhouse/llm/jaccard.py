@@ -59,6 +59,22 @@ def size_bands(percent: int, top: int = 1 << 40) -> np.ndarray:
     return np.array(ends)
 
 
+def spare_parts(ends: np.ndarray, percent: int) -> np.ndarray:
+    """Parts of each band beyond those that must be equal: about as many as its smallest sets leave empty.
+
+    Sets with more empty parts than that have to list the empty ones, where they
+    meet most others of their band. At lower percentages parts hold fewer shingles.
+    """
+    apart = most_apart(ends, percent)
+    least = percent * (np.concatenate([[0], ends[:-1]]) + 1) / 100
+    spare = np.full(len(ends), SPARE_PARTS)
+    for _ in range(8):
+        parts = apart + 1 + spare
+        empty = parts * np.exp(-least / parts)
+        spare = np.clip(np.ceil(empty + 2 * np.sqrt(empty)).astype(np.int64), SPARE_PARTS, np.maximum(SPARE_PARTS, apart // 3))
+    return spare
+
+
 def light_limit(percent: int) -> int:
     """Largest size for which one missing shingle per set is enough and subsets cost least."""
     n = 1
@@ -126,7 +142,8 @@ def _part_keys(values: np.ndarray, edges: np.ndarray, sizes: np.ndarray, percent
     """Owner and key of each part of each set, for its own band (``shift`` 0) or the next one."""
     ends = size_bands(percent)
     band = np.searchsorted(ends, sizes) + shift
-    parts = most_apart(ends[band], percent) + 1 + SPARE_PARTS
+    spare = spare_parts(ends, percent)[band]
+    parts = most_apart(ends[band], percent) + 1 + spare
     owner = W.owners(edges)
     offset = np.concatenate([[0], np.cumsum(parts)])
     # Sorted hashes fall into parts in order, so each part is one stretch.
@@ -137,7 +154,7 @@ def _part_keys(values: np.ndarray, edges: np.ndarray, sizes: np.ndarray, percent
     key = W.mix(_sums(W.mix(values), cuts) + W.mix((number * 1024 + band[of] + 1).astype(_U)))
     empty = np.diff(cuts) == 0
     # With few empty parts an equal part with content is certain; only a set with many needs the empty ones.
-    many = np.bincount(of[empty], minlength=len(sizes)) > SPARE_PARTS
+    many = np.bincount(of[empty], minlength=len(sizes)) > spare
     keep = ~empty | many[of]
     return of[keep], key[keep]
 
