@@ -3,11 +3,13 @@
 Every run of ``WINDOW`` words is an edge of a de Bruijn graph. Whole windows are
 never shuffled one by one. Each window is filed under the smallest of its short
 word runs (its node), and neighbouring windows with the same node form a
-segment, which ends where the node changes. Equal windows have equal nodes, so they meet at the same node.
+segment, which ends where the node changes. Equal windows have equal nodes, so
+they meet at the same node.
 
 1. Segments are joined by node and content. A segment that occurs whole in a
    smaller document repeats as a whole.
-2. Where several different segments meet at a node, one copy of each is opened into its windows, which are joined in turn.
+2. Where several different segments meet at a node, one copy of each is opened
+   into its windows, which are joined in turn.
 3. The places found in both steps go back to their documents by ``doc_id`` and
    place, where every covered word is removed.
 
