@@ -92,10 +92,13 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "window": window[at].view(np.int64), "start": (at - first[owner]).astype(np.int32)})
 
 
-def kept_texts(block: W.Block, spans: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Words, removed words and remaining text (words joined by one space) of each text."""
+def kept_texts(block: W.Block, spans: pa.Array, more: int = WINDOW - 1) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Words, removed words and remaining text (words joined by one space) of each text.
+
+    Each span is removed with the ``more`` words behind it.
+    """
     starts, ends, first = block.pieces()
-    gone = _covered(spans, first, WINDOW - 1)
+    gone = _covered(spans, first, more)
     removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[first])
     keep = ~gone
     start, width = starts[keep], (ends - starts)[keep] + 1
