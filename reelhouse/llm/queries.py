@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import (
     arrow_tokens, bytepair, compression, decontamination, html_text, jaccard, language, outliers, passages,
-    secrets,
+    ranking, secrets,
 )
 from reelhouse.llm.tables import in_training_part
 from reelhouse.sources.tables import read_table
@@ -86,3 +86,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length in code points."""
     return html_text.main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-matching documents for each benchmark item, among all documents."""
+    return ranking.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
