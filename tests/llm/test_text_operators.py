@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelhouse.llm import (
-    arrow_tokens, bytepair, components, compression, decontamination, html_text, jaccard, language, outliers, passages, secrets,
+    arrow_tokens, bytepair, components, compression, decontamination, html_text, jaccard, language, outliers, passages,
+    repetitions, secrets,
 )
 from reelhouse.llm import queries as jobs
 
@@ -234,6 +235,7 @@ OPERATORS = {
     "secrets": lambda d: secrets.attach_secrets(d, secrets.find_secrets(d)),
     "jaccard": jaccard.linked_groups,
     "passages": passages.remove_repeats,
+    "repetitions": repetitions.find_repetitions,
     "quality": lambda d: compression.score_quality(d, compression.QualityModel(b"good text", b"bad text", (0.0, 1.0, 1.0))),
     "language": lambda d: language.predict_language(d, language.kneser_ney(_counts())),
     "tokens": lambda d: arrow_tokens.read_sequences(arrow_tokens.write_sequences(d, arrow_tokens.tokenizer_file())),
