@@ -39,11 +39,13 @@ def parse_number(col: Column | str) -> Column:
 def parse_exact(col: Column | str) -> Column:
     """The text as an exact decimal, for sums that must not drift.
 
-    Digits after the tenth decimal place are rounded away. A number with more
-    than 28 whole digits raises an error, so that no amount is left out silently.
+    Digits after the tenth decimal place are rounded away, halves away from zero. A
+    number with more than 28 whole digits raises an error, so that no amount is left
+    out silently. Zero is zero with any exponent, and so is a number too small for a double.
     """
     t = _trimmed(col)
-    value = t.try_cast(EXACT_MONEY)
+    zero = F.when(t.try_cast("double") == 0, F.lit(0).cast(EXACT_MONEY))
+    value = F.coalesce(t.try_cast(EXACT_MONEY), zero)
     too_large = F.raise_error(F.concat(F.lit("amount out of range: "), t))
     return F.when(t.rlike(DECIMAL_LITERAL), F.when(value.isNull(), too_large).otherwise(value))
 

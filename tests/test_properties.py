@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -66,14 +66,17 @@ def test_tokens_match_python(spark, values):
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(numbers, min_size=1, max_size=60))
+@example(["0E40", "5e-11", "25e-11", "-25e-11", "1e-99999999999", "-0e99", "1e-400"])
 def test_numbers_match_python(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, c string")
-    rows = df.select("i", parse_number("c").alias("x"), parse_exact("c").alias("d")).collect()
+    x = parse_number("c")
+    # Larger amounts raise an error in the exact form.
+    rows = df.select("i", x.alias("x"), parse_exact(F.when(F.abs(x) < 1e27, F.col("c"))).alias("d")).collect()
     for r in rows:
         expected = py_number(values[r.i])
         assert r.x == expected
         if expected is not None and abs(expected) < 1e27:
-            assert r.d == Decimal(values[r.i].strip(" ")).quantize(Decimal("1e-10"))
+            assert r.d == Decimal(values[r.i].strip(" ")).quantize(Decimal("1e-10"), ROUND_HALF_UP)
 
 
 @settings(max_examples=5, deadline=None)
