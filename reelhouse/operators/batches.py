@@ -66,17 +66,21 @@ def _item_fields(e: Column) -> list[Column]:
     ]
 
 
-def stored_items(batch_files: DataFrame) -> DataFrame:
-    """One row per non-null item of every readable batch file.
+def all_items(batch_files: DataFrame) -> DataFrame:
+    """One row per item of every readable batch file, null items included.
 
-    Columns: file_name, batch, written_at, position (1-based), id, name,
+    Columns: file_name, batch, written_at, position (1-based), is_null, id, name,
     url_key, price, description, images_url.
     """
     v = batch_file_view(batch_files).where("readable")
     exploded = v.select("file_name", "batch", "written_at", F.posexplode("_items").alias("pos0", "e"))
-    items = exploded.where(F.col("e").isNotNull() & ~F.is_variant_null(F.col("e")))
-    return items.select("file_name", "batch", "written_at", (F.col("pos0") + 1).cast("int").alias("position"),
-                        *_item_fields(F.col("e")))
+    return exploded.select("file_name", "batch", "written_at", (F.col("pos0") + 1).cast("int").alias("position"),
+                           F.coalesce(F.is_variant_null(F.col("e")), F.lit(True)).alias("is_null"), *_item_fields(F.col("e")))
+
+
+def stored_items(batch_files: DataFrame) -> DataFrame:
+    """The items of every readable batch file that are not null, with the columns of ``all_items`` but ``is_null``."""
+    return all_items(batch_files).where(~F.col("is_null")).drop("is_null")
 
 
 def unreadable_files(batch_files: DataFrame) -> DataFrame:

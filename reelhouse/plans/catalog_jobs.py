@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from reelhouse.functions.numbers import parse_number
 from reelhouse.functions.tokens import split_tokens
 from reelhouse.operators import catalog as ops
-from reelhouse.operators import sketches
+from reelhouse.operators import linked_tables, revenue_model, sketches
+from reelhouse.operators.costars import costar_distances
 from reelhouse.schemas import FILM_COLUMNS, FILM_SCHEMA, REVENUE
-from reelhouse.session import work_dir
+from reelhouse.session import materialize, work_dir
 from reelhouse.sources.catalog_csv import read_csv, write_csv
 from reelhouse.sources.tables import read_table, table_path
 
@@ -205,3 +206,29 @@ def heavy_hitter_cast_members(spark: SparkSession, data_dir: str, share: float =
 def release_year_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release decade: dated rows, rows without release_year and mismatching years."""
     return ops.release_year_mismatch(films(spark, data_dir))
+
+
+def costar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared films that separate every cast member from the one listed most often."""
+    return costar_distances(films(spark, data_dir))
+
+
+def estimate_missing_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Revenue estimate of every row; writes the estimates and their error over the test rows."""
+    out = out_dir or work_dir(spark, "estimate_missing_revenue")
+    revenue_model.estimate_revenue(films(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/estimates")
+    estimates = spark.read.parquet(f"{out}/estimates")
+    revenue_model.held_out_error(estimates).write.mode("errorifexists").parquet(f"{out}/test_error")
+    log.info("revenue estimates: %s", spark.read.parquet(f"{out}/test_error").first())
+    return estimates.select("film_id", "revenue", "estimate")
+
+
+def catalog_to_linked_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the catalogue as tables ``films``, ``names`` and ``links``; return the links."""
+    out = out_dir or work_dir(spark, "catalog_to_linked_tables")
+    rows = films(spark, data_dir)
+    linked_tables.film_table(rows).write.mode("errorifexists").parquet(f"{out}/films")
+    credits = materialize(linked_tables.credits(rows), "credits")
+    linked_tables.name_table(credits).write.mode("errorifexists").parquet(f"{out}/names")
+    linked_tables.link_table(credits, spark.read.parquet(f"{out}/names")).write.mode("errorifexists").parquet(f"{out}/links")
+    return spark.read.parquet(f"{out}/links")

@@ -17,6 +17,7 @@ from reelhouse.functions.ids import line_id
 from reelhouse.functions.text import report_line, request_url
 from reelhouse.operators import batches as bops
 from reelhouse.operators import catalog_table as ptable
+from reelhouse.operators import compaction, price_history
 from reelhouse.operators import outcomes as oops
 from reelhouse.operators import runs as rops
 from reelhouse.operators import sketches
@@ -24,7 +25,7 @@ from reelhouse.operators.ordering import first_in_order
 from reelhouse.schemas import ATTEMPT_COLUMNS, BATCH_SIZE, ID_LIMIT
 from reelhouse.session import materialize, work_dir
 from reelhouse.ingest.run import store_products
-from reelhouse.sources.batch_store import append_ledger, read_batch_store
+from reelhouse.sources.batch_store import append_ledger, read_batch_store, write_batches
 from reelhouse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -288,6 +289,34 @@ def product_catalog_upsert(spark: SparkSession, data_dir: str, table_dir: str |
     return merged.select(*ptable.PRODUCT_COLUMNS, "source")
 
 
+def product_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the periods in which each product's price stayed the same, over all crawls."""
+    out = out_dir or work_dir(spark, "product_price_history")
+    seen = price_history.price_observations(_t(spark, data_dir, "batch_files"), _attempts(spark, data_dir))
+    price_history.price_periods(seen).write.mode("errorifexists").parquet(f"{out}/price_history")
+    return spark.read.parquet(f"{out}/price_history")
+
+
+def compact_store(spark: SparkSession, files: DataFrame, out: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Rewrite ``files`` as a new store below ``out`` and return its items as read back.
+
+    Also writes the names of unreadable files (``unreadable``) and every dropped
+    item with its place and reason (``dropped``). The old files are only read.
+    """
+    bops.unreadable_files(files).write.mode("errorifexists").parquet(f"{out}/unreadable")
+    items = materialize(compaction.judged_items(files), "judged-items")
+    items.where(F.col("reason").isNotNull()).select("file_name", "position", "id", "reason").write.mode(
+        "errorifexists").parquet(f"{out}/dropped")
+    write_batches(compaction.packed(items.where(F.col("reason").isNull()), batch_size), f"{out}/store")
+    return bops.stored_items(read_batch_store(spark, f"{out}/store")).select(*ptable.PRODUCT_COLUMNS, "batch", "position")
+
+
+def compact_product_store(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Write the stored products anew, each once and in full batches; list what was left out and why."""
+    return compact_store(spark, _t(spark, data_dir, "batch_files"), out_dir or work_dir(spark, "compact_product_store"), batch_size)
+
+
 # Runs ------------------------------------------------------------------------------------------
 
 def run_summary(spark: SparkSession, data_dir: str, stats_dir: str | None = None) -> DataFrame:
