@@ -120,17 +120,25 @@ def plan_fetches(lines: DataFrame, completed: DataFrame, run_id: int) -> DataFra
 
 
 def store_products(spark: SparkSession, attempts: DataFrame, batch_files: DataFrame, ledger: DataFrame,
-                   store_dir: str, batch_size: int = BATCH_SIZE, run_id: int | None = None) -> DataFrame:
+                   store_dir: str, batch_size: int = BATCH_SIZE, run_id: int | None = None,
+                   placements_dir: str | None = None, completed: DataFrame | None = None) -> DataFrame:
     """Place new OK products after the stored batches and write the touched batch files.
 
-    With ``run_id`` the files are written as that run's version of the store.
+    With ``run_id`` the files are written as that run's version of the store, and the
+    batch of every placed id as its version of ``placements_dir``. ``completed`` are the
+    ids finished before, if the caller has them already.
     """
+    if completed is None:
+        completed = bops.completed_ids(batch_files, ledger)
     rp = bops.resume_point(batch_files, batch_size).first()
-    completed = bops.completed_ids(batch_files, ledger)
-    fields = oops.extract_products(attempts)
+    # Stored, so that fetches are settled and bodies parsed once for both uses.
+    fields = materialize(oops.extract_products(attempts), "ok_products")
     ok = fields.select("fetch_id", "pid")
     placed = bops.place_in_batches(bops.new_products(ok, completed), [F.col("pid")], rp.next_batch, rp.fill,
                                    batch_size)
+    if placements_dir is not None:
+        (placed.select("pid", "batch", F.lit(run_id).cast("long").alias("run_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(placements_dir))
     fields = fields.select("fetch_id", "id", "name", "url_key", "price", "description", "images_url")
     obj = F.struct("id", "name", "url_key", "price", "description", "images_url")
     items = placed.join(fields, "fetch_id").withColumn("json", F.to_json(obj, {"ignoreNullFields": "false"}))
@@ -155,24 +163,27 @@ def run_crawl(spark: SparkSession, lines: DataFrame, batch_files: DataFrame, led
               transport: Callable[[], Transport], out_dir: str, run_id: int,
               url_template: str = DEFAULT_URL_TEMPLATE, concurrency: int = 50,
               max_attempts: int = MAX_ATTEMPTS, batch_size: int = BATCH_SIZE,
-              side: DataFrame | None = None, wait_scale: float = 1.0, keep_stats: bool = False) -> DataFrame:
+              side: DataFrame | None = None, wait_scale: float = 1.0, keep_stats: bool = False,
+              completed: DataFrame | None = None, also_completed: int = 0) -> DataFrame:
     """One whole crawl run; returns its statistics row.
 
     Writes below ``out_dir``: ``attempts`` (the attempt table), ``store``
-    (touched batch files, versioned by run), ``ledger`` (404 and FAIL rows,
+    (touched batch files, versioned by run), ``placements`` (the batch of each stored id), ``ledger`` (404 and FAIL rows,
     by run) and ``run_stats``. The stats table is overwritten by a first run
     (no stored batches yet) and extended by later ones; with ``keep_stats`` it is
-    always extended, as a crawl in several blocks needs. ``batch_files`` and
-    ``ledger`` must describe the state before this run, so that a replayed
+    always extended, as a crawl in several blocks needs. A caller that knows the
+    finished ids gives them as ``completed``, and as ``also_completed`` the number of
+    further ones that ``lines`` can't hold. ``batch_files`` and ``ledger`` must describe the state before this run, so that a replayed
     run computes the same placement and rewrites the same files.
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    completed = materialize(bops.completed_ids(batch_files, ledger), "completed_ids")
+    if completed is None:
+        completed = materialize(bops.completed_ids(batch_files, ledger), "completed_ids")
     fetches = materialize(plan_fetches(lines, completed, run_id), "planned_fetches")
     all_attempts = settle_in_rounds(fetches, transport, f"{out_dir}/attempts", url_template, concurrency,
                                     max_attempts, side=side, wait_scale=wait_scale)
     attempts = all_attempts.where(F.col("run_id") == run_id)
-    store_products(spark, attempts, batch_files, ledger, f"{out_dir}/store", batch_size, run_id)
+    store_products(spark, attempts, batch_files, ledger, f"{out_dir}/store", batch_size, run_id, f"{out_dir}/placements", completed)
     failed = (oops.resolve_outcomes(attempts).where(F.col("status") != "OK")
               .select("pid", "status", F.lit(run_id).cast("long").alias("run_id")))
     write_ledger_rows(failed, f"{out_dir}/ledger", "run_id")
@@ -183,7 +194,7 @@ def run_crawl(spark: SparkSession, lines: DataFrame, batch_files: DataFrame, led
         F.count_if(F.col("status").startswith("FAIL (")).alias("fail"),
         F.count_if(F.col("status") == "404").alias("not_found"),
         F.count_if(F.col("status") == oops.PENDING).alias("pending"),
-    ).select(F.lit(completed.count()).cast("long").alias("completed_on_start"), "to_process",
+    ).select(F.lit(completed.count() + also_completed).cast("long").alias("completed_on_start"), "to_process",
              F.lit((finished - started).total_seconds()).alias("seconds"), "ok", "fail", "not_found", "pending",
              F.lit(run_id).cast("long").alias("run_id"))
     rp = bops.resume_point(batch_files, batch_size).first()
@@ -206,20 +217,34 @@ def state_before(spark: SparkSession, batch_files: DataFrame, ledger: DataFrame,
     return files, rows
 
 
+def id_blocks(spark: SparkSession, path: str, block_size: int = ID_LIMIT) -> DataFrame:
+    """``pid`` and ``block`` of every distinct usable id of the file at ``path``, and the ``last_block``.
+
+    ``block_size`` usable ids in a row, repeated ones included, form a block, numbered
+    from 1. An id belongs to the block of its first line.
+    """
+    placed = with_sequence(id_scan(spark, path), ["line_no"], "place")
+    ids = materialize(placed.groupBy("pid").agg(F.min("place").alias("place"), F.max("place").alias("again")), "listed-ids")
+    last = ids.agg(F.max("again")).first()[0] or 0
+    return ids.select("pid", (F.floor((F.col("place") - 1) / block_size) + 1).cast("int").alias("block"),
+                      F.lit(-(-last // block_size)).alias("last_block"))
+
+
 def crawl_id_file(spark: SparkSession, path: str, batch_files: DataFrame, ledger: DataFrame,
                   transport: Callable[[], Transport], out_dir: str, block_size: int = ID_LIMIT,
                   **options: object) -> DataFrame:
     """Crawl the id-list file at ``path`` in blocks of ``block_size`` usable ids; returns every run's statistics.
 
-    Block n, in file order, is run n. A run starts from what the earlier ones
-    stored, so an id that comes again in a later block is not fetched again.
-    Blocks with statistics are finished and are skipped when a crashed crawl is
-    started anew. ``options`` go to ``run_crawl``. The file and the block size
-    must stay the same between starts. A file without usable ids gives no runs.
+    Block n, in file order, is run n. Every id is fetched in the block of its first
+    line only, so the block size never changes what becomes of it. Blocks with
+    statistics are finished and are skipped when a stopped crawl is started anew, and
+    the block at which it stopped keeps the answers it has. ``options`` go to
+    ``run_crawl``. The file and the block size must stay the same between starts. A
+    file without usable ids gives no runs.
     """
-    ids = with_sequence(id_scan(spark, path), ["line_no"], "place")
-    block = F.floor((F.col("place") - 1) / block_size) + 1
-    lines = materialize(ids.select("line_no", F.col("pid").cast("string").alias("line"), block.alias("block")), "id-blocks")
+    ids = id_blocks(spark, path, block_size)
+    completed = materialize(bops.completed_ids(batch_files, ledger), "completed_ids")
+    lines = ids.select(F.lit(None).cast("long").alias("line_no"), F.col("pid").cast("string").alias("line"), "block")
     stats_dir = f"{out_dir}/run_stats"
 
     def stats() -> DataFrame:
@@ -229,9 +254,27 @@ def crawl_id_file(spark: SparkSession, path: str, batch_files: DataFrame, ledger
             return spark.createDataFrame([], "completed_on_start long, to_process long, seconds double, ok long, fail long, "
                                              "not_found long, pending long, run_id long")
 
-    done = stats().agg(F.max("run_id")).first()[0] or 0
-    for run_id in range(done + 1, (lines.agg(F.max("block")).first()[0] or 0) + 1):
-        files, rows = state_before(spark, batch_files, ledger, out_dir, run_id)
-        run_crawl(spark, lines.where(F.col("block") == run_id).drop("block"), files, rows, transport, out_dir, run_id,
-                  keep_stats=True, **options)
+    done, finished = stats().agg(F.coalesce(F.max("run_id"), F.lit(0)), F.coalesce(
+        F.sum(F.col("ok") + F.col("fail") + F.col("not_found")), F.lit(0))).first()
+    for run_id in range(done + 1, (ids.agg(F.max("last_block")).first()[0] or 0) + 1):
+        files, _ = state_before(spark, batch_files, ledger, out_dir, run_id)
+        row = run_crawl(spark, lines.where(F.col("block") == run_id).drop("block"), files, ledger, transport, out_dir, run_id,
+                        keep_stats=True, completed=completed, also_completed=finished, **options).first()
+        finished += row.ok + row.fail + row.not_found
     return stats()
+
+
+def crawled_ids(spark: SparkSession, path: str, batch_files: DataFrame, ledger: DataFrame, out_dir: str,
+                block_size: int = ID_LIMIT) -> DataFrame:
+    """What became of every id that ``crawl_id_file`` had to fetch: ``pid``, ``block``, ``status`` and ``batch``.
+
+    ``status`` is PENDING for an id without a final answer; ``batch`` is null unless the id's product is stored.
+    """
+    todo = id_blocks(spark, path, block_size).join(bops.completed_ids(batch_files, ledger), "pid", "left_anti")
+    status = oops.fetch_statuses(read_attempts(spark, f"{out_dir}/attempts")).select("pid", "status")
+    try:
+        placed = spark.read.parquet(f"{out_dir}/placements").select("pid", "batch")
+    except AnalysisException:
+        placed = spark.createDataFrame([], "pid long, batch int")
+    return todo.join(status, "pid", "left").join(placed, "pid", "left").select(
+        "pid", "block", F.coalesce("status", F.lit(oops.PENDING)).alias("status"), "batch")

@@ -11,6 +11,7 @@ import json
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.ingest.fetch import Response, fetch_round
@@ -179,6 +180,26 @@ def test_id_file_is_crawled_in_blocks_and_resumed(spark, scratch):
     assert stored == [1, 2, 4]
 
 
+@pytest.mark.parametrize("block_size", [2, 100])
+def test_block_size_changes_no_status(spark, scratch, block_size):
+    from reelhouse.ingest.run import crawl_id_file, crawled_ids
+
+    os.makedirs(scratch, exist_ok=True)
+    path, out = f"{scratch}/ids.csv", f"{scratch}/crawl"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("id,slug\n1,a\n9,z\n3,c\n9,z\n2,b\n8,y\n1,a\n5,e\n")
+    # Product 8 is stored in the open batch; nothing is known about 9, which is therefore never sent.
+    files = spark.createDataFrame([("products_001.json", None, '[{"id": 8}]')], BATCH_FILE_SCHEMA)
+    ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    known = spark.range(1, 9).select(F.col("id").alias("pid"), F.explode(F.sequence(F.lit(1), F.lit(7))).alias("attempt"))
+    crawl_id_file(spark, path, files, ledger, fake_transport(), out, block_size=block_size, batch_size=2, side=known, wait_scale=0.0)
+    got = {r.pid: (r.block, r.status, r.batch) for r in crawled_ids(spark, path, files, ledger, out, block_size).collect()}
+    blocks = {1: 1, 9: 1, 3: 2, 2: 3, 5: 4} if block_size == 2 else dict.fromkeys([1, 9, 3, 2, 5], 1)
+    assert {p: b for p, (b, _, _) in got.items()} == blocks
+    assert {p: (s, b) for p, (_, s, b) in got.items()} == {
+        1: ("OK", 1), 9: ("PENDING", None), 3: ("404", None), 2: ("OK", 2), 5: ("OK", 2)}
+
+
 def test_blocks_without_any_product_keep_their_statistics(spark, scratch):
     from reelhouse.ingest.run import crawl_id_file
 
