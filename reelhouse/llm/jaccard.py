@@ -14,9 +14,9 @@ sets that link are sure to share one:
 
 No list is ever expanded into all its pairs. Its best connected set is compared
 with the others; once linked sets have merged, only sets of a list that are
-still apart are compared with each other, first by small parity sketches whose
-difference can't exceed that of the sets. The texts of the pairs that remain
-decide, so the result is that of comparing all documents.
+still apart are compared with each other. Parity sketches come first, short ones and then ones that
+grow with the set: their difference can't exceed that of the sets. The texts of
+the pairs that remain decide, so the result is that of comparing all documents.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ from reelhouse.session import materialize
 
 SPARE_PARTS = 2
 SKETCH_WORDS = 8
+# Sets with more shingles get a long sketch as well: two to four bits for each shingle.
+SHORT_SKETCH = 200
 # Reading one shingle of a listed set again costs about as much as one more key.
 SCAN_COST = 1.0
 _U = np.uint64
@@ -119,6 +121,25 @@ def _set_ids(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return W.mix(_sums(W.mix(values), edges) + np.diff(edges).astype(_U))
 
 
+def _long_sketches(values: np.ndarray, edges: np.ndarray) -> pa.ListArray:
+    """Parity bits of each set with more than ``SHORT_SKETCH`` shingles, null for the others.
+
+    A set has a power of two of bits. Folding its second half onto the first gives
+    the sketch of half as many bits, so sets of neighbouring lengths can be compared.
+    """
+    sizes = np.diff(edges)
+    large = sizes > SHORT_SKETCH
+    bits = np.where(large, 1 << np.ceil(np.log2(2 * np.maximum(sizes, 1))).astype(np.int64), 0)
+    offset = np.concatenate([[0], np.cumsum(bits)])
+    owner = W.owners(edges)
+    chosen = large[owner]
+    of = owner[chosen]
+    place = offset[of] + ((values[chosen] >> _U(16)) & (bits[of] - 1).astype(_U)).astype(np.int64)
+    odd = np.bincount(place, minlength=int(offset[-1])) & 1
+    words = np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(offset // 64, pa.int32()), pa.array(words), mask=pa.array(~large))
+
+
 def _describe(size: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         bits = 64 * SKETCH_WORDS
@@ -131,7 +152,7 @@ def _describe(size: int) -> Callable[[Batches], Batches]:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(lo, hi - lo), "text_key": batch["text_key"].slice(lo, hi - lo),
                     "n_shingles": np.diff(edges),
-                    "set_id": _set_ids(values, edges).view(np.int64),
+                    "set_id": _set_ids(values, edges).view(np.int64), "long": _long_sketches(values, edges),
                     **{f"s{i}": np.ascontiguousarray(sketch[:, i]) for i in range(SKETCH_WORDS)}})
 
     return run
@@ -227,16 +248,36 @@ def _overlap(size: int, percent: int) -> Callable[[Batches], Batches]:
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and sketches of two sets leave room for a link."""
+    """Whether sizes and short sketches of two sets leave room for a link."""
     apart = sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(1, SKETCH_WORDS)),
                 F.bit_count(F.col(f"{a}.s0").bitwiseXOR(F.col(f"{b}.s0"))))
     small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    return (100 * small >= percent * large) & (
-        apart * (100 + percent) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent))
+    room = (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
+    return (100 * small >= percent * large) & (apart * (100 + percent) <= room)
+
+
+def _long_difference(x: Column, y: Column) -> Column:
+    """In how many bits two long sketches differ; null if a set has none."""
+    def folded(sketch: Column, other: Column) -> Column:
+        half = (F.size(sketch) / 2).cast("int")
+        return F.when(F.size(sketch) > F.size(other), F.zip_with(
+            F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda p, q: p.bitwiseXOR(q))).otherwise(sketch)
 
+    each = F.zip_with(folded(x, y), folded(y, x), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(each, F.lit(0), lambda total, n: total + n)
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose texts reach the threshold."""
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose texts reach the threshold; only texts that some pair needs are fetched."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("long").alias(f"long_{side}")), side)
+    apart = _long_difference(F.col("long_a"), F.col("long_b")) * (100 + percent)
+    may_link = apart <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    pairs = materialize(pairs.where(F.coalesce(may_link, F.lit(True))).select("a", "b"), "likely-pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = materialize(sets.join(ends, "set_id").select("doc_id", "text_key", "set_id"), "wanted-texts")
+    texts = likely_among(rows, wanted, "doc_id").join(wanted, ["doc_id", "text_key"]).dropDuplicates(["set_id"])
+    texts = materialize(texts.select("set_id", "text"), "candidate-texts")
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_overlap(size, percent), "a long, b long")
@@ -256,11 +297,11 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
     kind = dict(rows.dtypes)["doc_id"]
     described = materialize(rows.mapInArrow(_describe(size), f"doc_id {kind}, text_key long, n_shingles long, set_id long, "
-                                            + ", ".join(f"{s} long" for s in sketch)), "shingle-sets")
+                                            "long array<long>, " + ", ".join(f"{s} long" for s in sketch)), "shingle-sets")
     full = described.where("n_shingles > 0")
     sets = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min_by("text_key", "doc_id").alias("text_key"),
                                       F.max("n_shingles").alias("n"),
-                                      *[F.max(s).alias(s) for s in sketch])
+                                      F.first("long").alias("long"), *[F.max(s).alias(s) for s in sketch])
     sets = materialize(sets, "distinct-sets")
 
     # Lists that hold at least two different sets, each set with the number of such lists it is in.
@@ -270,19 +311,15 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         {"low": F.min("set_id").over(of_key), "high": F.max("set_id").over(of_key)})
     listed = materialize(listed.where("low <> high").select("key", "set_id").distinct(), "inverted-lists")
     degree = listed.groupBy("set_id").agg(F.count(F.lit(1)).alias("degree"))
-    candidates = materialize(degree.join(sets, "set_id"), "candidate-sets")
-    wanted = candidates.select("doc_id", "text_key", "set_id")
-    texts = likely_among(rows, wanted, "doc_id").join(wanted, ["doc_id", "text_key"]).dropDuplicates(["set_id"])
-    texts = materialize(texts.select("set_id", "text"), "candidate-texts")
+    known = materialize(degree.join(sets, "set_id").select("set_id", "n", *sketch), "candidate-sets")
 
     ranked = listed.join(degree, "set_id")
     centre = ranked.groupBy("key").agg(F.max_by("set_id", F.struct("degree", "set_id")).alias("centre"))
     stars = listed.join(centre, "key").where("set_id <> centre").select(
         F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
-    known = candidates.select("set_id", "n", *sketch)
     stars = stars.join(known.alias("x"), F.col("a") == F.col("x.set_id")).join(
         known.alias("y"), F.col("b") == F.col("y.set_id")).where(_may_link("x", "y", percent)).select("a", "b")
-    links = materialize(_confirmed(stars, texts, size, percent), "star-links")
+    links = materialize(_confirmed(stars, sets, rows, size, percent), "star-links")
     roots = components(links)
 
     # Sets of one list that are still apart.
@@ -297,7 +334,7 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     x, y = apart.alias("x"), apart.alias("y")
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & _may_link("x", "y", percent))
     rest = rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    more = _confirmed(rest, texts, size, percent)
+    more = _confirmed(rest, sets, rows, size, percent)
     roots = components(links.unionByName(more))
 
     groups = rooted(sets.select("set_id", "doc_id"), roots)

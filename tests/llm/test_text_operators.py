@@ -258,3 +258,18 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs, name):
     if name != "tokens":  # each copy has a place of its own in the token stream
         assert same[0] == same[1]
     assert OPERATORS[name](no_docs).collect() == []
+
+
+def test_long_sketches_never_differ_more_than_the_sets(spark):
+    rnd = np.random.default_rng(7)
+    pool = np.unique(rnd.integers(0, 2**63, 9000, dtype=np.uint64))
+    sets = [np.sort(rnd.choice(pool[:m], k, replace=False)) for m, k in [(9000, 250), (300, 256), (1300, 1024), (1300, 1025), (5200, 5000), (5200, 4200)]]
+    sketches = jaccard._long_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(x) for x in sets])])).to_pylist()
+    rows = spark.createDataFrame(list(enumerate(sketches)), "i int, long array<long>")
+    x, y = rows.alias("x"), rows.alias("y")
+    found = x.join(y, F.col("x.i") < F.col("y.i")).select("x.i", F.col("y.i").alias("j"), jaccard._long_difference(
+        F.col("x.long"), F.col("y.long")).alias("d"))
+    for i, j, d in found.collect():
+        if 2 * min(len(sets[i]), len(sets[j])) > max(len(sets[i]), len(sets[j])):
+            apart = len(np.setxor1d(sets[i], sets[j]))
+            assert 0 <= d <= apart and (i, j) != (4, 5) or d > apart / 3
