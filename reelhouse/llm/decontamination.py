@@ -32,6 +32,8 @@ MASKS = ("11101101011", "11011100111", "10111011101")
 # For items shorter than those: every word counts.
 WHOLE = tuple("1" * n for n in range(1, min(map(len, MASKS))))
 FILTER_BITS = 24
+# An item of fewer words, such as "Yes." or "Paris", proves nothing: countless clean documents hold it.
+MIN_ITEM_WORDS = 4
 
 
 def _places(mask: str) -> list[int]:
@@ -116,17 +118,18 @@ def _stretches(min_share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_id_col: str = "item_id", item_text_col: str = "text", min_equal: int = 10,
-                 min_share: float = 0.6) -> DataFrame:
+                 min_share: float = 0.6, min_item_words: int = MIN_ITEM_WORDS) -> DataFrame:
     """One row per document and benchmark item that share a passage.
 
     ``n_equal`` words are proven equal between word ``start`` (from 0) and word
     ``end`` (exclusive) of the document; they make up at least ``min_share`` of
     it. Words are runs of letters and digits, without regard to case.
     An item shorter than a mask must be there whole, even if it has fewer words
-    than ``min_equal``. Null texts share nothing. Repeated rows count once; empty
+    than ``min_equal``. Items of fewer than ``min_item_words`` words are not looked for;
+    ``too_short_items`` lists them. Null texts share nothing. Repeated rows count once; empty
     tables give an empty result.
     """
-    every = list(range(len(MASKS + WHOLE)))
+    every = [i for i, mask in enumerate(MASKS + WHOLE) if len(mask) >= min_item_words]
     tests = materialize(_seed_rows(text_rows(items, item_id_col, item_text_col), None, every), "benchmark-seeds").distinct()
     used = sorted(r["mask"] for r in tests.select("mask").distinct().collect())
     hits = _seed_rows(text_rows(docs, id_col, text_col), _filter(tests), used)
@@ -145,3 +148,12 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     enough = F.col("whole") | (F.col("n_equal") >= min_equal)
     best = F.max(F.struct("n_equal", "start", "end")).alias("best")
     return spans.where(enough).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+
+
+def too_short_items(items: DataFrame, item_id_col: str = "item_id", item_text_col: str = "text",
+                    min_item_words: int = MIN_ITEM_WORDS) -> DataFrame:
+    """``item_id`` and ``n_words`` of the items that are too short to be looked for."""
+    words = F.regexp_extract_all("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0))
+    counted = text_rows(items, item_id_col, item_text_col).select(
+        F.col("doc_id").alias("item_id"), F.coalesce(F.size(words), F.lit(0)).alias("n_words"))
+    return counted.where(F.col("n_words") < min_item_words)
