@@ -23,9 +23,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80% of its runs of five words."""
-    groups = jaccard.linked_groups(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group that shares 80% of its runs of five words.
+
+    Of rows that repeat an id and its text, one stays.
+    """
+    groups = materialize(jaccard.linked_groups(docs, size=5, percent=80), "near-duplicate-groups")
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    repeated = materialize(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,9 +44,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials that only one or two owners have; widely copied examples stay."""
-    found = secrets.attach_secrets(docs, secrets.find_secrets(docs))
+    # The other columns travel in a struct, where their names can't clash with any that the scan adds.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("others"))
+    found = secrets.attach_secrets(packed, secrets.find_secrets(docs))
     clean = found.withColumn("text", secrets.masked(F.col("text"), F.col("found")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    columns = {c: F.col("others")[c] for c in others} | {c: F.col(c) for c in ("doc_id", "text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast("long")
+    return clean.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
