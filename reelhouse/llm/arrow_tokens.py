@@ -19,7 +19,6 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
@@ -41,6 +40,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 LENGTH = 2048
 BATCH_SEQUENCES = 128
 FILE_TOKENS = 1 << 25
+# So many new chunks are encoded as one text, which takes less time than one by one.
+LINES = 200
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -56,9 +57,20 @@ def _encoder(description: str) -> tuple[ChunkEncoder, np.dtype]:
     tokenizer.encode_special_tokens = True
     kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, kind) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    line_break = ids_of(["\n"])[0][0]
+
     def encode_many(chunks: Sequence[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(list(chunks), add_special_tokens=False)
-        return [array(kind.char, e.ids).tobytes() for e in found]
+        """Chunks are encoded as the lines of longer texts, then cut at the line breaks; white space goes alone."""
+        words, blanks = [c for c in chunks if not c.isspace()], [c for c in chunks if c.isspace()]
+        found = dict(zip(blanks, (ids.tobytes() for ids in ids_of(blanks)), strict=True))
+        for lo, ids in enumerate(ids_of(["\n".join(words[i:i + LINES]) for i in range(0, len(words), LINES)])):
+            breaks, raw = np.flatnonzero(ids == line_break) * kind.itemsize, ids.tobytes()
+            cuts = zip([0, *(breaks + kind.itemsize).tolist()], [*breaks.tolist(), len(raw)], strict=True)
+            found.update(zip(words[lo * LINES:(lo + 1) * LINES], [raw[a:b] for a, b in cuts], strict=True))
+        return [found[c] for c in chunks]
 
     return ChunkEncoder(encode_many), kind
 

@@ -230,6 +230,20 @@ def test_token_files_give_back_every_document(spark):
     assert [r.start for r in got] == [sum(x.n_tokens for x in got[:i]) for i in range(5)]
 
 
+def test_token_files_hold_the_ids_of_the_tokenizers_library(spark, data_root):
+    import zlib
+
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_str(arrow_tokens.tokenizer_file())
+    plain.encode_special_tokens = True
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text")
+    odd = [(10**6 + i, t) for i, t in enumerate(["<|endoftext|> a\x1cb \x85 c\n\n d", "\x1c \x1d", "日本語　全角   x\r\n", " ", None])]
+    docs = docs.unionByName(spark.createDataFrame(odd, docs.schema))
+    got = {r.doc_id: r.ids_crc32 for r in arrow_tokens.read_sequences(arrow_tokens.write_sequences(docs, arrow_tokens.tokenizer_file())).collect()}
+    assert got == {r.doc_id: zlib.crc32(np.array([*plain.encode(r.text or "", add_special_tokens=False).ids, 2], "<u4")) for r in docs.collect()}
+
+
 OPERATORS = {
     "outliers": outliers.quality_rules,
     "secrets": lambda d: secrets.attach_secrets(d, secrets.find_secrets(d)),
