@@ -8,18 +8,20 @@ back, so the result proves the written file.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.numbers import parse_number
+from reelhouse.functions.numbers import parse_exact, parse_number, round_half_even
 from reelhouse.functions.tokens import split_tokens
 from reelhouse.operators import catalog as ops
 from reelhouse.operators import linked_tables, revenue_model, sketches
 from reelhouse.operators.costars import costar_distances
-from reelhouse.schemas import FILM_COLUMNS, FILM_SCHEMA, REVENUE
+from reelhouse.schemas import FILM_COLUMNS, FILM_SCHEMA, REVENUE, TITLE
 from reelhouse.session import materialize, work_dir
 from reelhouse.sources.catalog_csv import read_csv, write_csv
+from reelhouse.sources.split_csv import read_split_csv
 from reelhouse.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -54,11 +56,10 @@ def load_typed_export(spark: SparkSession, export_path: str, out_dir: str | None
 def import_export(spark: SparkSession, export_path: str, data_dir: str, sep: str = ",") -> DataFrame:
     """Store a catalogue CSV export as the table in ``data_dir`` that every catalogue job reads.
 
-    Values may span lines, so one task reads each CSV file. That happens once,
-    here; the jobs then read the stored table in parallel. An existing table is
-    never replaced.
+    Many tasks read the export, even a single file whose values span lines. An
+    existing table is never replaced.
     """
-    rows = read_csv(spark, export_path, FILM_SCHEMA, sep)
+    rows = read_split_csv(spark, export_path, FILM_SCHEMA, sep)
     rows.write.mode("errorifexists").parquet(table_path(data_dir, "film_rows"))
     return films(spark, data_dir)
 
@@ -232,3 +233,38 @@ def catalog_to_linked_tables(spark: SparkSession, data_dir: str, out_dir: str |
     linked_tables.name_table(credits).write.mode("errorifexists").parquet(f"{out}/names")
     linked_tables.link_table(credits, spark.read.parquet(f"{out}/names")).write.mode("errorifexists").parquet(f"{out}/links")
     return spark.read.parquet(f"{out}/links")
+
+
+def catalog_report(spark: SparkSession, export_path: str, out_dir: str | None = None) -> DataFrame:
+    """All seven catalogue answers from one CSV export: ``question``, ``rank``, ``name`` and ``value``.
+
+    The export is parsed once. The rows sorted by release date, those rated above the
+    threshold and those with the lowest and highest revenue are written as CSV, each
+    below ``out_dir`` in a folder named for its question; for the first two the report
+    gives the number of rows in the written files.
+    """
+    out = out_dir or work_dir(spark, "catalog_report")
+    tables = f"{out}/tables"
+    import_export(spark, export_path, tables)
+
+    def answer(question: str, rows: DataFrame, rank: Column, name: Column, value: Column) -> DataFrame:
+        return rows.select(F.lit(question).alias("question"), rank.cast("int").alias("rank"), name.cast("string").alias("name"),
+                           value.cast("long").alias("value"))
+
+    first, no_name, n = F.lit(1), F.lit(None), F.col("n")
+    movies_by_release_date(spark, tables, f"{out}/movies_by_release_date")
+    by_date = read_csv(spark, f"{out}/movies_by_release_date/csv").agg(F.count(F.lit(1)).alias("n"))
+    rated = movies_rated_above(spark, tables, out_dir=f"{out}/movies_rated_above").agg(F.count(F.lit(1)).alias("n"))
+    extremes = revenue_extremes(spark, tables, f"{out}/revenue_extremes")
+    answers = [
+        answer("movies_by_release_date", by_date, first, no_name, n),
+        answer("movies_rated_above", rated, first, no_name, n),
+        answer("revenue_extremes", extremes, F.when(F.col("which") == "min", 1).otherwise(2), F.col(TITLE),
+               round_half_even(parse_exact(REVENUE))),
+        answer("total_revenue", total_revenue(spark, tables), first, no_name, F.col("total_revenue")),
+        answer("top_profit", top_profit(spark, tables), F.col("rank"), F.col("title"), F.col("profit")),
+        answer("top_director", top_director(spark, tables), first, F.col("director"), n),
+        answer("top_cast_member", top_cast_member(spark, tables), first, F.col("cast_member"), n),
+        answer("genre_counts", genre_counts(spark, tables), F.col("rank"), F.col("genre"), n),
+    ]
+    return materialize(reduce(DataFrame.unionByName, answers), "catalog-answers")

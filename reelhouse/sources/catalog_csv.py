@@ -31,21 +31,28 @@ _WRITE = {
     "lineSep": "\n",
 }
 
-_READ = {
+# A quoted empty value reads as this marker and is turned back into ''; an unquoted
+# empty value stays null. No value of a catalogue is equal to it.
+_EMPTY_MARK = "\u0000empty value\u0000"
+
+# How one record is parsed, whether Spark or the caller cuts the file into records.
+RECORD_OPTIONS = {
     **_COMMON,
-    "multiLine": "true",
+    # Unset, this is the NUL character, which would then vanish from values with quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
-    # A quoted empty value reads as this marker and is turned back into ''; an
-    # unquoted empty value stays null.
-    "emptyValue": "\u0000",
+    "emptyValue": _EMPTY_MARK,
+}
+
+_READ = {
+    **RECORD_OPTIONS,
+    "multiLine": "true",
     # Columns are taken by position; the header line's names are not checked.
     "enforceSchema": "true",
 }
 
-_EMPTY_MARK = "\u0000"
-
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write ``df`` with a header line; values are quoted only when they need it.
@@ -57,7 +64,11 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = FILM_SCHEMA, sep: str = ",") -> DataFrame:
     """Read a CSV written by :func:`write_csv` (or the export) with an explicit schema."""
-    raw = spark.read.options(**_READ).option("sep", sep).schema(schema).csv(path)
+    return without_marks(spark.read.options(**_READ).option("sep", sep).schema(schema).csv(path), schema)
+
+
+def without_marks(raw: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` with markers turned back into empty values."""
     cols = [
         F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, StringType) else F.col(f.name)
