@@ -64,12 +64,17 @@ def _encoder(description: str) -> tuple[ChunkEncoder, np.dtype]:
 
     def encode_many(chunks: Sequence[str]) -> list[bytes]:
         """Chunks are encoded as the lines of longer texts, then cut at the line breaks; white space goes alone."""
-        words, blanks = [c for c in chunks if not c.isspace()], [c for c in chunks if c.isspace()]
+        blanks = [c for c in chunks if c.isspace()]
         found = dict(zip(blanks, (ids.tobytes() for ids in ids_of(blanks)), strict=True))
-        for lo, ids in enumerate(ids_of(["\n".join(words[i:i + LINES]) for i in range(0, len(words), LINES)])):
+        words = [c for c in chunks if c not in found] if blanks else chunks
+        pieces: list[bytes] = []
+        for ids in ids_of(["\n".join(words[i:i + LINES]) for i in range(0, len(words), LINES)]):
             breaks, raw = np.flatnonzero(ids == line_break) * kind.itemsize, ids.tobytes()
-            cuts = zip([0, *(breaks + kind.itemsize).tolist()], [*breaks.tolist(), len(raw)], strict=True)
-            found.update(zip(words[lo * LINES:(lo + 1) * LINES], [raw[a:b] for a, b in cuts], strict=True))
+            starts, ends = [0, *(breaks + kind.itemsize).tolist()], [*breaks.tolist(), len(raw)]
+            pieces += [raw[a:b] for a, b in zip(starts, ends, strict=True)]
+        if not blanks:
+            return pieces
+        found.update(zip(words, pieces, strict=True))
         return [found[c] for c in chunks]
 
     return ChunkEncoder(encode_many), kind

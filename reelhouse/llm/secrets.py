@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import text_rows
+from reelhouse.session import materialize
 
 # kind: (pattern, group that holds the secret, fewest characters of that group)
 BASE_KINDS = {
@@ -80,7 +81,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     null owner or repository counts as one more. Repeated rows are found once.
     """
     rows = text_rows(docs, id_col, text_col, repo=repo_col, owner=owner_col)
-    spans = with_ownership(candidates(rows), max_owners)
+    # Stored, as they are used twice: the patterns run over every text once.
+    spans = with_ownership(materialize(candidates(rows), "secret-candidates"), max_owners)
     spans = spans.where(F.col("live") | F.col("kind").isin(*BASE_KINDS))
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
     span = F.struct("start", rank.alias("rank"), "end", "kind", "n_owners", "n_repos", "live")
