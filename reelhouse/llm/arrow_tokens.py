@@ -26,14 +26,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelhouse.llm.chunks import ChunkEncoder, text_slices
-from reelhouse.llm.tables import text_rows
+from reelhouse.llm.tables import file_store, text_rows
 from reelhouse.session import materialize, work_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -80,16 +79,11 @@ def _encoder(description: str) -> tuple[ChunkEncoder, np.dtype]:
     return ChunkEncoder(encode_many), kind
 
 
-def _store(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1)) if "://" in path or path.startswith(
-        "file:") else (pafs.LocalFileSystem(), path)
-
-
 class _Writer:
     """One file of sequences; full record batches are written as they fill up."""
 
     def __init__(self, folder: str, kind: np.dtype, id_type: pa.DataType, length: int):
-        store, path = _store(folder)
+        store, path = file_store(folder)
         store.create_dir(path, recursive=True)
         self.name, self.tokens, self._length, self._kind = f"{uuid.uuid4().hex}.arrow", 0, length, kind
         self._schema = pa.schema({
@@ -172,7 +166,7 @@ def read_sequences(files: DataFrame, id_type: str = "bigint") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, base in zip(batch["path"].to_pylist(), batch["base"].to_pylist(), strict=True):
-                store, name = _store(path)
+                store, name = file_store(path)
                 with store.open_input_file(name) as source:
                     reader = pa.ipc.open_file(source)
                     start, size, crc = base, 0, 0

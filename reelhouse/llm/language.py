@@ -1,10 +1,11 @@
 """Language identification by character models with interpolated Kneser-Ney smoothing.
 
 One model per language predicts each character from the two before it. Letters
-are lower-cased and everything else counts as a single space. The n-gram counts
-come from all training texts; per language the ``max_ngrams`` most frequent are
-kept. The models of all languages share sorted arrays of n-gram keys, so one
-binary search per character finds its probability in every language. The
+are lower-cased and everything else counts as a single space. Spark counts all
+trigrams of all training texts and works out discounts, context totals and
+probabilities; none is left out and none passes through the driver. Each
+language's log probabilities and back-off weights are stored as arrays sorted
+by n-gram key, in files of the shared work folder that tasks map into memory. The
 language with the lowest cross-entropy per character wins, and a logistic curve
 over the lead and the cross-entropy says how sure that is, which is the basis
 for rejecting a text.
@@ -12,22 +13,28 @@ for rejecting a text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.fs as pafs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import logistic
-from reelhouse.llm.tables import in_training_part, text_rows
+from reelhouse.llm.tables import file_store, in_training_part, text_rows
+from reelhouse.session import materialize, work_dir
 
 BITS = 21  # a code point fits, and three of them fit a 64-bit key
 UNKNOWN = "und"
 SLICE_CHARS = 1 << 20
+FILE_ROWS = 1 << 24
+# Share of the probability that every language leaves to characters of other languages.
+UNSEEN_SHARE = 0.01
 
 
 @lru_cache(maxsize=1)
@@ -86,97 +93,158 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Natural-log probabilities in all languages, in the order of ``langs``.
+    """Where the arrays of each language lie.
 
-    ``grams`` are sorted trigram keys with their values. ``pairs`` are sorted
-    keys of two characters: as a context they have the weight of the lower order
-    (``back``), as a prediction their probability in it (``lower``). ``letters``
-    and ``single`` are the same for one character.
+    ``files`` has, for each of ``langs``, the first key and the path of every
+    file, in order of the keys. The key of one, two or three characters leads to
+    the log probability of the last one after the others; the inverted key (``~key``)
+    leads to the log weight of the lower order after these characters.
+    ``unseen`` is the log probability of a character that no text had.
     """
 
     langs: list[str]
-    grams: np.ndarray
-    value: np.ndarray
-    pairs: np.ndarray
-    back: np.ndarray
-    lower: np.ndarray
-    letters: np.ndarray
-    back_single: np.ndarray
-    single: np.ndarray
+    files: list[list[tuple[int, str]]]
+    unseen: float
     curve: tuple[float, ...] = (0.0, 1.0, 0.0)
 
 
-def _discount(n: np.ndarray) -> float:
-    once, twice = int((n == 1).sum()), int((n == 2).sum())
-    return once / (once + 2 * twice) if once and twice else 0.5
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-def kneser_ney(counts: pd.DataFrame) -> LanguageModel:
-    """The model of every language in ``counts`` (``lang``, ``gram``, ``n``)."""
-    langs = sorted(counts["lang"].unique())
-    low = (1 << BITS) - 1
-    grams = np.unique(counts["gram"].to_numpy())
-    pairs = np.unique(np.concatenate([grams >> BITS, grams & (1 << 2 * BITS) - 1]))
-    letters = np.unique(np.concatenate([pairs >> BITS, pairs & low]))
-    shape = len(langs)
-    value, back, lower = (np.zeros((len(k), shape)) for k in (grams, pairs, pairs))
-    back_single, single = np.ones((len(letters), shape)), np.zeros((len(letters), shape))
-    gram_context, gram_end = _find(pairs, grams >> BITS)[0], _find(pairs, grams & (1 << 2 * BITS) - 1)[0]
-    pair_context, pair_end = _find(letters, pairs >> BITS)[0], _find(letters, pairs & low)[0]
-    for i, lang in enumerate(langs):
-        own = counts[counts["lang"] == lang]
-        n = np.zeros(len(grams))
-        n[np.searchsorted(grams, own["gram"].to_numpy())] = own["n"]
-
-        # Lower orders count in how many contexts something occurs, not how often.
-        pair_n = np.bincount(gram_end, n > 0, len(pairs))
-        letter_n = np.bincount(pair_end, pair_n > 0, len(letters))
-        single[:, i] = (letter_n + 0.5) / (letter_n.sum() + 0.5 * (len(letters) + 1))
-
-        def smoothed(n: np.ndarray, context: np.ndarray, size: int, under: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            d = _discount(n)
-            total, kinds = np.bincount(context, n, size), np.bincount(context, n > 0, size)
-            weight = np.where(total > 0, d * kinds / np.maximum(total, 1), 1.0)
-            return np.maximum(n - d, 0) / np.maximum(total, 1)[context] + weight[context] * under, weight
-
-        lower[:, i], back_single[:, i] = smoothed(pair_n, pair_context, len(letters), single[pair_end, i])
-        value[:, i], back[:, i] = smoothed(n, gram_context, len(pairs), lower[gram_end, i])
-    logs = [np.log(x).astype(np.float32) for x in (value, back, lower, back_single, single)]
-    return LanguageModel(langs, grams, logs[0], pairs, logs[1], logs[2], letters, logs[3], logs[4])
-
-
-def _log_probability(model: LanguageModel, key: np.ndarray) -> np.ndarray:
-    """One row per trigram: its last character's log probability in each language."""
-    at, known = _find(model.grams, key)
-    out = model.value[at]
-    rest = key[~known]
-    if len(rest):
-        # Unseen everywhere: weight of the context times the lower order, down to single characters.
-        pair, seen = _find(model.pairs, rest & (1 << 2 * BITS) - 1)
-        before, has = _find(model.letters, rest >> BITS & (1 << BITS) - 1)
-        last, letter = _find(model.letters, rest & (1 << BITS) - 1)
-        unseen = np.float32(-np.log(2.0 * len(model.letters) + 2))
-        single = np.where(letter[:, None], model.single[last], unseen)
-        lower = np.where(seen[:, None], model.lower[pair], single + np.where(has[:, None], model.back_single[before], 0))
-        context, met = _find(model.pairs, rest >> BITS)
-        out[~known] = lower + np.where(met[:, None], model.back[context], 0)
+def _contexts(rows: DataFrame) -> DataFrame:
+    """Per language and context: how often it occurs, the discount, and the weight of the lower order."""
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discount = F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5)
+    totals = rows.groupBy("lang", F.shiftright("gram", BITS).alias("context")).agg(
+        F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
+    # One row per language; ``kneser_ney`` has checked their number.
+    return totals.join(F.broadcast(rows.groupBy("lang").agg(discount.alias("discount"))), "lang").withColumn(
+        "weight", F.col("discount") * F.col("kinds") / F.col("total"))
+
+
+def _smoothed(rows: DataFrame, contexts: DataFrame, lower: DataFrame, order: int) -> DataFrame:
+    """Probability of each n-gram's last character, given the ones before it."""
+    parts = rows.select("lang", "gram", "n", F.shiftright("gram", BITS).alias("context"), _end(order).alias("end"))
+    under = lower.select("lang", F.col("gram").alias("end"), F.col("p").alias("under"))
+    own = F.greatest(F.col("n") - F.col("discount"), F.lit(0.0)) / F.col("total")
+    return parts.join(contexts, ["lang", "context"]).join(under, ["lang", "end"]).select(
+        "lang", "gram", (own + F.col("weight") * F.col("under")).alias("p"))
+
+
+def _end(order: int) -> Column:
+    """The n-gram without its first character."""
+    return F.col("gram").bitwiseAND(F.lit((1 << (order - 1) * BITS) - 1))
+
+
+def _array_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Write sorted rows as one file per language and ``FILE_ROWS`` rows, and list the files."""
+    def stored(lang: str, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        whole = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        store, place = file_store(folder)
+        store.create_dir(place, recursive=True)
+        name = f"{uuid.uuid4().hex}.arrow"
+        with store.open_output_stream(f"{place}/{name}") as out, pa.ipc.new_file(out, whole.schema) as file:
+            file.write_batch(whole)
+        return pa.RecordBatch.from_pydict({"lang": [lang], "first": [whole["key"][0].as_py()], "path": [f"{folder}/{name}"]})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lang, parts, size = None, [], 0
+        for batch in batches:
+            names = batch["lang"].to_numpy(zero_copy_only=False)
+            edges = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1).tolist(), len(names)]
+            for lo, hi in pairwise(edges):
+                if lo == hi:
+                    continue
+                if parts and (names[lo] != lang or size >= FILE_ROWS):
+                    yield stored(lang, parts)
+                    parts, size = [], 0
+                lang, size = names[lo], size + hi - lo
+                parts.append(batch.select(["key", "value"]).slice(lo, hi - lo))
+        if parts:
+            yield stored(lang, parts)
+    return run
+
+
+def kneser_ney(counts: DataFrame, max_languages: int = 1000) -> LanguageModel:
+    """The model of every language in ``counts`` (``lang``, ``gram``, ``n``; one row per language and trigram).
+
+    More than ``max_languages`` languages are an error: that column holds something else.
+    Without any row the model knows no language.
+    """
+    langs = sorted(r["lang"] for r in counts.select("lang").distinct().limit(max_languages + 1).collect())
+    if len(langs) > max_languages:
+        raise ValueError(f"more than {max_languages} languages")
+    if not langs:
+        return LanguageModel([], [], 0.0)
+    # Lower orders count in how many contexts something occurs, not how often.
+    pairs = counts.groupBy("lang", _end(3).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = materialize(pairs, "language-pairs")
+    letters = pairs.groupBy("lang", _end(2).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+    unseen = UNSEEN_SHARE / (letters.select("gram").distinct().count() + 1)
+    whole = F.broadcast(letters.groupBy("lang").agg(F.sum("n").alias("total")))
+    single = letters.join(whole, "lang").select(
+        "lang", "gram", ((1 - UNSEEN_SHARE) * F.col("n") / F.col("total") + unseen).alias("p"))
+    after_one, after_two = _contexts(pairs), _contexts(counts)
+    double = _smoothed(pairs, after_one, single, 2)
+    triple = _smoothed(counts, after_two, double, 3)
+    rows = triple.unionByName(double).unionByName(single)
+    for contexts in (after_one, after_two):
+        rows = rows.unionByName(contexts.select("lang", F.bitwise_not("context").alias("gram"), F.col("weight").alias("p")))
+    arrays = rows.select("lang", F.col("gram").alias("key"), F.log("p").cast("float").alias("value"))
+    arrays = arrays.repartitionByRange("lang", "key").sortWithinPartitions("lang", "key")
+    folder = work_dir(counts.sparkSession, "language-arrays")
+    # A few rows per language and task; the arrays themselves stay in the files.
+    listed = materialize(arrays.mapInArrow(_array_writer(folder), "lang string, first long, path string"), "language-files")
+    files = {lang: [] for lang in langs}
+    for r in listed.orderBy("first").collect():
+        files[r["lang"]].append((r["first"], r["path"]))
+    return LanguageModel(langs, [files[lang] for lang in langs], float(np.log(unseen)))
+
+
+@lru_cache(maxsize=1 << 12)
+def _arrays(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of a file, mapped into memory where the folder is mounted."""
+    store, name = file_store(path)
+    local = isinstance(store, pafs.LocalFileSystem)
+    batch = pa.ipc.open_file(pa.memory_map(name) if local else store.open_input_file(name)).get_batch(0)
+    return batch["key"].to_numpy(), batch["value"].to_numpy()
+
+
+def _look_up(files: list[tuple[int, str]], keys: np.ndarray) -> np.ndarray:
+    """The value of each key, NaN where there is none."""
+    out = np.full(len(keys), np.nan, np.float32)
+    part = np.searchsorted(np.array([first for first, _ in files], np.int64), keys, "right") - 1
+    for p in np.unique(part[part >= 0]):
+        mine = np.flatnonzero(part == p)
+        stored, value = _arrays(files[p][1])
+        at = np.minimum(np.searchsorted(stored, keys[mine]), len(stored) - 1)
+        out[mine] = np.where(stored[at] == keys[mine], value[at], np.nan)
+    return out
+
+
+def log_probability(model: LanguageModel, lang: int, keys: np.ndarray) -> np.ndarray:
+    """Log probability of each trigram's last character in one language."""
+    files, out, rest, weight = model.files[lang], np.empty(len(keys)), np.arange(len(keys)), np.zeros(len(keys))
+    for order in (3, 2, 1):
+        part = keys[rest] & (1 << order * BITS) - 1
+        value = _look_up(files, part)
+        known = ~np.isnan(value)
+        out[rest[known]] = value[known] + weight[rest[known]]
+        rest, part = rest[~known], part[~known]
+        if order > 1:
+            # Not seen after these characters: their weight of the next lower order, if they ever led to any.
+            weight[rest] += np.nan_to_num(_look_up(files, ~(part >> BITS)))
+    out[rest] = model.unseen + weight[rest]
     return out
 
 
 def measure(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per text: the best language (-1 without letters), its lead and its cross-entropy."""
     best, lead, entropy = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
-    for begin, group in _slices(texts):
+    for begin, group in _slices(texts if model.langs else []):
         key, owner = trigrams(group)
-        logs = _log_probability(model, key)
+        kinds, kind = np.unique(key, return_inverse=True)
         size = np.bincount(owner, minlength=len(group))
         letters = np.bincount(owner, (key & (1 << BITS) - 1) != 32, len(group)) > 0
-        total = np.stack([np.bincount(owner, logs[:, i], len(group)) for i in range(len(model.langs))], 1)
+        total = np.stack([np.bincount(owner, log_probability(model, i, kinds)[kind], len(group))
+                          for i in range(len(model.langs))], 1)
         per_char = -total / np.maximum(size, 1)[:, None]
         order = np.sort(per_char, axis=1)
         part = slice(begin, begin + len(group))
@@ -187,22 +255,24 @@ def measure(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray,
     return best, lead, entropy
 
 
+def trigram_counts(rows: DataFrame) -> DataFrame:
+    """How often each trigram occurs in the texts of each language (``lang``, ``gram``, ``n``)."""
+    counts = rows.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
+    return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
+
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                       max_ngrams: int = 100_000, curve_rows: int = 5000) -> LanguageModel:
+                       curve_rows: int = 5000) -> LanguageModel:
     """Learn from the training part of ``docs``, rows without a language left out.
 
-    All of its texts are counted. The curve is fitted on the ``curve_rows``
-    documents with the smallest hashes.
+    All of its texts and all of their trigrams count. The curve is fitted on the
+    ``curve_rows`` documents with the smallest hashes.
     """
     rows = text_rows(docs, id_col, text_col, lang=lang_col)
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & in_training_part(F.col("doc_id")))
-    counts = rows.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    counts = counts.withColumn("place", frequent).where(F.col("place") <= max_ngrams).drop("place").toPandas()
-    if counts.empty:
-        raise ValueError("no training text with a known language")
-    model = kneser_ney(counts)
+    model = kneser_ney(materialize(trigram_counts(rows), "trigram-counts"))
+    if not model.langs:
+        return model
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,15 +285,16 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     curve = sample.mapInArrow(measured, "right int, lead double, entropy double").toPandas()
     x = np.column_stack([np.ones(len(curve)), curve["lead"], curve["entropy"]])
     weights = logistic.fit(x, curve["right"].to_numpy(float))
-    return LanguageModel(**{**model.__dict__, "curve": tuple(weights)})
+    return replace(model, curve=tuple(weights))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
                      least_score: float = 0.5) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``rejected`` (score below ``least_score``).
 
-    Null texts and texts without a letter give ``und`` with score 0. Equal texts
-    get equal answers; an empty table gives an empty one.
+    Null texts and texts without a letter give ``und`` with score 0, and so does
+    every text if the model knows no language. Equal texts get equal answers; an
+    empty table gives an empty one.
     """
     rows = text_rows(docs, id_col, text_col)
 

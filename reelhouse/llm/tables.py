@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def file_store(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path or address, and the path in it."""
+    return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1)) if "://" in path or path.startswith(
+        "file:") else (pafs.LocalFileSystem(), path)
+
+
 def text_rows(docs: DataFrame, id_col: str, text_col: str, **more: str) -> DataFrame:
     """``doc_id``, ``text`` and the columns in ``more`` (new name = old name), nothing else.
 

@@ -189,16 +189,61 @@ def test_every_part_of_a_long_text_counts_for_its_quality():
     assert b"".join(compression._pieces(b"abc" * 5000)) == b"abc" * 5000
 
 
-def test_kneser_ney_probabilities_sum_to_one():
-    import pandas as pd
+def _model(spark, **texts):
+    rows = spark.createDataFrame(list(texts.items()), "lang string, text string")
+    return language.kneser_ney(language.trigram_counts(rows))
+
+
+def test_kneser_ney_probabilities_sum_to_one(spark):
+    model = _model(spark, en="the cat and the hat", de="ein Hut für die Katze")
+    letters = np.array(sorted({ord(c) for c in "the cat and the hat ein hut für die katze"}), np.int64)
+    for i, context in enumerate(("th", "hu")):
+        before = (ord(context[0]) << language.BITS | ord(context[1])) << language.BITS
+        p = np.exp(language.log_probability(model, i, before | letters))
+        unseen = np.exp(language.log_probability(model, i, np.array([before | 0x10FFFF])))
+        assert abs(p.sum() + unseen[0] - 1) < 1e-5 and 0 < unseen[0] <= p.min() * 1.001
+
+
+def test_kneser_ney_matches_plain_computation(spark):
+    text = " the cat and the hat that ate the other cat "
+    model = _model(spark, en=text)
+    n3 = Counter(text[i:i + 3] for i in range(len(text) - 2))
+    n2 = Counter(g[1:] for g in n3)
+    n1 = Counter(g[1:] for g in n2)
+
+    def discount(n):
+        once, twice = (sum(v == k for v in n.values()) for k in (1, 2))
+        return once / (once + 2 * twice) if once and twice else 0.5
+
+    def p(gram):
+        if len(gram) == 1:
+            return 0.99 * n1[gram] / sum(n1.values()) + 0.01 / (len(n1) + 1)
+        n = n3 if len(gram) == 3 else n2
+        after = [v for g, v in n.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return p(gram[1:])
+        d = discount(n)
+        return max(n[gram] - d, 0) / sum(after) + d * len(after) / sum(after) * p(gram[1:])
+
+    grams = [*n3, "thz", "zth", "xyz", "hec", "ttt"]
+    keys = np.array([ord(a) << 2 * language.BITS | ord(b) << language.BITS | ord(c) for a, b, c in grams])
+    assert np.allclose(np.exp(language.log_probability(model, 0, keys)), [p(g) for g in grams], rtol=1e-4)
+
+
+def test_every_kind_of_trigram_is_kept(spark):
+    # Made-up text with a large alphabet: more than 100,000 different trigrams, nearly all of them once.
+    rnd = random.Random(5)
+    text = "".join(chr(rnd.randint(0x4E00, 0x9FFF)) for _ in range(120_000))
+    model = _model(spark, zh=text, en="some text")
+    keys = np.unique(language.trigrams([text])[0])
+    assert len(keys) > 119_000 and not np.isnan(language._look_up(model.files[1], keys)).any()
+
 
-    key, _ = language.trigrams(["the cat and the hat", "a cat sat"])
-    gram, n = np.unique(key, return_counts=True)
-    model = language.kneser_ney(pd.DataFrame({"lang": "en", "gram": gram, "n": n}))
-    context = int(gram[0] >> language.BITS) << language.BITS
-    p = np.exp(language._log_probability(model, context | model.letters.astype(np.int64)))
-    unseen = np.exp(language._log_probability(model, np.array([context | 0x10FFFF])))
-    assert 0.9 < p.sum() <= 1.001 and 0 < unseen[0, 0] < p.min()
+def test_without_training_texts_no_language_is_known(spark, no_docs):
+    model = language.fit_language_model(no_docs)
+    assert language.predict_language(no_docs, model).collect() == []
+    got = language.predict_language(docs_of(spark, ["some text", None]), model).collect()
+    assert [(r.lang_pred, r.score, r.rejected) for r in got] == [("und", 0.0, True)] * 2
 
 
 def test_main_text_of_pages():
@@ -251,19 +296,12 @@ OPERATORS = {
     "passages": passages.remove_repeats,
     "repetitions": repetitions.find_repetitions,
     "quality": lambda d: compression.score_quality(d, compression.QualityModel(b"good text", b"bad text", (0.0, 1.0, 1.0))),
-    "language": lambda d: language.predict_language(d, language.kneser_ney(_counts())),
+    "language": lambda d: language.predict_language(d, _model(d.sparkSession, en="some text to learn from")),
     "tokens": lambda d: arrow_tokens.read_sequences(arrow_tokens.write_sequences(d, arrow_tokens.tokenizer_file())),
     "bytes": lambda d: bytepair.round_trip(d, bytepair.rank_file()),
 }
 
 
-def _counts():
-    import pandas as pd
-
-    gram, n = np.unique(language.trigrams(["some text to learn from"])[0], return_counts=True)
-    return pd.DataFrame({"lang": "en", "gram": gram, "n": n})
-
-
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows_and_empty_tables(odd_docs, no_docs, name):
     rows = OPERATORS[name](odd_docs).collect()
