@@ -26,7 +26,7 @@ def streaming_outcome_counts(spark: SparkSession, data_dir: str, out_dir: str |
     """Stream the attempt log and keep per-run status counts current."""
     out = out_dir or work_dir(spark, "streaming_outcome_counts")
     source = sj.table_stream(spark, data_dir, "fetch_attempts", ATTEMPT_SCHEMA)
-    sj.maintain_outcome_counts(source, f"{out}/attempts", f"{out}/counts", f"{out}/checkpoint").awaitTermination()
+    sj.maintain_outcome_counts(source, f"{out}/counts", f"{out}/checkpoint").awaitTermination()
     return sj.read_outcome_counts(spark, f"{out}/counts")
 
 

@@ -11,9 +11,12 @@ same output instead of adding to it.
   partition (``_batch``), so a replay replaces rather than appends. The
   state grows with the number of distinct attempt ids, a few bytes each,
   spread over the state store partitions.
-- Outcome counts per run and status are a table with one partition per run.
-  Each micro-batch replaces the counts of the runs it touched, computed from
-  those runs' partitions of the table of record.
+- Outcome counts per run and status are a table of changes, one partition per
+  micro-batch. The attempts of each fetch are streaming state, without their
+  bodies. A micro-batch gets only the fetches it touches from there, compares
+  their statuses before and after, and writes by how much each count changes.
+  The state grows with the number of attempts; for more than fits in memory, set
+  ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 - Genre counts are a streaming aggregation whose state lives in the
   checkpoint; every micro-batch writes the full running totals as its own
   partition and readers take the latest one.
@@ -28,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelhouse.functions.tokens import split_tokens
-from reelhouse.operators.outcomes import status_breakdown
+from reelhouse.operators.outcomes import OK, attempt_kind, fetch_statuses
 from reelhouse.schemas import ATTEMPT_COLUMNS, ATTEMPT_SCHEMA
 
 BATCH_COL = "_batch"
@@ -93,27 +96,52 @@ def ingest_attempts(source: DataFrame, table_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
-def maintain_outcome_counts(source: DataFrame, table_dir: str, counts_dir: str, checkpoint_dir: str,
+def _attempts_so_far(source: DataFrame) -> DataFrame:
+    """Per fetch that a micro-batch touches: all its attempts until now, each with the time of its micro-batch.
+
+    Both times are the start of a micro-batch as the checkpoint records it, so they are
+    the same when it is run again. A body only matters for whether it answers OK.
+    """
+    ok = attempt_kind(F.col("http_status"), F.col("error_type"), F.col("body")) == OK
+    entry = F.struct("run_id", "attempt_id", "attempt", "http_status", "error_type",
+                     F.when(ok, F.lit("{}")).alias("body"), F.current_timestamp().alias("arrived"))
+    return (source.select("fetch_id", entry.alias("entry")).groupBy("fetch_id")
+            .agg(F.collect_set("entry").alias("attempts")).withColumn("now", F.current_timestamp()))
+
+
+def outcome_changes(touched: DataFrame) -> DataFrame:
+    """By how much a micro-batch changes the number of fetches per ``run_id`` and ``status``."""
+    others = {f.name: F.lit(None).cast(f.dataType) for f in ATTEMPT_SCHEMA.fields}
+    rows = touched.select("fetch_id", "now", F.inline("attempts"))
+    rows = rows.withColumns({c: v for c, v in others.items() if c not in rows.columns})
+    after, before = fetch_statuses(rows), fetch_statuses(rows.where("arrived != now"))
+    both = after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
+    return both.groupBy("run_id", "status").agg(F.sum("n").alias("n")).where("n != 0")
+
+
+def maintain_outcome_counts(source: DataFrame, counts_dir: str, checkpoint_dir: str,
                             available_now: bool = True) -> StreamingQuery:
     """Start the stream keeping (run_id, status) fetch counts current as attempts arrive."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch_partition(batch, batch_id, table_dir)
-        # One value per run in the micro-batch; only the partitions of these runs are read.
-        touched = [r.run_id for r in batch.select("run_id").distinct().collect()]
-        attempts = read_attempt_table(spark, table_dir).where(F.col("run_id").isin(touched))
-        counts = status_breakdown(attempts)
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(counts_dir))
-
-    writer = first_deliveries(source).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
+        batch.persist()  # the statuses before and after both need it, and its state must be updated once
+        try:
+            (outcome_changes(batch).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BATCH_COL).parquet(counts_dir))
+        finally:
+            batch.unpersist()
+
+    writer = (_attempts_so_far(source).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_dir).foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_outcome_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    schema = StructType().add("status", "string").add("n", "long").add("run_id", "long")
-    return _stored(spark, counts_dir, schema).select("run_id", "status", "n")
+    """The current number of fetches per ``run_id`` and ``status``: the sum of all changes."""
+    schema = StructType().add("run_id", "long").add("status", "string").add("n", "long").add(BATCH_COL, "long")
+    changes = _stored(spark, counts_dir, schema)
+    return changes.groupBy("run_id", "status").agg(F.sum("n").alias("n")).where("n != 0")
 
 
 def maintain_genre_counts(source: DataFrame, counts_dir: str, checkpoint_dir: str,

@@ -53,7 +53,7 @@ def test_outcome_counts_follow_late_attempts(spark, scratch):
     src, ck = f"{scratch}/src", f"{scratch}/ck"
     write_files(spark, src, [[attempt(1, 1, 1, 500)], [attempt(2, 1, 2, 200, '{"id": 1}'), attempt(3, 2, 1, 404)]])
     stream = sj.read_stream(spark, src + "/*", ATTEMPT_SCHEMA, max_files_per_trigger=1)
-    sj.maintain_outcome_counts(stream, f"{scratch}/table", f"{scratch}/counts", ck).awaitTermination()
+    sj.maintain_outcome_counts(stream, f"{scratch}/counts", ck).awaitTermination()
     counts = {(r.run_id, r.status): r.n for r in sj.read_outcome_counts(spark, f"{scratch}/counts").collect()}
     assert counts == {(1, "OK"): 1, (1, "404"): 1}
 
@@ -213,12 +213,12 @@ def test_blocks_without_any_product_keep_their_statistics(spark, scratch):
 
 
 def test_incremental_outcome_counts_follow_late_attempts_across_restarts(spark, scratch):
-    src, ck, table, counts = (f"{scratch}/{n}" for n in ("src", "ck", "table", "counts"))
+    src, ck, counts = (f"{scratch}/{n}" for n in ("src", "ck", "counts"))
     write_files(spark, src, [[attempt(1, 1, 1, 500), attempt(3, 2, 1, 404), attempt(3, 2, 1, 404)]])
 
     def run_stream():
         stream = sj.read_stream(spark, src + "/*", ATTEMPT_SCHEMA, max_files_per_trigger=1)
-        sj.maintain_outcome_counts(stream, table, counts, ck).awaitTermination()
+        sj.maintain_outcome_counts(stream, counts, ck).awaitTermination()
         return {(r.run_id, r.status): r.n for r in sj.read_outcome_counts(spark, counts).collect()}
 
     assert run_stream() == {(1, "PENDING"): 1, (1, "404"): 1}
@@ -230,6 +230,28 @@ def test_incremental_outcome_counts_follow_late_attempts_across_restarts(spark,
     assert run_stream() == {(1, "OK"): 1, (1, "404"): 1, (1, "FAIL (TimeoutError)"): 1}
 
 
+def test_a_micro_batch_counts_only_the_fetches_it_touches(spark, scratch):
+    src, ck, counts = (f"{scratch}/{n}" for n in ("src", "ck", "counts"))
+    first = [attempt(i, i, 1, 500) for i in range(1, 51)]
+    write_files(spark, src, [first, [attempt(60, 7, 2, 200, '{"id": 1}'), attempt(9, 9, 1, 500)]])
+
+    def run_stream():
+        stream = sj.read_stream(spark, src + "/*", ATTEMPT_SCHEMA, max_files_per_trigger=1)
+        sj.maintain_outcome_counts(stream, counts, ck).awaitTermination()
+        rows = spark.read.parquet(counts).orderBy(sj.BATCH_COL, "n").collect()
+        return [(r[sj.BATCH_COL], r.status, r.n) for r in rows]
+
+    expected = [(0, "PENDING", 50), (1, "PENDING", -1), (1, "OK", 1)]
+    assert run_stream() == expected
+    # Made-up crash: the last micro-batch has written its changes, but isn't marked as done.
+    shutil.copytree(ck, f"{ck}-stopped", ignore=lambda folder, names: [
+        n for n in names if folder.endswith("commits") and n in ("1", ".1.crc")])
+    ck = f"{ck}-stopped"
+    assert run_stream() == expected
+    write_files(spark, src, [[attempt(70, 8, 2, 404)]], start=2)
+    assert run_stream() == [*expected, (2, "PENDING", -1), (2, "404", 1)]
+
+
 def test_stream_reads_a_table_stored_as_file_or_folder(spark, scratch):
     rows = [attempt(i, i, 1, 404) for i in range(6)]
     spark.createDataFrame(rows, ATTEMPT_SCHEMA).repartition(3).write.parquet(f"{scratch}/folder/fetch_attempts.parquet")
