@@ -6,11 +6,14 @@ in the same language and source: the minimum-covariance-determinant estimate of
 centre and covariance is fitted to the transformed statistics, and documents
 whose Mahalanobis distance is too large are rejected.
 
-The estimate takes concentration steps over all rows. A step keeps the fraction
-``support`` of a group's rows that are nearest to its centre and fits mean and
-covariance to them. Rows stay where they are; a step moves one row of sums per
-group and task. Groups under ``min_group`` rows share the estimate of their
-language, and small languages that of all documents.
+The search for each estimate has several starts: mean and covariance of all rows,
+and of a few rows drawn at random, which outliers that lie together can hardly
+capture. A concentration step keeps the fraction ``support`` of a group's rows
+that are nearest to the centre and fits mean and covariance to them. After two
+steps the start with the smallest determinant goes on. All rows take part in every
+step. They stay where they are; a step moves one row of sums per group, start and
+task. Groups under ``min_group`` rows are judged by the estimate of their whole
+language, and small languages by that of all documents.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm import words as W
@@ -35,6 +38,9 @@ LEAST_SPREAD = (0.5, 0.3, 0.05, 0.25, 0.25)
 # Median of the chi-squared distribution with five degrees of freedom.
 CHI2_MEDIAN = 4.3515
 REPEAT_WINDOW = 8
+# Rows in a random start, about, and how many groups' estimates are sent to all tasks at most (some 30 MB).
+DRAWN = 4
+BROADCAST_GROUPS = 10_000
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 
@@ -113,7 +119,7 @@ def _distance() -> Column:
 
 
 def _estimates(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance of each group, from its sums."""
+    """Centre, inverse covariance and its determinant's logarithm of each group, from its sums."""
     d = len(FEATURES)
     floor = np.diag(np.square(LEAST_SPREAD))
     for g in groups:
@@ -121,37 +127,70 @@ def _estimates(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for n, s, p in zip(g["n"], g["sums"], g["products"], strict=True):
             centre, cov = np.asarray(s) / n, np.zeros((d, d))
             cov[np.triu_indices(d)] = np.asarray(p) / n
-            cov = cov + np.triu(cov, 1).T - np.outer(centre, centre)
-            out.append((centre.tolist(), np.linalg.inv(cov + floor).ravel().tolist()))
-        yield pd.DataFrame({"peers": g["peers"], "centre": [x[0] for x in out], "precision": [x[1] for x in out]})
+            cov = cov + np.triu(cov, 1).T - np.outer(centre, centre) + floor
+            out.append((centre.tolist(), np.linalg.inv(cov).ravel().tolist(), np.linalg.slogdet(cov)[1]))
+        columns = dict(zip(("centre", "precision", "log_det"), map(list, zip(*out, strict=True)), strict=True)) if out else {}
+        yield pd.DataFrame({"peers": g["peers"], "start": g["start"], "n": g["n"]} | columns,
+                           columns=["peers", "start", "n", "centre", "precision", "log_det"])
 
 
 def _fit(rows: DataFrame) -> DataFrame:
     x = [F.col(f) for f in FEATURES]
     pairs = [x[i] * x[j] for i in range(len(x)) for j in range(i, len(x))]
-    sums = rows.groupBy("peers").agg(
+    sums = rows.groupBy("peers", "start").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(f"s{i}") for i, c in enumerate(x)],
         *[F.sum(c).alias(f"p{i}") for i, c in enumerate(pairs)])
-    packed = sums.select("peers", "n", F.array(*[f"s{i}" for i in range(len(x))]).alias("sums"),
+    packed = sums.select("peers", "start", "n", F.array(*[f"s{i}" for i in range(len(x))]).alias("sums"),
                          F.array(*[f"p{i}" for i in range(len(pairs))]).alias("products"))
-    return packed.mapInPandas(_estimates, "peers string, centre array<double>, precision array<double>")
+    return materialize(packed.mapInPandas(_estimates, "peers string, start int, n long, centre array<double>, "
+                                          "precision array<double>, log_det double"), "peer-estimates")
+
+
+def robust_estimates(rows: DataFrame, support: float, steps: int, starts: int, few: bool) -> DataFrame:
+    """``centre``, ``precision`` and ``log_det`` of each of the ``peers``, from rows of ``peers``, ``draw`` and features.
+
+    ``draw`` is a number that differs between rows; it decides which ones a start draws.
+    With ``few`` groups their estimates go to all tasks, else rows are joined by group.
+    """
+    def beside(table: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(table) if few else table, "peers")
+
+    def concentrated(fit: DataFrame) -> DataFrame:
+        cut = beside(fit).groupBy("peers", "start").agg(F.percentile_approx(_distance(), support, 1000).alias("cut"))
+        return _fit(beside(fit.join(cut, ["peers", "start"])).where(_distance() <= F.col("cut")))
+
+    fit = _fit(rows.withColumn("start", F.lit(0)))
+    if starts > 1:
+        sizes = fit.select("peers", "n", F.explode(F.sequence(F.lit(1), F.lit(starts - 1))).alias("start"))
+        place = F.pmod(F.xxhash64("draw", "start"), F.lit(1 << 40)) / F.lit(1 << 40)
+        fit = fit.unionByName(_fit(beside(sizes).where(place * F.col("n") < DRAWN)))
+        for _ in range(2):
+            fit = concentrated(fit)
+        best = fit.groupBy("peers").agg(F.min(F.struct("log_det", "start")).alias("best"))
+        fit = fit.join(best, "peers").where("start = best.start").drop("best")
+    for _ in range(steps):
+        fit = concentrated(fit)
+    return fit.drop("start", "n")
 
 
 def _peer_groups(rows: DataFrame, min_group: int) -> DataFrame:
-    """Add ``peers``: the language and source, or a wider group where that one is small."""
-    fine, wide = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
-    rows = rows.withColumn("fine", fine).withColumn("wide", wide)
-    for level in ("fine", "wide"):
-        sizes = rows.groupBy(level).agg(F.count(F.lit(1)).alias(f"n_{level}"))
-        rows = rows.join(sizes, level)
-    peers = F.when(F.col("n_fine") >= min_group, F.col("fine")).when(
-        F.col("n_wide") >= min_group, F.col("wide")).otherwise(F.lit("all"))
-    return rows.withColumn("peers", peers).drop("fine", "wide", "n_fine", "n_wide")
+    """For each language and source (``own``): the group that judges its rows, and all groups that learn from them."""
+    language = Window.partitionBy("wide")  # one row per language and source, not per document
+    sizes = rows.groupBy("own", F.to_json(F.struct("lang")).alias("wide")).agg(F.count(F.lit(1)).alias("n"))
+    judge = F.when(F.col("n") >= min_group, F.col("own")).when(
+        F.sum("n").over(language) >= min_group, F.col("wide")).otherwise(F.lit("all"))
+    groups = materialize(sizes.withColumn("peers", judge), "peer-groups")
+    any_small = not groups.where("peers = 'all'").isEmpty()
+    learn = F.array(F.when(F.col("n") >= min_group, F.col("own")),
+                    F.when(F.max(F.col("peers") == F.col("wide")).over(language), F.col("wide")),
+                    F.when(F.lit(any_small), F.lit("all")))
+    return groups.select("own", "peers", F.array_compact(learn).alias("learn"))
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   source_col: str = "source", min_words: int = 20, max_repeat_percent: int = 30,
-                  support: float = 0.75, steps: int = 4, cutoff: float = 60.0, min_group: int = 200) -> DataFrame:
+                  support: float = 0.75, steps: int = 3, starts: int = 8, cutoff: float = 60.0,
+                  min_group: int = 200) -> DataFrame:
     """Statistics, distance to the peers and verdict of each document.
 
     ``cutoff`` bounds the squared distance, scaled so that its median is that
@@ -161,21 +200,25 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     rows = text_statistics(text_rows(docs, id_col, text_col, lang=lang_col, source=source_col))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    rows = materialize(rows.withColumn("base_failed", failed), "text-statistics")
-    peers = _peer_groups(rows.where(~F.col("base_failed")).select("doc_id", "lang", "source", *features()), min_group)
-    peers = materialize(peers.select("doc_id", "peers", *FEATURES), "peer-features")
-
-    fit = materialize(_fit(peers), "peer-estimates")
-    for _ in range(steps):
-        near = peers.join(fit, "peers").withColumn("distance", _distance())
-        cut = near.groupBy("peers").agg(F.percentile_approx("distance", support, 1000).alias("cut"))
-        core = near.join(cut, "peers").where(F.col("distance") <= F.col("cut"))
-        fit = materialize(_fit(core), "peer-estimates")
-    far = peers.join(fit, "peers").select("doc_id", "peers", _distance().alias("distance"))
-    middle = far.groupBy("peers").agg(F.percentile_approx("distance", 0.5, 1000).alias("middle"))
+    rows = rows.withColumn("base_failed", failed).withColumn("own", F.to_json(F.struct("lang", "source")))
+    rows = materialize(rows, "text-statistics")
+    passed = rows.where(~F.col("base_failed"))
+    groups = materialize(_peer_groups(passed, min_group), "peer-groups")
+    few = groups.count() <= BROADCAST_GROUPS
+    small = F.broadcast if few else (lambda table: table)
+
+    learning = passed.select("own", F.xxhash64("doc_id").alias("draw"), *features()).join(
+        small(groups.select("own", F.explode("learn").alias("peers"))), "own").drop("own")
+    learning = materialize(learning, "peer-features")
+    fit = robust_estimates(learning, support, steps, starts, few)
+    middle = learning.join(small(fit), "peers").groupBy("peers").agg(
+        F.percentile_approx(_distance(), 0.5, 1000).alias("middle"))
     # The floor on the spread can make all distances tiny; they are never scaled up.
     scale = F.lit(CHI2_MEDIAN) / F.greatest("middle", F.lit(CHI2_MEDIAN / 4))
-    judged = far.join(middle, "peers").groupBy("doc_id").agg(F.max(F.col("distance") * scale).alias("distance"))
-    return rows.join(judged, "doc_id", "left").select(
+    judges = groups.select("own", "peers").join(fit.join(middle, "peers"), "peers").select(
+        "own", "centre", "precision", scale.alias("scale"))
+    judged = rows.select("*", *features()).join(small(materialize(judges, "peer-judges")), "own", "left")
+    distance = F.when(~F.col("base_failed"), _distance() * F.col("scale"))
+    return judged.withColumn("distance", distance).select(
         "doc_id", *STATS, "base_failed",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"), "distance")

@@ -117,6 +117,32 @@ def test_outliers_are_rejected_among_peers(spark):
     assert all(got[i] for i in range(300)) and not any(got[300 + i] for i in range(5))
 
 
+def test_outliers_that_lie_together_do_not_capture_the_estimate(spark):
+    rnd = np.random.default_rng(3)
+    usual = rnd.normal(0, 1, (700, 5)) * [1, 1, 0.1, 0.1, 0.1] + [6, 5, 0, 0, 0]
+    # Made-up junk: nearly a quarter of all rows, all alike.
+    junk = rnd.normal(0, 0.05, (210, 5)) + [9, 12, 0.9, 0.9, 0.9]
+    rows = spark.createDataFrame([("g", i, *map(float, x)) for i, x in enumerate(np.concatenate([usual, junk]))],
+                                 "peers string, draw long, " + ", ".join(f"{f} double" for f in outliers.FEATURES))
+
+    def estimate(starts, few=True):
+        return outliers.robust_estimates(rows, 0.75, 2, starts, few).first()
+
+    one, several = estimate(1), estimate(8)
+    assert several.log_det < one.log_det - 1
+    assert abs(several.centre[1] - 5) < 0.3 < abs(one.centre[1] - 5)
+    assert np.allclose(estimate(8, few=False).centre, several.centre)
+
+
+def test_small_sources_are_judged_by_their_whole_language(spark):
+    sizes = [("en", "big", 300), ("en", "small", 3), ("xx", "rare", 2)]
+    rows = spark.createDataFrame([(lang, source) for lang, source, n in sizes for _ in range(n)], "lang string, source string")
+    groups = outliers._peer_groups(rows.withColumn("own", F.col("source")), 200).collect()
+    wide = '{"lang":"en"}'
+    assert {r.own: (r.peers, r.learn) for r in groups} == {
+        "big": ("big", ["big", wide, "all"]), "small": (wide, [wide, "all"]), "rare": ("all", ["all"])}
+
+
 def test_benchmark_passages_survive_exchanged_words(spark):
     item = [f"thé{i}" for i in range(40)]
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
