@@ -84,6 +84,20 @@ def _one(get: Transport, row: dict) -> dict:
     return out
 
 
+def _all(get: Transport, rows: list[dict], pool: ThreadPoolExecutor, threads: int) -> list[dict]:
+    """The attempts of all rows, in order; each thread takes the next row as soon as it is free."""
+    out: list[dict] = [{}] * len(rows)
+    places = iter(range(len(rows)))
+
+    def work() -> None:
+        for i in places:
+            out[i] = _one(get, rows[i])
+
+    for done in [pool.submit(work) for _ in range(threads)]:
+        done.result()
+    return out
+
+
 def _fetcher(factory: Callable[[], Transport], threads: int):
     cols = ["run_id", "fetch_id", "pid", "attempt", "http_status", "error_type", "retry_after", "body",
             "requested_at", "recorded_at"]
@@ -92,9 +106,7 @@ def _fetcher(factory: Callable[[], Transport], threads: int):
         get = factory()
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for pdf in batches:
-                rows = pdf.to_dict("records")
-                results = list(pool.map(lambda r: _one(get, r), rows))
-                frame = pd.DataFrame(results, columns=cols)
+                frame = pd.DataFrame(_all(get, pdf.to_dict("records"), pool, threads), columns=cols)
                 yield frame.astype({"http_status": "Int32", "attempt": "int32"})
     return run
 

@@ -134,6 +134,15 @@ def resume_point(batch_files: DataFrame, batch_size: int = BATCH_SIZE) -> DataFr
     )
 
 
+def highest_batch(batch_files: DataFrame) -> DataFrame:
+    """The files with the highest batch number, which alone decide the ``resume_point``.
+
+    Names tell which they are, so no other file's content is read.
+    """
+    number = batch_index(F.col("file_name"))
+    return batch_files.where(number == F.lit(batch_files.agg(F.max(number)).first()[0]))
+
+
 def sealed_ids(batch_files: DataFrame, open_file: str | None) -> DataFrame:
     """Distinct stored ids found in some readable file other than the open batch's file."""
     items = stored_items(batch_files).where(F.col("id").isNotNull())

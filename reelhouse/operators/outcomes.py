@@ -26,6 +26,9 @@ OK, NOT_FOUND, EXCEPTION, PLAIN = 1, 2, 3, 4
 
 PENDING = "PENDING"
 
+# What products are read from: columns of the deciding attempt.
+ANSWER_COLUMNS = ("body", "requested_at")
+
 
 def attempt_kind(http_status: Column, error_type: Column, body: Column) -> Column:
     """Kind of one attempt: OK, NOT_FOUND, EXCEPTION or PLAIN."""
@@ -154,15 +157,19 @@ def settle_fetches(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS,
     return g.select(*cols)
 
 
-def fetch_statuses(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Every fetch with its status label, 'PENDING' for unfinished ones."""
-    return settle_fetches(attempts, max_attempts).select(
+def fetch_statuses(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS, settled: DataFrame | None = None) -> DataFrame:
+    """Every fetch with its status label, 'PENDING' for unfinished ones.
+
+    A caller that has the result of ``settle_fetches`` stored gives it as ``settled``,
+    here and in the functions below.
+    """
+    return (settle_fetches(attempts, max_attempts) if settled is None else settled).select(
         "fetch_id", "run_id", "pid", F.coalesce("status", F.lit(PENDING)).alias("status"))
 
 
-def resolve_outcomes(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def resolve_outcomes(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS, settled: DataFrame | None = None) -> DataFrame:
     """One final status per finished fetch: OK, 404 or FAIL (<class>)."""
-    s = settle_fetches(attempts, max_attempts)
+    s = settle_fetches(attempts, max_attempts) if settled is None else settled
     return s.where(F.col("status").isNotNull()).select("fetch_id", "run_id", "pid", "status")
 
 
@@ -177,9 +184,13 @@ def route_outcomes(outcomes: DataFrame) -> DataFrame:
     return outcomes.select("fetch_id", "pid", "status", dest.alias("destination"))
 
 
-def extract_products(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """The six product fields of every OK fetch, from its deciding body."""
-    s = settle_fetches(attempts, max_attempts, keep=("body", "requested_at")).where(F.col("status") == "OK")
+def extract_products(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS, settled: DataFrame | None = None) -> DataFrame:
+    """The six product fields of every OK fetch, from its deciding body.
+
+    ``settled`` must have kept ``ANSWER_COLUMNS``.
+    """
+    s = settle_fetches(attempts, max_attempts, keep=ANSWER_COLUMNS) if settled is None else settled
+    s = s.where(F.col("status") == "OK")
     p = product_struct(parse_json(F.col("body")))
     return s.select("fetch_id", "pid", "run_id", "requested_at", p.alias("p")).select(
         "fetch_id", "pid", "run_id", "requested_at", "p.*")

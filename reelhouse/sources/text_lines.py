@@ -1,19 +1,19 @@
 """Raw text files read as numbered lines, in file order, header lines set aside.
 
-Each line gets a key (file, split offset, index within the split) that sorts
-in file order; the keys are then numbered densely with a range-partitioned
-numbering, so no task has to see all lines. A file's first line is its
-header and is set aside.
+Spark reads a file in splits, each in file order. The lines of every split are
+counted (a table with one row per split), and a running sum of the counts gives
+each split its first number, so lines are neither sorted nor moved between
+tasks. A file's first line is its header and is set aside.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.ids import line_id
-from reelhouse.operators.ordering import with_sequence
+from reelhouse.session import materialize
 
 
 def line_scan(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
@@ -25,21 +25,22 @@ def line_scan(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
         raw = spark.read.text(path)
     except AnalysisException:
         return spark.createDataFrame([], "line_no long, line string")
-    keyed = raw.select(
+    # Stored, so that the counts and the lines come from the same splits.
+    lines = materialize(raw.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_row"),
-    )
-    order = [F.col("_file"), F.col("_start"), F.col("_row")]
-    if header:
-        # The first line of each file has the smallest key within that file.
-        firsts = keyed.groupBy("_file").agg(F.min(F.struct("_start", "_row")).alias("_first"))
-        keyed = (keyed.join(firsts, "_file", "left")
-                 .where(~((F.col("_start") == F.col("_first._start")) & (F.col("_row") == F.col("_first._row"))))
-                 .drop("_first"))
-    numbered = with_sequence(keyed, order, "_n")
-    return numbered.select((F.col("_n") - 1).alias("line_no"), "line")
+        F.monotonically_increasing_id().alias("_row"),
+    ), "text-lines")
+    splits = lines.groupBy("_file", "_start").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_count"))
+    # The first line of a file is that of its first split.
+    skipped = (F.row_number().over(Window.partitionBy("_file").orderBy("_start")) == 1).cast("long") * int(header)
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_skipped", skipped).withColumn(
+        "_before", F.coalesce(F.sum(F.col("_count") - F.col("_skipped")).over(before), F.lit(0)))
+    place = F.col("_row") - F.col("_first") - F.col("_skipped")
+    return lines.join(F.broadcast(splits), ["_file", "_start"]).where(place >= 0).select(
+        (F.col("_before") + place).alias("line_no"), "line")
 
 
 def id_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -106,6 +106,23 @@ def test_sorted_csv_part_files_follow_positions(spark, data_root, scratch):
     assert seen == expected
 
 
+def test_line_numbers_go_on_over_splits_and_files(spark, scratch):
+    from reelhouse.sources.text_lines import line_scan
+
+    os.makedirs(scratch, exist_ok=True)
+    for name in ("a", "b"):
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as f:
+            f.write("".join(f"{name}{i}\n" for i in range(300)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        for header in (True, False):
+            got = [tuple(r) for r in line_scan(spark, scratch, header).orderBy("line_no").collect()]
+            assert got == list(enumerate(f"{name}{i}" for name in ("a", "b") for i in range(int(header), 300)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_line_scan_numbers_lines_in_file_order(spark, scratch):
     from reelhouse.sources.text_lines import id_scan, line_scan
 

@@ -200,6 +200,28 @@ def test_block_size_changes_no_status(spark, scratch, block_size):
         1: ("OK", 1), 9: ("PENDING", None), 3: ("404", None), 2: ("OK", 2), 5: ("OK", 2)}
 
 
+def test_blocks_and_rounds_read_the_known_answers_once(spark, scratch):
+    from reelhouse.ingest.run import crawl_id_file
+
+    os.makedirs(scratch, exist_ok=True)
+    with open(f"{scratch}/ids.csv", "w", encoding="utf-8") as f:
+        f.write("id,slug\n1,a\n7,g\n2,b\n")  # made-up ids; 7 needs every round
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    known = spark.range(1, 9).select(F.col("id").alias("pid"), F.explode(F.sequence(F.lit(1), F.lit(7))).alias("attempt"))
+    files, ledger = spark.createDataFrame([], BATCH_FILE_SCHEMA), spark.createDataFrame([], LEDGER_SCHEMA)
+    stats = crawl_id_file(spark, f"{scratch}/ids.csv", files, ledger, fake_transport(), f"{scratch}/crawl", block_size=1,
+                          side=known.mapInPandas(counted, known.schema), wait_scale=0.0)
+    assert sorted((r.run_id, r.completed_on_start, r.ok, r.fail) for r in stats.collect()) == [
+        (1, 0, 1, 0), (2, 1, 0, 1), (3, 2, 1, 0)]
+    assert read.value == 8 * 7
+
+
 def test_blocks_without_any_product_keep_their_statistics(spark, scratch):
     from reelhouse.ingest.run import crawl_id_file
 
