@@ -14,9 +14,9 @@ sets that link are sure to share one:
 
 No list is ever expanded into all its pairs. Its best connected set is compared
 with the others; once linked sets have merged, only sets of a list that are
-still apart are compared with each other. Parity sketches come first, short ones and then ones that
-grow with the set: their difference can't exceed that of the sets. The texts of
-the pairs that remain decide, so the result is that of comparing all documents.
+still apart are compared with each other. Short parity sketches come first, then the number
+of lists that both are in, then sketches that grow with the set: the difference of
+sketches can't exceed that of the sets. The texts of the pairs that remain decide, so the result is that of comparing all documents.
 """
 
 from __future__ import annotations
@@ -256,6 +256,20 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (100 * small >= percent * large) & (apart * (100 + percent) <= room)
 
 
+def _share_enough(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether two sets are in as many common lists as linked sets of their sizes must be.
+
+    Both are dealt into the parts of the larger one's band. Each shingle in which they
+    differ changes one part at most, and no more equal parts than the spare ones are
+    empty and unlisted. Large sets that share a common passage alone fall short of that.
+    """
+    larger = F.greatest(n_a, n_b)
+    bands = F.array(*[F.struct(F.lit(end).alias("end"), F.lit(most_apart(end, percent)).alias("apart"))
+                      for end in size_bands(percent).tolist()])
+    apart = F.filter(bands, lambda band: band["end"] >= larger)[0]["apart"]
+    return (larger <= light_limit(percent)) | ((apart + 1 - shared) * (100 + percent) <= (n_a + n_b) * (100 - percent))
+
+
 def _long_difference(x: Column, y: Column) -> Column:
     """In how many bits two long sketches differ; null if a set has none."""
     def folded(sketch: Column, other: Column) -> Column:
@@ -333,7 +347,10 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     apart = materialize(apart, "sets-apart")
     x, y = apart.alias("x"), apart.alias("y")
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & _may_link("x", "y", percent))
-    rest = rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    # Sets that are apart have all their common lists here, so these can be counted.
+    rest = rest.groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.max("x.n").alias("n_a"), F.max("y.n").alias("n_b"))
+    rest = rest.where(_share_enough(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
     more = _confirmed(rest, sets, rows, size, percent)
     roots = components(links.unionByName(more))
 

@@ -351,3 +351,26 @@ def test_long_sketches_never_differ_more_than_the_sets(spark):
         if 2 * min(len(sets[i]), len(sets[j])) > max(len(sets[i]), len(sets[j])):
             apart = len(np.setxor1d(sets[i], sets[j]))
             assert 0 <= d <= apart and (i, j) != (4, 5) or d > apart / 3
+
+
+def test_linked_sets_are_in_enough_common_lists(spark):
+    """The number of common lists rules out large sets that share a passage, and no linked ones."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for percent in (80, 90):
+        ends = jaccard.size_bands(percent)
+        for n in [*range(20, 60, 3), 200, 700, 1100, 1490, 1600, 3000]:
+            pool = np.sort(rng.integers(0, 1 << 63, 2 * n, dtype=np.uint64) * np.uint64(2))
+            pool = rng.permutation(pool)
+            fewer, other = n * (100 - percent) // 100, n * (100 - percent) // (100 + percent)
+            for a, b in ((pool[:n], pool[fewer:n]), (pool[:n], pool[other:n + other])):
+                top = np.searchsorted(ends, max(len(a), len(b)))
+                keys = [jaccard._part_keys(np.sort(x), np.array([0, len(x)]), np.array([len(x)]), percent,
+                                           int(top - np.searchsorted(ends, len(x))))[1] for x in (a, b)]
+                rows.append((percent, len(np.intersect1d(*keys)), len(a), len(b)))
+    pairs = spark.createDataFrame(rows, "percent int, shared int, n_a int, n_b int")
+    for percent in (80, 90):
+        enough = jaccard._share_enough(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)
+        assert pairs.where(F.col("percent") == percent).where(~enough).collect() == []
+    passage = spark.createDataFrame([(6, 1200, 1250)], "shared int, n_a int, n_b int")
+    assert passage.where(jaccard._share_enough(F.col("shared"), F.col("n_a"), F.col("n_b"), 80)).isEmpty()
