@@ -19,8 +19,9 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,16 +32,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelhouse.llm.chunks import ChunkEncoder, text_slices
+from reelhouse.llm.chunks import chunk_edges
 from reelhouse.llm.tables import file_store, text_rows
+from reelhouse.llm.words import blocks
 from reelhouse.session import materialize, work_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LENGTH = 2048
 BATCH_SEQUENCES = 128
 FILE_TOKENS = 1 << 25
-# So many new chunks are encoded as one text, which takes less time than one by one.
+# Texts are encoded in blocks of about so many bytes; the longer a block, the more of its chunks recur.
+BLOCK_BYTES = 1 << 24
+# So many chunks are encoded as one text, which takes less time than one by one.
 LINES = 200
+# Chunks that keep their ids as a line: no line break inside, no white space at the end, one space at most in front.
+LINE = r"^ ?[^\pZ\s\v\x{85}]([^\n]*[^\pZ\s\v\x{85}])?$"
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -48,35 +54,61 @@ def tokenizer_file(folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
 
 
+class _Encoder:
+    """Encodes a column of texts; each distinct chunk of a block of texts is encoded once."""
+
+    def __init__(self, description: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+        self._tokenizer = Tokenizer.from_str(description)
+        self._tokenizer.encode_special_tokens = True
+        self.kind = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._line_break = self._ids_of(["\n"])[0]
+
+    def _ids_of(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _as_bytes(self, ids: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+        """The ids before each of ``ends``, from the end before it on, as bytes."""
+        edges = np.concatenate([[0], ends]).astype(np.int64) * self.kind.itemsize
+        return pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(ends), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
+
+    def _chunk_ids(self, chunks: pa.LargeStringArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+        """Ids as bytes, and where those of each chunk are among them.
+
+        Most chunks are encoded as the lines of longer texts, then parted at the line breaks; the others go alone.
+        """
+        fits = pc.match_substring_regex(chunks, LINE)
+        lines, others = chunks.filter(fits), chunks.filter(pc.invert(fits))
+        groups = pa.ListArray.from_arrays(pa.array([*range(0, len(lines), LINES), len(lines)], pa.int32()), lines)
+        texts = pc.binary_join(groups, pa.scalar("\n", pa.large_string())).to_pylist() if len(lines) else []
+        none = np.empty(0, self.kind)
+        ids = np.concatenate([none, *(part for ids in self._ids_of(texts) for part in (ids, self._line_break))])
+        breaks = np.flatnonzero(ids == self._line_break)
+        alone = self._ids_of(others.to_pylist())
+        found = pa.concat_arrays([self._as_bytes(np.delete(ids, breaks), breaks - np.arange(len(breaks))),
+                                  self._as_bytes(np.concatenate([none, *alone]), np.cumsum([len(x) for x in alone]))])
+        place = np.empty(len(chunks), np.int64)
+        place[np.argsort(~fits.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(chunks))
+        return found, place
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; none for null and empty ones."""
+        for _, _, block in blocks(texts, size=BLOCK_BYTES):
+            edges = chunk_edges(block)
+            chunks = pa.LargeStringArray.from_buffers(
+                len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(block.data)).dictionary_encode()
+            found, place = self._chunk_ids(chunks.dictionary)
+            stream = found.take(pa.array(place[chunks.indices.to_numpy()]))
+            ids = np.frombuffer(stream.buffers()[2] or b"", self.kind)
+            starts = np.frombuffer(stream.buffers()[1], np.int64, len(stream) + 1) // self.kind.itemsize
+            yield from (ids[a:b] for a, b in pairwise(starts[np.searchsorted(edges, block.edges)].tolist()))
+
+
 @lru_cache(maxsize=1)
-def _encoder(description: str) -> tuple[ChunkEncoder, np.dtype]:
-    """The encoder, kept by each worker between its tasks, and the type of its ids."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-    tokenizer = Tokenizer.from_str(description)
-    tokenizer.encode_special_tokens = True
-    kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def ids_of(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, kind) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    line_break = ids_of(["\n"])[0][0]
-
-    def encode_many(chunks: Sequence[str]) -> list[bytes]:
-        """Chunks are encoded as the lines of longer texts, then cut at the line breaks; white space goes alone."""
-        blanks = [c for c in chunks if c.isspace()]
-        found = dict(zip(blanks, (ids.tobytes() for ids in ids_of(blanks)), strict=True))
-        words = [c for c in chunks if c not in found] if blanks else chunks
-        pieces: list[bytes] = []
-        for ids in ids_of(["\n".join(words[i:i + LINES]) for i in range(0, len(words), LINES)]):
-            breaks, raw = np.flatnonzero(ids == line_break) * kind.itemsize, ids.tobytes()
-            starts, ends = [0, *(breaks + kind.itemsize).tolist()], [*breaks.tolist(), len(raw)]
-            pieces += [raw[a:b] for a, b in zip(starts, ends, strict=True)]
-        if not blanks:
-            return pieces
-        found.update(zip(words, pieces, strict=True))
-        return [found[c] for c in chunks]
-
-    return ChunkEncoder(encode_many), kind
+def _encoder(description: str) -> _Encoder:
+    """The encoder, kept by each worker between its tasks."""
+    return _Encoder(description)
 
 
 class _Writer:
@@ -135,7 +167,8 @@ def write_sequences(docs: DataFrame, description: str, end_id: int = 2, id_col:
     rows = text_rows(docs, id_col, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, kind = _encoder(description)
+        encoder = _encoder(description)
+        kind = encoder.kind
         end, part, number, writer = np.array([end_id], kind), TaskContext.get().partitionId(), 0, None
 
         def closed() -> pa.RecordBatch:
@@ -143,10 +176,10 @@ def write_sequences(docs: DataFrame, description: str, end_id: int = 2, id_col:
             return pa.RecordBatch.from_pydict({"path": [f"{folder}/{writer.name}"], "part": pa.array([part], pa.int32()),
                                                "number": pa.array([number], pa.int32()), "n_tokens": [writer.tokens]})
 
-        for piece in text_slices(batches):
-            for doc_id, ids in zip(piece["doc_id"].to_pylist(), encoder.all(piece["text"].to_pylist()), strict=True):
-                writer = writer or _Writer(folder, kind, piece.schema.field("doc_id").type, length)
-                writer.add(doc_id, np.concatenate([np.frombuffer(ids, kind), end]))
+        for batch in batches:
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(batch["text"]), strict=True):
+                writer = writer or _Writer(folder, kind, batch.schema.field("doc_id").type, length)
+                writer.add(doc_id, np.concatenate([ids, end]))
                 if writer.tokens >= FILE_TOKENS:
                     yield closed()
                     writer, number = None, number + 1

@@ -99,7 +99,8 @@ class Block:
         return mix(out)
 
 
-def blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[tuple[int, int, Block]]:
+def blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False,
+           size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Block]]:
     """First row, end row and bytes of each block of ``texts``; a null is an empty text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -111,7 +112,7 @@ def blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[t
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     lo = 0
     while lo < n:
-        hi = max(lo + 1, int(np.searchsorted(edges, edges[lo] + BLOCK_BYTES, "right")) - 1)
+        hi = max(lo + 1, int(np.searchsorted(edges, edges[lo] + size, "right")) - 1)
         part = data[edges[lo]:edges[hi]]
         yield lo, hi, Block(_LOWER[part] if lower else part, edges[lo:hi + 1] - edges[lo])
         lo = hi

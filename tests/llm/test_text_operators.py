@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -315,6 +316,28 @@ def test_token_files_hold_the_ids_of_the_tokenizers_library(spark, data_root):
     assert got == {r.doc_id: zlib.crc32(np.array([*plain.encode(r.text or "", add_special_tokens=False).ids, 2], "<u4")) for r in docs.collect()}
 
 
+def test_a_word_is_encoded_once_whatever_sign_follows(monkeypatch):
+    encoder = arrow_tokens._Encoder(arrow_tokens.tokenizer_file())
+    given, ids_of = [], encoder._ids_of
+    monkeypatch.setattr(encoder, "_ids_of", lambda texts: given.extend(texts) or ids_of(texts))
+    assert len(list(encoder(pa.array([f"The word{sign} the word" for sign in (".", ",", "!", "?", ";", "'s")] * 50)))) == 300
+    assert sorted("\n".join(given).split("\n")) == sorted(["The", " word", " the", ".", ",", "!", "?", ";", "'s"])
+
+
+def test_texts_encoded_by_chunks_get_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_str(arrow_tokens.tokenizer_file())
+    plain.encode_special_tokens = True
+    rnd = random.Random(3)
+    # Made-up texts of characters that change how a vocabulary splits its neighbours.
+    pool = [*"aB s't 1,!\n\t\r\v\x1c\x00  ", "'ll", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u3000", "é", "“", "e\u0301", "日", "½", "🤷", "word"]
+    texts = [None, "", *("".join(rnd.choices(pool, k=rnd.randint(0, 14))) for _ in range(20_000)), "\n\n", "x", None]
+    whole = plain.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
+    encoder = arrow_tokens._Encoder(arrow_tokens.tokenizer_file())
+    assert [i.tolist() for i in encoder(pa.array(texts))] == [e.ids for e in whole]
+
+
 OPERATORS = {
     "outliers": outliers.quality_rules,
     "secrets": lambda d: secrets.attach_secrets(d, secrets.find_secrets(d)),
